@@ -1,0 +1 @@
+"""Incremental loads driven by Structured Streaming."""
