@@ -87,25 +87,27 @@ def document_lines(docs: DataFrame) -> DataFrame:
     )
     upto = Window.partitionBy("doc_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy("doc_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    is_marker = F.col("marker").isNotNull()
     staged = named.select(
         "*",
         F.sum(F.when(F.col("marker") == "object", 1).otherwise(0)).over(upto).cast("int").alias("block_no"),
         F.last("own_name", ignorenulls=True).over(upto).alias("object_name"),
         F.last("marker", ignorenulls=True).over(before).alias("prev_marker"),
-        F.sum(F.when(F.col("marker").isNotNull(), 1).otherwise(0)).over(upto).cast("int").alias("seg"),
+        F.sum(F.when(is_marker, 1).otherwise(0)).over(upto).cast("int").alias("seg"),
+        F.last(F.when(F.col("marker") == "object", F.col("raw")), ignorenulls=True).over(upto).alias("last_object"),
+        F.last(F.when(F.col("marker").isin("object", "table"), F.struct(F.col("marker"), F.col("raw"))),
+               ignorenulls=True).over(upto).alias("last_head"),
     )
     role = F.coalesce(
         F.col("marker"),
         F.when(F.col("prev_marker") == "table", "data").when(F.col("block_no") == 0, "preamble").otherwise("dropped"),
     )
-    in_block = Window.partitionBy("doc_id", "block_no").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    # The table line of the current block: the latest object-or-table line, if it is a table line.
+    table_line = F.when(F.col("last_head.marker") == "table", F.col("last_head.raw"))
     return staged.select(
         "doc_id", "line_no", "block_no", "object_name", role.alias("role"), "raw", "seg",
-        F.coalesce(F.first(F.when(F.col("marker") == "object", F.col("raw")), ignorenulls=True).over(in_block),
-                   F.lit("")).alias("object_line"),
-        F.coalesce(F.last(F.when(F.col("marker") == "table", F.col("raw")), ignorenulls=True).over(in_block),
-                   F.lit("")).alias("table_line"),
+        F.coalesce(F.col("last_object"), F.lit("")).alias("object_line"),
+        F.coalesce(table_line, F.lit("")).alias("table_line"),
     )
 
 

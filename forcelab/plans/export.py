@@ -17,9 +17,7 @@ STANDARD_TEMPLATE = 1
 
 def generate_design_files(spark: SparkSession, root: str, template_id: int = STANDARD_TEMPLATE) -> DataFrame:
     """One design file per exported element, from the chosen template."""
-    rows = export_rows(spark, root)
-    elements = dsg.export_elements(rows).withColumn("template_id", F.lit(template_id))
-    return gen.generate_design_files(elements, dsg.sectional_loads(rows), docplans.templates(spark, root))
+    return gen.design_files_from_rows(export_rows(spark, root), docplans.templates(spark, root), template_id)
 
 
 def file_elements(spark: SparkSession, root: str) -> DataFrame:
