@@ -28,8 +28,27 @@ def approx_force_quantiles(records: DataFrame, accuracy: int = QUANTILE_ACCURACY
 
 
 def approx_group_elements(master: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct element count per model and single group name."""
+    """Approximate distinct element count per model and single group name.
+
+    ``master`` needs ``model_id``, ``unique_name`` and ``group_name``; it may
+    be element-level rows (see ``element_groups``), which is far smaller.
+    """
     pieces = master.select("model_id", "unique_name",
                            F.explode(F.array_distinct(F.split("group_name", GROUP_SEPARATOR, -1))).alias("group_value"))
     return pieces.groupBy("model_id", "group_value").agg(
         F.approx_count_distinct("unique_name", rsd).alias("approx_elements"))
+
+
+def element_groups(forces: DataFrame, group_lists: DataFrame) -> DataFrame:
+    """Distinct elements with force records and their group list (or the default group).
+
+    The distinct runs with partial aggregation, so only element-level rows
+    are shuffled; it gives the same group pieces and element sets as the
+    master table.
+    """
+    from forcelab.schema import DEFAULT_GROUP
+
+    elements = forces.select("model_id", "unique_name").distinct()
+    return elements.join(group_lists.select("model_id", "unique_name", "group_name"),
+                         ["model_id", "unique_name"], "left").select(
+        "model_id", "unique_name", F.coalesce("group_name", F.lit(DEFAULT_GROUP)).alias("group_name"))

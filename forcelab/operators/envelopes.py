@@ -58,6 +58,21 @@ def story_envelope(rows: DataFrame, metrics=METRICS) -> DataFrame:
     )
 
 
+def story_envelope_from_forces(forces: DataFrame, metrics=METRICS) -> DataFrame:
+    """The story envelope straight from raw force rows.
+
+    Extremes are unchanged by repeated rows and by lookup fan-out (both only
+    repeat values), so this equals ``story_envelope`` of the selected master
+    rows while reading only the force columns: no de-duplication shuffle and
+    no joins, just a scan and one partially aggregated ``groupBy``.
+    """
+    from forcelab.functions.numbers import parse_force
+
+    selected = forces.filter(F.col("story").isNotNull() & F.col("output_case").isNotNull())
+    parsed = selected.select("model_id", "story", *(parse_force(F.col(f)).alias(f) for f in {m.force for m in metrics}))
+    return story_envelope(parsed, metrics)
+
+
 def first_coordinates(rows: DataFrame) -> Column:
     return F.min_by(F.struct(*(F.col(c) for c in COORDS)), row_order()).alias("first")
 

@@ -60,6 +60,23 @@ def group_domain(master: DataFrame) -> DataFrame:
     return _ranked(pieces.distinct(), ["model_id"], "group_value")
 
 
+def group_domain_from_elements(forces: DataFrame, group_lists: DataFrame) -> DataFrame:
+    """``group_domain`` from element-level data only.
+
+    The master table's group strings are the group lists of the elements that
+    have force records, plus the default group for records whose element has
+    none (or no name). Distinct elements are found with partial aggregation,
+    so the force rows themselves are never shuffled.
+    """
+    from forcelab.schema import DEFAULT_GROUP
+
+    elements = forces.select("model_id", "unique_name").distinct()
+    strings = elements.join(group_lists.select("model_id", "unique_name", "group_name"),
+                            ["model_id", "unique_name"], "left").select(
+        "model_id", F.coalesce("group_name", F.lit(DEFAULT_GROUP)).alias("group_name"))
+    return group_domain(strings)
+
+
 def search_facet(domain: DataFrame, searches: dict[str, str]) -> DataFrame:
     """Facet values containing the facet's search text, ignoring case.
 

@@ -106,16 +106,15 @@ def select_cells(report: DataFrame, picks: DataFrame | None = None, columns: Seq
     return out.select("model_id", "row_id", *LOOKUP_IDS, *extra, *cols)
 
 
-def selection_counts(master: DataFrame, selected: DataFrame) -> DataFrame:
-    """Per model: total rows, selected rows and distinct elements selected."""
-    total = master.groupBy("model_id").agg(F.count(F.lit(1)).alias("total_rows"))
-    chosen = selected.groupBy("model_id").agg(
-        F.count(F.lit(1)).alias("selected_rows"), F.count_distinct("unique_name").alias("selected_elements"),
-    )
-    joined = total.join(chosen, "model_id", "left")
-    rows = F.coalesce("selected_rows", F.lit(0)).cast("bigint")
-    return joined.select(
-        "model_id", "total_rows", rows.alias("selected_rows"),
-        F.coalesce("selected_elements", F.lit(0)).cast("bigint").alias("selected_elements"),
-        (rows == 0).alias("empty"),
+def selection_counts(master: DataFrame, groups=ALL, stories=ALL, cases=ALL) -> DataFrame:
+    """Per model: total rows, selected rows and distinct elements selected.
+
+    One pass over the master rows with conditional aggregates.
+    """
+    chosen = in_any_group(groups) & in_values("story", stories) & in_values("output_case", cases)
+    counts = master.groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(chosen).cast("bigint").alias("selected_rows"),
+        F.count_distinct(F.when(chosen, F.col("unique_name"))).cast("bigint").alias("selected_elements"),
     )
+    return counts.withColumn("empty", F.col("selected_rows") == 0)

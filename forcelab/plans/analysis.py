@@ -46,7 +46,8 @@ def with_section(spark: SparkSession, root: str) -> DataFrame:
 
 
 def story_envelope(spark: SparkSession, root: str) -> DataFrame:
-    return env.story_envelope(selected_master(spark, root))
+    """Equal to the envelope of the selected master rows; reads only force rows."""
+    return env.story_envelope_from_forces(read_table(spark, root, "column_forces"))
 
 
 def element_envelope(spark: SparkSession, root: str) -> DataFrame:

@@ -30,7 +30,8 @@ def approx_force_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_group_elements(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_group_elements(master_rows(spark, root))
+    groups = mst.group_lists(read_table(spark, root, "group_assignments"))
+    return approx.approx_group_elements(approx.element_groups(read_table(spark, root, "column_forces"), groups))
 
 
 def column_stacks(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forcelab.operators import facets as fac
 from forcelab.operators import filters as flt
 from forcelab.operators import envelopes as env
+from forcelab.operators import master as mst
 from forcelab.plans.analysis import master_rows, selected_master
 from forcelab.schema import MASTER_KEY
 from forcelab.sources.tables import read_table
@@ -32,18 +33,18 @@ def facet_domain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_domain(spark: SparkSession, root: str) -> DataFrame:
-    return fac.group_domain(master_rows(spark, root))
+    return fac.group_domain_from_elements(read_table(spark, root, "column_forces"),
+                                          mst.group_lists(read_table(spark, root, "group_assignments")))
 
 
 def search_facet(spark: SparkSession, root: str, story: str = "f", case: str = "uls",
                  group: str = "CORE") -> DataFrame:
-    facets = fac.all_facets(master_rows(spark, root), read_table(spark, root, "column_forces"))
+    facets = _all_facets(spark, root)
     return fac.search_facet(facets, {"story": story, "output_case": case, "group": group})
 
 
 def default_selection(spark: SparkSession, root: str) -> DataFrame:
-    facets = fac.all_facets(master_rows(spark, root), read_table(spark, root, "column_forces"))
-    return fac.default_selection(facets)
+    return fac.default_selection(_all_facets(spark, root))
 
 
 def numeric_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -96,5 +97,10 @@ def select_cells(spark: SparkSession, root: str,
 
 
 def selection_counts(spark: SparkSession, root: str, groups=("Core",)) -> DataFrame:
-    master = master_rows(spark, root)
-    return flt.selection_counts(master, flt.filter_forces(master, groups))
+    return flt.selection_counts(master_rows(spark, root), groups)
+
+
+def _all_facets(spark: SparkSession, root: str) -> DataFrame:
+    groups = group_domain(spark, root).select(
+        "model_id", F.lit("group").alias("facet"), F.col("group_value").alias("facet_value"), "position")
+    return groups.unionByName(facet_domain(spark, root))
