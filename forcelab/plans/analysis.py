@@ -18,6 +18,25 @@ def master_rows(spark: SparkSession, root: str) -> DataFrame:
     return mst.build_master(read_sheets(spark, root))
 
 
+def build_master_table(spark: SparkSession, root: str, out: str | None = None, models=None) -> DataFrame:
+    """Write the master table partitioned by ``model_id`` and return it.
+
+    Only the partitions of the models written are replaced, so rerunning for
+    some models (``models``: a list of ids) replaces just their rows.
+    """
+    from pyspark.sql import functions as F
+
+    from forcelab.session import scratch_path
+
+    out = out or scratch_path(spark, "master_table")
+    sheets = read_sheets(spark, root)
+    if models is not None:
+        sheets = sheets.for_models(spark.createDataFrame([(m,) for m in models], "model_id string"))
+    (mst.build_master(sheets).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("model_id").parquet(out))
+    return spark.read.parquet(out).select(*(F.col(c) for c in mst.MASTER_COLUMNS))
+
+
 def selected_master(spark: SparkSession, root: str) -> DataFrame:
     """Master rows with every story and case selected (both non-NULL)."""
     return mst.selected_rows(master_rows(spark, root))

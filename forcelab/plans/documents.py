@@ -89,11 +89,12 @@ def template_check(spark: SparkSession, root: str) -> DataFrame:
     docs = templates(spark, root)
     _, tables, data = parsed(spark, root, docs)
     report = doc.update_params_report(doc.document_params(data), docs, EXPORT_KEYS)
-    loads = doc.loads_tables(tables).join(doc.table_headers(data), ["doc_id", "table_no"]).select(
-        "doc_id", F.col("columns").alias("load_columns"))
+    loads = doc.loads_tables(tables).join(doc.table_headers(data), ["doc_id", "table_no"], "left").select(
+        "doc_id", F.lit(True).alias("has_loads"),
+        F.coalesce("columns", F.array().cast("array<string>")).alias("load_columns"))
     out = report.join(loads, "doc_id", "left")
     return out.select(F.col("doc_id").cast("int").alias("template_id"), "param_key", "found",
-                      F.col("load_columns").isNotNull().alias("has_loads"), "load_columns")
+                      F.coalesce("has_loads", F.lit(False)).alias("has_loads"), "load_columns")
 
 
 def design_corpus_loads(spark: SparkSession, root: str) -> DataFrame:

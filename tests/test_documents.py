@@ -109,3 +109,13 @@ def test_update_report_counts_tables(spark, corpus):
         for key in keys:
             n = sum(1 for p in kv if key in p)
             assert got[(doc_id, key)] == (n > 0, n)
+
+
+def test_template_check_flags(spark, data_root):
+    rows = docplans.template_check(spark, f"{data_root}/sf0.01").collect()
+    by_template = {}
+    for r in rows:
+        by_template.setdefault(r.template_id, set()).add((r.param_key, r.found, r.has_loads))
+    loads = {t: {h for _, _, h in v} for t, v in by_template.items()}
+    assert loads[1] == {True} and loads[3] == {False} and loads[4] == {False}
+    assert all(len(v) == 6 for v in by_template.values())

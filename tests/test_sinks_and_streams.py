@@ -114,3 +114,14 @@ def test_request_stream_serves_each_request_once(spark, root, tmp_path):
     want = operations.process_export_requests(spark, root)
     key = lambda r: (r[0], r[3], r[4])
     assert _sorted_rows(result.select(*want.columns), key) == _sorted_rows(want, key)
+
+
+def test_master_table_rerun_replaces_one_model(spark, root, tmp_path):
+    out = str(tmp_path / "master")
+    full = analysis.build_master_table(spark, root, out)
+    n = full.count()
+    models = full.select("model_id").distinct().count()
+    model = full.select("model_id").first().model_id
+    again = analysis.build_master_table(spark, root, out, models=[model])
+    assert again.count() == n
+    assert len(glob.glob(f"{out}/model_id=*")) == models
