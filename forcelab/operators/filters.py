@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,18 +45,18 @@ def filter_forces(master: DataFrame, groups=ALL, stories=ALL, cases=ALL) -> Data
 def filter_range(rows: DataFrame, column: str, lo: float | None = None, hi: float | None = None) -> DataFrame:
     """Rows whose ``column`` is non-NULL and within ``[lo, hi]``.
 
-    Missing bounds default to the model's own min and max of that column,
-    computed per model with a window (no collect to the driver).
+    Missing bounds default to each model's own min and max of that column:
+    one partially aggregated pass per model, joined back by ``model_id`` (a
+    model with many rows never lands in a single task).
     """
     value = F.col(column)
-    by_model = Window.partitionBy("model_id")
-    low = F.lit(lo) if lo is not None else F.min(value).over(by_model)
-    high = F.lit(hi) if hi is not None else F.max(value).over(by_model)
     if lo is not None and hi is not None:
         return rows.filter(value.between(lo, hi))
-    return rows.withColumn("__lo", low).withColumn("__hi", high).filter(
-        value.isNotNull() & (value >= F.col("__lo")) & (value <= F.col("__hi"))
-    ).drop("__lo", "__hi")
+    bounds = rows.groupBy("model_id").agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"))
+    low = F.lit(lo) if lo is not None else F.col("__lo")
+    high = F.lit(hi) if hi is not None else F.col("__hi")
+    return rows.join(bounds, "model_id").filter(value.isNotNull() & (value >= low) & (value <= high)).drop(
+        "__lo", "__hi")
 
 
 def filter_values(rows: DataFrame, column: str, values: Sequence[str] | None = None) -> DataFrame:

@@ -145,8 +145,8 @@ ARCHIVE_SCHEMA = T.StructType([
     T.StructField("bytes", T.LongType()),
 ])
 
-# Files per archive; a larger group folder is split into numbered parts, so
-# no task holds more than this many files of one group.
+# Files per archive; a larger group folder is split into numbered parts by a
+# hash of the path, so one task holds about this many files of one group.
 FILES_PER_ARCHIVE = 5000
 
 
@@ -157,11 +157,11 @@ def bundle_design_archives(files: DataFrame, out: str, files_per_archive: int =
     ``<out>/<model_id>/<group_dir>.zip``, or ``<group_dir>.part-<n>.zip``
     when a group folder holds more than ``files_per_archive`` files.
     """
-    order = Window.partitionBy("model_id", "group_dir").orderBy("path")
-    sized = Window.partitionBy("model_id", "group_dir")
-    parts = files.select("model_id", "group_dir", "path", "text").withColumn(
-        "part", F.floor((F.row_number().over(order) - 1) / files_per_archive).cast("int")).withColumn(
-        "n_parts", F.max("part").over(sized) + 1)
+    keys = ["model_id", "group_dir"]
+    counts = files.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_files"))
+    sized = counts.withColumn("n_parts", F.greatest(F.lit(1), F.ceil(F.col("n_files") / files_per_archive)).cast("int"))
+    parts = files.select(*keys, "path", "text").join(sized.select(*keys, "n_parts"), keys).withColumn(
+        "part", F.pmod(F.xxhash64("path"), F.col("n_parts")).cast("int"))
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         model, group = frame["model_id"].iloc[0], frame["group_dir"].iloc[0]
