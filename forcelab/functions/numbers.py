@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 FORCE_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+_LARGEST_DOUBLE = 1.7976931348623157e308
+
+
 def parse_force(cell: Column) -> Column:
     """DOUBLE value of a raw force cell, or NULL when it is not a finite number.
 
@@ -20,7 +23,8 @@ def parse_force(cell: Column) -> Column:
     """
     text = F.trim(cell)
     value = F.when(text.rlike(FORCE_NUMBER), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    # Digits-only text cannot be NaN; an overflowing exponent gives infinity.
+    return F.when(F.abs(value) <= F.lit(_LARGEST_DOUBLE), value)
 
 
 def is_bad_cell(cell: Column, value: Column) -> Column:

@@ -34,7 +34,8 @@ def in_values(column: str, values: Sequence[str] | None) -> Column:
         return F.col(column).isNotNull()
     if not values:
         return F.lit(False)
-    return F.coalesce(F.col(column).isin(list(values)), F.lit(False))
+    # NULL when the value is NULL: filters drop the row and the scan can use the list.
+    return F.col(column).isin(list(values))
 
 
 def filter_forces(master: DataFrame, groups=ALL, stories=ALL, cases=ALL) -> DataFrame:

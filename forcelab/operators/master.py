@@ -110,12 +110,10 @@ def distinct_records(forces: DataFrame) -> tuple[DataFrame, DataFrame]:
     Named records are hash-partitioned by element so the de-duplication and
     the element joins share one shuffle; unnamed records match no lookup.
     """
-    named = (
-        forces.filter(F.col("unique_name").isNotNull())
-        .repartition(*ELEMENT_KEY)
-        .dropDuplicates(["model_id", "unique_name", "row_id"])
-    )
-    unnamed = forces.filter(F.col("unique_name").isNull()).dropDuplicates(["model_id", "row_id"])
+    # Repeated rows are identical copies, so a whole-row distinct removes them;
+    # with every column a grouping key, filters on story or case still reach the scan.
+    named = forces.filter(F.col("unique_name").isNotNull()).repartition(*ELEMENT_KEY).distinct()
+    unnamed = forces.filter(F.col("unique_name").isNull()).distinct()
     return named, unnamed
 
 
@@ -138,9 +136,12 @@ def with_section(forces: DataFrame, sections: DataFrame) -> DataFrame:
     )
 
 
+FORCE_RECORD = ("model_id", "row_id", "story", "unique_name", "output_case") + FORCES
+
+
 def build_master(sheets: Sheets) -> DataFrame:
     """Enrich every distinct force record into the 26-column master table."""
-    named, unnamed = distinct_records(sheets.forces)
+    named, unnamed = distinct_records(sheets.forces.select(*FORCE_RECORD))
     elements = (
         with_endpoints(sheets.connectivity, sheets.points)
         .filter(F.col("unique_name").isNotNull())
