@@ -208,11 +208,16 @@ def document_rows(data: DataFrame, headers: DataFrame | None = None) -> DataFram
                        typed["float_value"].alias("float_value"), typed["text_value"].alias("text_value"))
 
 
+def find_object(tables: DataFrame, text: str) -> DataFrame:
+    """Per document, the first emitted table whose name contains ``text``, ignoring case."""
+    named = tables.filter(F.lower("object_name").contains(text.lower()))
+    first = named.groupBy("doc_id").agg(F.min_by(F.struct("table_no", "kind"), "table_no").alias("t"))
+    return first.select("doc_id", F.col("t.table_no").alias("table_no"), F.col("t.kind").alias("kind"))
+
+
 def loads_tables(tables: DataFrame) -> DataFrame:
     """Per document, its first table named like the loads table, if tabular."""
-    named = tables.filter(F.lower("object_name").contains(LOADS_OBJECT))
-    first = named.groupBy("doc_id").agg(F.min_by(F.struct("table_no", "kind"), "table_no").alias("t"))
-    return first.filter(F.col("t.kind") == "tabular").select("doc_id", F.col("t.table_no").alias("table_no"))
+    return find_object(tables, LOADS_OBJECT).filter(F.col("kind") == "tabular").select("doc_id", "table_no")
 
 
 def document_loads(rows: DataFrame, tables: DataFrame) -> DataFrame:

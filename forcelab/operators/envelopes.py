@@ -194,10 +194,12 @@ def force_segments(element_env: DataFrame, metrics=METRICS) -> DataFrame:
     return series.select("model_id", "unique_name", "metric", "metric_order", "value", *COORDS)
 
 
-def metric_ranges(story_env: DataFrame, metrics=METRICS) -> DataFrame:
+def metric_ranges(story_env: DataFrame, metrics=METRICS, overrides: dict | None = None) -> DataFrame:
     """Per model and metric, colour-scale bounds over the story envelope.
 
-    Always seven rows per model; bounds are 0 and 0 when the metric has no value.
+    Always seven rows per model; bounds are 0 and 0 when the metric has no
+    value. ``overrides`` maps a metric name to custom ``(lo, hi)`` bounds,
+    which replace the computed ones (they never filter rows).
     """
     per_metric = F.array(*(
         F.struct(F.lit(m.name).alias("metric"), F.lit(m.order).alias("metric_order"),
@@ -206,9 +208,12 @@ def metric_ranges(story_env: DataFrame, metrics=METRICS) -> DataFrame:
     ))
     ranges = story_env.groupBy("model_id").agg(per_metric.alias("r")).select("model_id", F.inline("r"))
     has = F.col("hi").isNotNull()
+    lo, hi = F.coalesce("lo", F.lit(0.0)), F.coalesce("hi", F.lit(0.0))
+    for name, (custom_lo, custom_hi) in (overrides or {}).items():
+        lo = F.when(F.col("metric") == name, F.lit(float(custom_lo))).otherwise(lo)
+        hi = F.when(F.col("metric") == name, F.lit(float(custom_hi))).otherwise(hi)
     return ranges.select(
-        "model_id", "metric", "metric_order",
-        F.coalesce("lo", F.lit(0.0)).alias("lo"), F.coalesce("hi", F.lit(0.0)).alias("hi"),
+        "model_id", "metric", "metric_order", lo.alias("lo"), hi.alias("hi"),
         has.alias("has_values"), F.when(has, format_force(F.col("hi"))).otherwise(F.lit("N/A")).alias("label"),
     )
 

@@ -43,6 +43,29 @@ def filter_forces(master: DataFrame, groups=ALL, stories=ALL, cases=ALL) -> Data
     return master.filter(in_any_group(groups) & in_values("story", stories) & in_values("output_case", cases))
 
 
+def apply_facet_selection(master: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows matching a selection table ``(model_id, facet, facet_value)``.
+
+    ``facet`` is ``group``, ``story`` or ``output_case`` (as produced by the
+    facet search and default-selection jobs). A row is kept when some piece of
+    its group list, its story and its case are all chosen for its model.
+    Semi joins keep every row at most once; the selection is never collected.
+    """
+    def values(facet: str, column: str):
+        return chosen.filter(F.col("facet") == facet).select("model_id", F.col("facet_value").alias(column))
+
+    # Group membership depends only on the group string, so the chosen strings
+    # are found among the (few) distinct strings of each model, then semi-joined.
+    strings = master.select("model_id", "group_name").distinct()
+    pieces = strings.select("model_id", "group_name",
+                            F.explode(F.split("group_name", GROUP_SEPARATOR, -1)).alias("__g"))
+    in_group = pieces.join(values("group", "__g"), ["model_id", "__g"], "left_semi").select(
+        "model_id", "group_name").distinct()
+    return (master.join(values("story", "story"), ["model_id", "story"], "left_semi")
+            .join(values("output_case", "output_case"), ["model_id", "output_case"], "left_semi")
+            .join(in_group, ["model_id", "group_name"], "left_semi"))
+
+
 def filter_range(rows: DataFrame, column: str, lo: float | None = None, hi: float | None = None) -> DataFrame:
     """Rows whose ``column`` is non-NULL and within ``[lo, hi]``.
 

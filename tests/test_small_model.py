@@ -77,3 +77,32 @@ def test_generated_design_file_matches_golden(spark):
     files = {r.path: r.text for r in gen.generate_design_files(elements, dsg.sectional_loads(rows), templates).collect()}
     assert set(files) == {"Core A_B/C1.SCO", "Core/C2.SCO", "None/C_3.SCO", "None/C4.SCO"}
     assert files["Core A_B/C1.SCO"] == small_model.EXPECTED_C1
+
+
+def test_facet_selection_table_filters_rows(spark):
+    master = _master(spark)
+    chosen = spark.createDataFrame(
+        [("m1", "group", "A/B"), ("m1", "story", "2F"), ("m1", "output_case", "WL"), ("m1", "output_case", "DL")],
+        "model_id string, facet string, facet_value string")
+    rows = flt.apply_facet_selection(master, chosen).collect()
+    assert sorted(r.row_id for r in rows) == [0, 1]
+
+
+def test_custom_bounds_replace_computed_ones(spark):
+    rows = mst.selected_rows(_master(spark))
+    ranges = {r.metric: r for r in env.metric_ranges(env.story_envelope(rows), overrides={"t_abs": (-1000, 1000)}).collect()}
+    assert (ranges["t_abs"].lo, ranges["t_abs"].hi) == (-1000.0, 1000.0)
+    assert (ranges["p_compression"].lo, ranges["p_compression"].hi) == (-250.0, -10.0)
+
+
+def test_design_folder_reader(spark, tmp_path):
+    from forcelab.plans import documents as docplans
+    from forcelab.sources.design_folder import read_design_folder
+
+    folder = tmp_path / "export" / "m1" / "Core"
+    folder.mkdir(parents=True)
+    (folder / "C1.SCO").write_bytes(small_model.EXPECTED_C1.encode("latin-1"))
+    files = read_design_folder(spark, str(tmp_path / "export")).collect()
+    assert [(r.model_id, r.path) for r in files] == [("m1", "m1/Core/C1.SCO")]
+    assert files[0].content.decode("latin-1") == small_model.EXPECTED_C1
+    assert docplans.latest_files(read_design_folder(spark, str(tmp_path / "export"))).count() == 1
