@@ -46,13 +46,13 @@ def export_elements(rows: DataFrame) -> DataFrame:
     )
 
 
-def export_elements_from_loads(loads: DataFrame) -> DataFrame:
+def export_elements_from_loads(loads: DataFrame, by=EXPORT_KEY) -> DataFrame:
     """``export_elements`` from load lines that carry ``analysis_section`` and ``length``.
 
     Load lines are already partitioned by element and numbered in source
     order, so this aggregate needs no further shuffle.
     """
-    agg = loads.groupBy(*EXPORT_KEY).agg(
+    agg = loads.groupBy(*by).agg(
         F.min_by(F.struct("analysis_section"), "lc").alias("first"),
         F.max("length").alias("length"),
         F.count(F.lit(1)).alias("n_loads"),
@@ -60,7 +60,7 @@ def export_elements_from_loads(loads: DataFrame) -> DataFrame:
     section = F.col("first.analysis_section")
     dims = section_dims(section)
     return agg.select(
-        *EXPORT_KEY, section.alias("analysis_section"), dims["b"].alias("b"), dims["h"].alias("h"),
+        *by, section.alias("analysis_section"), dims["b"].alias("b"), dims["h"].alias("h"),
         "length", length_mm(F.col("length")).alias("lu_mm"), "n_loads",
     )
 
@@ -83,18 +83,19 @@ def design_parameters(elements: DataFrame) -> DataFrame:
     return elements.select(*EXPORT_KEY, F.inline(params))
 
 
-def sectional_loads(rows: DataFrame, keep=()) -> DataFrame:
+def sectional_loads(rows: DataFrame, keep=(), by=EXPORT_KEY) -> DataFrame:
     """One numbered design load line per exported force row.
 
     Lines are numbered 1..n per element in source order; repeated cases are
     kept. Signs and units pass through unchanged. ``keep`` names extra row
-    columns to carry along.
+    columns to carry along; ``by`` is the file key (element, or request and
+    element).
     """
     named = rows.filter(F.col("unique_name").isNotNull())
-    order = Window.partitionBy(*EXPORT_KEY).orderBy("row_id", *LOOKUP_IDS)
+    order = Window.partitionBy(*by).orderBy("row_id", *LOOKUP_IDS)
     one, zero = F.lit(1), F.lit(0)
     return named.select(
-        *EXPORT_KEY, F.row_number().over(order).cast("int").alias("lc"), "row_id", *keep,
+        *by, F.row_number().over(order).cast("int").alias("lc"), "row_id", *keep,
         F.col("p").alias("nf"), F.col("t").alias("tf"), F.col("v2").alias("vfz"), F.col("m3").alias("mfy"),
         one.alias("cmy"), F.col("v3").alias("vfy"), F.col("m2").alias("mfz"), one.alias("cmz"),
         zero.alias("pdistr"), one.alias("check_lc"), one.alias("load_type"), F.col("output_case").alias("comment"),

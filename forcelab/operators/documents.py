@@ -9,7 +9,7 @@ tab-separated key/value pairs, several per line.
 Documents are processed as rows of a line table keyed by ``(doc_id,
 line_no)``; state that depends on earlier lines (current block, whether a
 table is open) comes from running window aggregates per document, so the
-corpus is processed in parallel and no document passes through the driver.
+corpus is processed in parallel and no document passes through the Spark driver.
 """
 
 from __future__ import annotations

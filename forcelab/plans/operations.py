@@ -56,6 +56,23 @@ def process_export_requests(spark: SparkSession, root: str) -> DataFrame:
     return files
 
 
+def request_design_files(spark: SparkSession, root: str) -> DataFrame:
+    """Design-file text for every served request and element, from the request's template."""
+    from forcelab.operators import design as dsg
+    from forcelab.operators import generate as gen
+    from forcelab.plans.documents import templates
+
+    master = master_rows(spark, root)
+    status = requests.request_status(read_table(spark, root, "export_requests"), master,
+                                     read_table(spark, root, "design_templates"))
+    rows = requests.request_rows(status.filter("served"), master)
+    by = ["request_id", "model_id", "group_name", "unique_name"]
+    loads = dsg.sectional_loads(rows, keep=("analysis_section", "length", "template_id"), by=by)
+    elements = dsg.export_elements_from_loads(loads, by=by).join(
+        loads.select(*by, "template_id").distinct(), by)
+    return gen.generate_design_files(elements, loads.drop("template_id"), templates(spark, root), by=by)
+
+
 def unserved_requests(spark: SparkSession, root: str) -> DataFrame:
     status, _ = _requests(spark, root)
     return status.filter(~F.col("served"))

@@ -5,7 +5,7 @@ Spark has no Excel source, so this module registers a Python data source,
 task opens its file, streams the sheet's XML and yields one row per
 spreadsheet row ``(file_name, sheet, row_no, cells)``. Parallelism therefore
 comes from the number of workbooks and sheets; no workbook passes through the
-driver. The raw rows are then typed with DataFrame operations:
+Spark driver. The raw rows are then typed with DataFrame operations:
 
 * row 1 (title) is skipped, row 2 is the header, row 3 (units) is dropped and
   data starts at row 4, keeping the sheet row number as ``row_id``;

@@ -65,7 +65,7 @@ def test_quantiles_within_rank_tolerance(spark, root):
         for q, v in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
             target = math.ceil(q * r.n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
-            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * r.n + 1
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * r.n
 
 
 def test_group_elements_close_to_exact(spark, root):

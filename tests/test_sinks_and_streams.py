@@ -125,3 +125,15 @@ def test_master_table_rerun_replaces_one_model(spark, root, tmp_path):
     again = analysis.build_master_table(spark, root, out, models=[model])
     assert again.count() == n
     assert len(glob.glob(f"{out}/model_id=*")) == models
+
+
+def test_request_design_files_cover_served_requests(spark, root):
+    files = operations.request_design_files(spark, root)
+    served = operations.process_export_requests(spark, root)
+    key = ["request_id", "group_name", "unique_name"]
+    got = {tuple(r) for r in files.select(*key).collect()}
+    assert got == {tuple(r) for r in served.select(*key).collect()}
+    paths = {(r.request_id, r.unique_name): r.path for r in served.collect()}
+    for r in files.filter(F.col("template_id") == 1).limit(20).collect():
+        assert r.path == paths[(r.request_id, r.unique_name)]
+        assert r.text.endswith("@EndTable@\r\n")
