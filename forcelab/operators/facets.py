@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forcelab.functions.stories import story_label, story_num
-from forcelab.schema import GROUP_SEPARATOR, NUMERIC_REPORT_COLUMNS, TEXT_REPORT_COLUMNS
+from forcelab.schema import DEFAULT_GROUP, GROUP_SEPARATOR, NUMERIC_REPORT_COLUMNS, TEXT_REPORT_COLUMNS
 
 
 def _binary(c: str):
@@ -68,8 +68,6 @@ def group_domain_from_elements(forces: DataFrame, group_lists: DataFrame) -> Dat
     none (or no name). Distinct elements are found with partial aggregation,
     so the force rows themselves are never shuffled.
     """
-    from forcelab.schema import DEFAULT_GROUP
-
     elements = forces.select("model_id", "unique_name").distinct()
     strings = elements.join(group_lists.select("model_id", "unique_name", "group_name"),
                             ["model_id", "unique_name"], "left").select(

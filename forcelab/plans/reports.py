@@ -7,7 +7,6 @@ shared checkpoint folder) and returns the rows it wrote, or a manifest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forcelab.operators import envelopes as env
 from forcelab.operators import filters as flt

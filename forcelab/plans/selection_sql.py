@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from forcelab.plans.analysis_sql import BUILD_MASTER_TABLE_SQL, STORY_NUMBERS_SQL, _SELECTED, _story_label, _story_num
+from forcelab.plans.analysis_sql import BUILD_MASTER_TABLE_SQL, _SELECTED, _story_label, _story_num
 
 _MASTER = f"({BUILD_MASTER_TABLE_SQL})"
 _KEY = "model_id, row_id, connectivity_row_id, point_i_row_id, point_j_row_id, section_row_id"
