@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forcelab.operators import envelopes as env
 from forcelab.operators import master as mst
+from forcelab.operators import units
 from forcelab.session import scratch_path
 from forcelab.sources.tables import read_sheets, read_table
 
@@ -109,3 +110,11 @@ def element_governing_cases(spark: SparkSession, root: str) -> DataFrame:
 
 def governing_case_counts(spark: SparkSession, root: str) -> DataFrame:
     return env.governing_case_counts(element_governing_cases(spark, root))
+
+
+def model_envelope_si(spark: SparkSession, root: str) -> DataFrame:
+    """``model_envelope`` with forces in kN and moments in kN·m, to compare models."""
+    factors = units.unit_factors(read_table(spark, root, "workbooks"))
+    envelope = env.model_envelope(selected_master(spark, root))
+    converted = units.envelope_in_si(envelope, factors, ["model_id"])
+    return envelope.select("model_id", "n_rows", "elements").join(converted, "model_id")

@@ -106,3 +106,16 @@ def test_design_folder_reader(spark, tmp_path):
     assert [(r.model_id, r.path) for r in files] == [("m1", "m1/Core/C1.SCO")]
     assert files[0].content.decode("latin-1") == small_model.EXPECTED_C1
     assert docplans.latest_files(read_design_folder(spark, str(tmp_path / "export"))).count() == 1
+
+
+def test_si_envelope_scales_by_declared_units(spark, sf_small):
+    from forcelab.plans import analysis
+
+    raw = {r.model_id: r for r in analysis.model_envelope(spark, sf_small).collect()}
+    si = {r.model_id: r for r in analysis.model_envelope_si(spark, sf_small).collect()}
+    scale = {"kN, m, C": (1.0, 1.0), "N, mm, C": (0.001, 1e-6), "kip, ft, F": (4.4482216152605, 4.4482216152605 * 0.3048)}
+    for model, row in si.items():
+        force, moment = scale[row.units]
+        for name, factor in (("p_compression", force), ("v2_abs", force), ("t_abs", moment), ("m3_abs", moment)):
+            a, b = getattr(row, name), getattr(raw[model], name)
+            assert (a is None and b is None) or abs(a - b * factor) <= 1e-9 * max(1.0, abs(a))
