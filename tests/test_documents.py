@@ -119,3 +119,29 @@ def test_template_check_flags(spark, data_root):
     loads = {t: {h for _, _, h in v} for t, v in by_template.items()}
     assert loads[1] == {True} and loads[3] == {False} and loads[4] == {False}
     assert all(len(v) == 6 for v in by_template.values())
+
+
+def test_refreshed_files_follow_the_edit_rules(spark, corpus):
+    from pyspark.sql import functions as F
+
+    from forcelab.operators import design as dsg
+    from forcelab.operators import editing as edit
+    from forcelab.plans.design import export_rows
+
+    root, texts = corpus
+    matched = export.file_elements(spark, root).filter(F.col("unique_name").isNotNull())
+    values = dsg.design_parameters(dsg.export_elements(export_rows(spark, root)))
+    updates = edit.formatted_updates(matched.join(values, ["model_id", "group_name", "unique_name"]).select(
+        "doc_id", "param_key", "num_value", "text_value")).collect()
+    per_doc = {}
+    for u in updates:
+        per_doc.setdefault(u.doc_id, {})[u.param_key] = (u.value_kind, u.value_text)
+    loads = {}
+    for r in export.current_load_rows(spark, root).collect():
+        loads.setdefault(r.doc_id, []).append((r.row_no, dict(r.cells)))
+    got = {r.doc_id: r.text for r in export.refreshed_design_files(spark, root).collect()}
+    latest = {r.doc_id for r in docplans.latest_design_files(spark, root).collect()}
+    assert set(got) == latest
+    for doc_id in latest:
+        rows = [cells for _, cells in sorted(loads[doc_id])] if doc_id in loads else None
+        assert got[doc_id] == brute.refreshed(texts[doc_id], per_doc.get(doc_id, {}), rows), doc_id
