@@ -48,7 +48,8 @@ def stack_envelope(spark: SparkSession, root: str) -> DataFrame:
 
 def _requests(spark: SparkSession, root: str):
     master = master_rows(spark, root)
-    status = requests.request_status(read_table(spark, root, "export_requests"), master,
+    status = requests.request_status(read_table(spark, root, "export_requests"),
+                                     read_table(spark, root, "column_forces"),
                                      read_table(spark, root, "design_templates"))
     files = requests.request_files(requests.request_rows(status.filter("served"), master))
     return status, files
@@ -62,7 +63,8 @@ def process_export_requests(spark: SparkSession, root: str) -> DataFrame:
 def request_design_files(spark: SparkSession, root: str) -> DataFrame:
     """Design-file text for every served request and element, from the request's template."""
     master = master_rows(spark, root)
-    status = requests.request_status(read_table(spark, root, "export_requests"), master,
+    status = requests.request_status(read_table(spark, root, "export_requests"),
+                                     read_table(spark, root, "column_forces"),
                                      read_table(spark, root, "design_templates"))
     rows = requests.request_rows(status.filter("served"), master)
     by = ["request_id", "model_id", "group_name", "unique_name"]

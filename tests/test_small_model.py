@@ -119,3 +119,20 @@ def test_si_envelope_scales_by_declared_units(spark, sf_small):
         for name, factor in (("p_compression", force), ("v2_abs", force), ("t_abs", moment), ("m3_abs", moment)):
             a, b = getattr(row, name), getattr(raw[model], name)
             assert (a is None and b is None) or abs(a - b * factor) <= 1e-9 * max(1.0, abs(a))
+
+
+def test_column_filters_chain_on_previous_results(spark):
+    report = flt.report_table(flt.filter_forces(_master(spark)))
+    out = flt.apply_column_filters(report, [("p", (-150.0, 50.0)), ("analysis_section",), ("length",)])
+    # p in range keeps rows 0, 1, 4, 6; a section is needed (drops row 4); length then keeps rows 0, 1, 6.
+    assert sorted(r.row_id for r in out.collect()) == [0, 1, 6]
+    chosen = flt.apply_column_filters(report, [("group_name", ["None"]), ("story", None)])
+    assert sorted(r.row_id for r in chosen.collect()) == [4, 6]
+
+
+def test_select_cells_keeps_pick_order_and_columns(spark):
+    report = flt.report_table(flt.filter_forces(_master(spark)))
+    picks = spark.createDataFrame([("m1", 3, 1), ("m1", 0, 2)], "model_id string, row_id bigint, pick_order int")
+    out = flt.select_cells(report, picks, ["story", "p"]).orderBy("pick_order").collect()
+    assert [(r.row_id, r.story, r.p) for r in out] == [(3, "B1", None), (0, "2F", -100.0)]
+    assert out[0].__fields__[-2:] == ["story", "p"]
