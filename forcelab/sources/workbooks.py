@@ -170,6 +170,23 @@ def strip_report_rows(raw: DataFrame) -> DataFrame:
         "file_name", "sheet", F.col("row_no").alias("row_id"), "header", "cells")
 
 
+def header_check(raw: DataFrame) -> DataFrame:
+    """Workbook sheets whose header row lacks a column the jobs read.
+
+    Returns ``(file_name, sheet, missing_columns)`` for every sheet (of the
+    five) that has a header but misses columns, and for every sheet that has
+    no header row at all (``missing_columns`` then lists all of them).
+    """
+    wanted = F.create_map(*(x for sheet, cols in SHEET_COLUMNS.items()
+                            for x in (F.lit(sheet), F.array(*(F.lit(c) for c in cols.values())))))
+    headers = raw.filter(F.col("row_no") == 2).select("file_name", "sheet", "cells")
+    sheets = raw.select("file_name", "sheet").distinct()
+    joined = sheets.join(headers, ["file_name", "sheet"], "left")
+    missing = F.filter(wanted[F.col("sheet")],
+                       lambda c: ~F.coalesce(F.array_contains(F.col("cells"), c), F.lit(False)))
+    return joined.select("file_name", "sheet", missing.alias("missing_columns")).filter(F.size("missing_columns") > 0)
+
+
 def _cell(name: str):
     position = F.array_position(F.col("header"), name)
     return F.when(position > 0, F.get(F.col("cells"), (position - 1).cast("int")))
