@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from forcelab.functions.formatting import format_force
 from forcelab.functions.numbers import parse_force
 from forcelab.functions.stories import story_label, story_num
-from forcelab.schema import LOOKUP_IDS, METRICS, Metric
+from forcelab.operators.master import with_endpoints
+from forcelab.schema import DEFAULT_GROUP, LOOKUP_IDS, METRICS, Metric
 
 COORDS = ("xi", "yi", "zi", "xj", "yj", "zj")
 GOVERNING_COLUMNS = (
@@ -258,3 +259,110 @@ def metric_distribution(series: DataFrame) -> DataFrame:
         F.sum(F.when(~inside, 1).otherwise(0)).cast("bigint").alias("outliers"),
     ).select(*group, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3",
              "lower_whisker", "upper_whisker", "outliers")
+
+
+# Lean plans: the same results straight from the sheet tables.
+#
+# Extremes and winning records are record-level facts (lookup fan-out only
+# repeats a record, repeated sheet rows are copies), and a winning record's
+# first master row takes its element's first lookup combination. So the
+# force rows are only scanned and partially aggregated; the joins run on
+# element-level lookups and on at most seven winners per model.
+
+RECORD_COLUMNS = ("model_id", "row_id", "story", "unique_name", "output_case")
+
+
+def selected_records(forces: DataFrame) -> DataFrame:
+    """Force rows with story and case (the 'all' selection), forces parsed; copies kept."""
+    rows = forces.filter(F.col("story").isNotNull() & F.col("output_case").isNotNull())
+    return rows.select(*RECORD_COLUMNS, *(parse_force(F.col(f)).alias(f) for f in ("p", "t", "v2", "v3", "m2", "m3")))
+
+
+def element_first_lookups(connectivity: DataFrame, points: DataFrame, sections: DataFrame,
+                          group_lists: DataFrame) -> DataFrame:
+    """Per element, the lookup values of its first master row combination.
+
+    Connectivity with end points is ordered by (connectivity row, point i
+    row, point j row), sections by their row; NULL ids sort first.
+    """
+    ends = with_endpoints(connectivity, points).filter(F.col("unique_name").isNotNull())
+    first_end = ends.groupBy("model_id", "unique_name").agg(F.min_by(
+        F.struct(F.col("row_id").alias("connectivity_row_id"), "point_i_row_id", "point_j_row_id", "length",
+                 "pt_i", "pt_j", *COORDS),
+        F.struct("row_id", "point_i_row_id", "point_j_row_id")).alias("c"))
+    first_section = sections.filter(F.col("unique_name").isNotNull()).groupBy("model_id", "unique_name").agg(
+        F.min_by(F.struct(F.col("row_id").alias("section_row_id"), "analysis_section"), "row_id").alias("s"))
+    keys = ["model_id", "unique_name"]
+    names = (first_end.select(*keys).unionByName(first_section.select(*keys))
+             .unionByName(group_lists.select(*keys)).distinct())
+    return names.join(first_end, keys, "left").join(first_section, keys, "left").join(
+        group_lists.select(*keys, "group_name"), keys, "left")
+
+
+def element_envelope_lean(forces: DataFrame, connectivity: DataFrame, points: DataFrame, metrics=METRICS) -> DataFrame:
+    """``element_envelope`` without building the master table."""
+    records = selected_records(forces).filter(F.col("unique_name").isNotNull())
+    env_rows = records.groupBy("model_id", "unique_name").agg(*metric_aggs(metrics))
+    ends = with_endpoints(connectivity, points).filter(F.col("unique_name").isNotNull())
+    first = ends.groupBy("model_id", "unique_name").agg(
+        F.min_by(F.struct(*COORDS), F.struct("row_id", "point_i_row_id", "point_j_row_id")).alias("first"))
+    joined = env_rows.join(first, ["model_id", "unique_name"])
+    return joined.filter(F.col("first.xi").isNotNull()).select(
+        "model_id", "unique_name", *(F.col("first")[c].alias(c) for c in COORDS), *(m.name for m in metrics))
+
+
+def wireframe_lean(forces: DataFrame, connectivity: DataFrame, points: DataFrame) -> DataFrame:
+    """``wireframe`` without building the master table."""
+    elements = selected_records(forces).filter(F.col("unique_name").isNotNull()).select(
+        "model_id", "unique_name").distinct()
+    ends = with_endpoints(connectivity, points).filter(F.col("unique_name").isNotNull())
+    first = ends.groupBy("model_id", "unique_name").agg(
+        F.min_by(F.struct(*COORDS), F.struct("row_id", "point_i_row_id", "point_j_row_id")).alias("first"))
+    return elements.join(first, ["model_id", "unique_name"]).filter(F.col("first.xi").isNotNull()).select(
+        "model_id", "unique_name", *(F.col("first")[c].alias(c) for c in COORDS))
+
+
+def _record_pick(metric: Metric, payload: Column) -> Column:
+    eligible, score = governing_score(metric)
+    return F.min_by(payload, F.when(eligible, F.struct(-score, F.col("row_id"))))
+
+
+def element_governing_cases_lean(forces: DataFrame, metrics=METRICS) -> DataFrame:
+    """``element_governing_cases`` straight from the force rows (no joins)."""
+    records = selected_records(forces).filter(F.col("unique_name").isNotNull())
+    payload = F.struct("output_case", "story", "row_id", "p", "t", "v2", "v3", "m2", "m3")
+    picks = records.groupBy("model_id", "unique_name").agg(
+        *(_record_pick(m, payload).alias(f"w{m.order}") for m in metrics))
+    stacked = F.array(*(F.struct(F.lit(m.order).alias("metric_order"), F.lit(m.force).alias("force"),
+                                 F.col(f"w{m.order}").alias("row")) for m in metrics))
+    won = picks.select("model_id", "unique_name", F.inline(stacked)).filter(F.col("row").isNotNull())
+    value = F.coalesce(*(F.when(F.col("force") == f, F.col("row")[f]) for f in ("p", "t", "v2", "v3", "m2", "m3")))
+    return won.select("model_id", "unique_name", F.col("metric_order").cast("int").alias("metric_order"),
+                      F.col("row.output_case").alias("output_case"), F.col("row.story").alias("story"),
+                      F.col("row.row_id").alias("row_id"), value.alias("value"))
+
+
+def governing_rows_lean(forces: DataFrame, connectivity: DataFrame, points: DataFrame, sections: DataFrame,
+                        group_lists: DataFrame, metrics=METRICS) -> DataFrame:
+    """``governing_rows`` from winning records plus their element's first lookups.
+
+    Winners are found with one partially aggregated pass over the force rows
+    (at most seven per model); only they are joined to the element lookups.
+    """
+    records = selected_records(forces)
+    payload = F.struct(*RECORD_COLUMNS, "p", "t", "v2", "v3", "m2", "m3")
+    picks = records.groupBy("model_id").agg(*(_record_pick(m, payload).alias(f"w{m.order}") for m in metrics))
+    stacked = F.array(*(F.struct(F.lit(m.order).alias("metric_order"), F.lit(m.label).alias("maximum_type"),
+                                 F.col(f"w{m.order}").alias("row")) for m in metrics))
+    won = picks.select(F.inline(stacked)).filter(F.col("row").isNotNull()).select(
+        "metric_order", "maximum_type", "row.*")
+    lookups = element_first_lookups(connectivity, points, sections, group_lists)
+    joined = won.join(lookups, ["model_id", "unique_name"], "left")
+    c = F.col("c")
+    return joined.select(
+        "model_id", F.col("metric_order").cast("int").alias("metric_order"), "maximum_type", "row_id", "story",
+        "unique_name", F.coalesce("group_name", F.lit(DEFAULT_GROUP)).alias("group_name"), "output_case",
+        "p", "t", "v2", "m3", "v3", "m2", c["length"].alias("length"), c["pt_i"].alias("pt_i"),
+        c["pt_j"].alias("pt_j"), *(c[x].alias(x) for x in COORDS),
+        F.col("s.analysis_section").alias("analysis_section"),
+    )

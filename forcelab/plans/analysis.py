@@ -69,15 +69,25 @@ def story_envelope(spark: SparkSession, root: str) -> DataFrame:
 
 
 def element_envelope(spark: SparkSession, root: str) -> DataFrame:
-    return env.element_envelope(selected_master(spark, root))
+    """Equal to the element envelope of the selected master rows, without building it."""
+    return env.element_envelope_lean(read_table(spark, root, "column_forces"),
+                                     read_table(spark, root, "column_connectivity"),
+                                     read_table(spark, root, "point_coords"))
 
 
 def governing_rows(spark: SparkSession, root: str) -> DataFrame:
-    return env.governing_rows(selected_master(spark, root))
+    """Equal to the governing rows of the selected master rows, without building it."""
+    return env.governing_rows_lean(read_table(spark, root, "column_forces"),
+                                   read_table(spark, root, "column_connectivity"),
+                                   read_table(spark, root, "point_coords"),
+                                   read_table(spark, root, "frame_sections"),
+                                   mst.group_lists(read_table(spark, root, "group_assignments")))
 
 
 def wireframe(spark: SparkSession, root: str) -> DataFrame:
-    return env.wireframe(selected_master(spark, root))
+    return env.wireframe_lean(read_table(spark, root, "column_forces"),
+                              read_table(spark, root, "column_connectivity"),
+                              read_table(spark, root, "point_coords"))
 
 
 def metric_series(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +115,8 @@ def format_force_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def element_governing_cases(spark: SparkSession, root: str) -> DataFrame:
-    return env.element_governing_cases(selected_master(spark, root))
+    """Equal to the element governing cases of the selected master rows; reads only force rows."""
+    return env.element_governing_cases_lean(read_table(spark, root, "column_forces"))
 
 
 def governing_case_counts(spark: SparkSession, root: str) -> DataFrame:
