@@ -7,13 +7,12 @@ stored sheet tables, and returns a DataFrame covering every model at once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forcelab.operators import envelopes as env
 from forcelab.operators import master as mst
 from forcelab.operators import units
 from forcelab.session import scratch_path
-from forcelab.sources.tables import read_sheets, read_table
+from forcelab.sources.tables import MASTER_SCHEMA, read_sheets, read_table, read_written
 
 
 def master_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +32,7 @@ def build_master_table(spark: SparkSession, root: str, out: str | None = None, m
         sheets = sheets.for_models(spark.createDataFrame([(m,) for m in models], "model_id string"))
     (mst.build_master(sheets).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("model_id").parquet(out))
-    return spark.read.parquet(out).select(*(F.col(c) for c in mst.MASTER_COLUMNS))
+    return read_written(spark, out, MASTER_SCHEMA)
 
 
 def selected_master(spark: SparkSession, root: str) -> DataFrame:

@@ -53,6 +53,24 @@ SCHEMAS = {
     ),
 }
 
+MASTER_SCHEMA = _schema(
+    ("model_id", _S), ("row_id", _L), ("connectivity_row_id", _L), ("point_i_row_id", _L),
+    ("point_j_row_id", _L), ("section_row_id", _L), ("group_name", _S), ("story", _S), ("unique_name", _S),
+    ("output_case", _S), ("p", _D), ("t", _D), ("v2", _D), ("v3", _D), ("m2", _D), ("m3", _D), ("length", _D),
+    ("pt_i", _S), ("pt_j", _S), ("xi", _D), ("yi", _D), ("zi", _D), ("xj", _D), ("yj", _D), ("zj", _D),
+    ("analysis_section", _S),
+)
+
+STORY_ENVELOPE_SCHEMA = _schema(
+    ("model_id", _S), ("story", _S), ("story_num", _L), ("story_label", _S), ("p_tension", _D),
+    ("p_compression", _D), ("t_abs", _D), ("v2_abs", _D), ("v3_abs", _D), ("m2_abs", _D), ("m3_abs", _D),
+)
+
+REQUEST_FILE_SCHEMA = _schema(
+    ("request_id", _L), ("model_id", _S), ("template_id", _I), ("group_name", _S), ("unique_name", _S),
+    ("path", _S), ("n_loads", _L), ("b", _D), ("h", _D), ("lu_mm", _D),
+)
+
 SHEET_TABLES = ("column_forces", "column_connectivity", "point_coords", "frame_sections", "group_assignments")
 
 
@@ -87,3 +105,16 @@ class Sheets:
 def read_sheets(spark: SparkSession, root: str) -> Sheets:
     """Read the five sheet tables stored under ``root``."""
     return Sheets(*(read_table(spark, root, name) for name in SHEET_TABLES))
+
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table this package wrote under ``path``, read with its declared schema.
+
+    Declaring the schema keeps partition values such as ``model_id`` text (no
+    type inference); a folder that was never written reads as an empty table.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
