@@ -139,3 +139,60 @@ def value_profile(rows: DataFrame, columns=TEXT_REPORT_COLUMNS) -> DataFrame:
     )
     order = Window.partitionBy("model_id", "column_name").orderBy("first_row_id", _binary("column_value"))
     return values.withColumn("position", F.row_number().over(order).cast("int"))
+
+
+def numeric_profile_lean(records: DataFrame, ends: DataFrame, columns=NUMERIC_REPORT_COLUMNS) -> DataFrame:
+    """``numeric_profile`` without building the master table.
+
+    ``records``: selected force records (forces parsed, copies allowed);
+    ``ends``: connectivity rows with end-point coordinates. Force bounds come
+    from the records; length and coordinate bounds from every lookup
+    combination of the elements that have records, which is exactly what
+    the master rows hold.
+    """
+    forces = [c for c in columns if c in ("p", "t", "v2", "v3", "m2", "m3")]
+    geometry = [c for c in columns if c not in forces]
+    by_record = records.groupBy("model_id").agg(
+        *(x for c in forces for x in (F.min(c).alias(f"{c}__lo"), F.max(c).alias(f"{c}__hi"))))
+    elements = records.filter(F.col("unique_name").isNotNull()).select("model_id", "unique_name").distinct()
+    by_element = elements.join(ends, ["model_id", "unique_name"]).groupBy("model_id").agg(
+        *(x for c in geometry for x in (F.min(c).alias(f"{c}__lo"), F.max(c).alias(f"{c}__hi"))))
+    bounds = by_record.join(by_element, "model_id", "left")
+    stacked = F.array(*(
+        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__lo").alias("lo"), F.col(f"{c}__hi").alias("hi"))
+        for c in columns
+    ))
+    out = bounds.select("model_id", F.inline(stacked))
+    step = F.when(F.col("hi") > F.col("lo"), (F.col("hi") - F.col("lo")) / 100.0).otherwise(F.lit(1.0))
+    return out.withColumn("step", step)
+
+
+def value_profile_lean(records: DataFrame, connectivity: DataFrame, sections: DataFrame,
+                       group_lists: DataFrame) -> DataFrame:
+    """``value_profile`` without building the master table.
+
+    A lookup value first appears on the first record of any element that
+    holds it, so element-level first row ids carry every lookup column.
+    """
+    keys = ["model_id", "unique_name"]
+    own = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("column_value"))
+                    for c in ("story", "unique_name", "output_case")))
+    record_values = records.select("model_id", "row_id", F.inline(own))
+    first = records.groupBy(*keys).agg(F.min("row_id").alias("row_id"))
+    groups = first.join(group_lists.select(*keys, "group_name"), keys, "left").select(
+        "model_id", "row_id", F.lit("group_name").alias("column_name"),
+        F.coalesce("group_name", F.lit(DEFAULT_GROUP)).alias("column_value"))
+    named = first.filter(F.col("unique_name").isNotNull())
+    ends = connectivity.filter(F.col("unique_name").isNotNull()).select(*keys, "pt_i", "pt_j")
+    points = named.join(ends, keys).select("model_id", "row_id", F.inline(F.array(
+        F.struct(F.lit("pt_i").alias("column_name"), F.col("pt_i").alias("column_value")),
+        F.struct(F.lit("pt_j").alias("column_name"), F.col("pt_j").alias("column_value")))))
+    named_sections = sections.filter(F.col("unique_name").isNotNull()).select(*keys, "analysis_section")
+    section_values = named.join(named_sections, keys).select(
+        "model_id", "row_id", F.lit("analysis_section").alias("column_name"),
+        F.col("analysis_section").alias("column_value"))
+    values = (record_values.unionByName(groups).unionByName(points).unionByName(section_values)
+              .filter(F.col("column_value").isNotNull())
+              .groupBy("model_id", "column_name", "column_value").agg(F.min("row_id").alias("first_row_id")))
+    order = Window.partitionBy("model_id", "column_name").orderBy("first_row_id", _binary("column_value"))
+    return values.withColumn("position", F.row_number().over(order).cast("int"))

@@ -48,11 +48,18 @@ def default_selection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def numeric_profile(spark: SparkSession, root: str) -> DataFrame:
-    return fac.numeric_profile(selected_master(spark, root))
+    """Equal to the profile of the selected master rows, without building them."""
+    records = env.selected_records(read_table(spark, root, "column_forces"))
+    ends = mst.with_endpoints(read_table(spark, root, "column_connectivity"), read_table(spark, root, "point_coords"))
+    return fac.numeric_profile_lean(records, ends.filter(F.col("unique_name").isNotNull()))
 
 
 def value_profile(spark: SparkSession, root: str) -> DataFrame:
-    return fac.value_profile(selected_master(spark, root))
+    """Equal to the profile of the selected master rows, without building them."""
+    records = env.selected_records(read_table(spark, root, "column_forces"))
+    return fac.value_profile_lean(records, read_table(spark, root, "column_connectivity"),
+                                  read_table(spark, root, "frame_sections"),
+                                  mst.group_lists(read_table(spark, root, "group_assignments")))
 
 
 def filter_forces(spark: SparkSession, root: str, groups=("Core", "None"), stories=flt.ALL,
