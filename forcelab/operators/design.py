@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from forcelab.functions.paths import beyond_latin1, export_file_name, safe_name
 from forcelab.functions.sections import length_mm, section_dims
-from forcelab.operators.envelopes import row_order
-from forcelab.schema import LOOKUP_IDS
+from forcelab.operators.envelopes import element_fanout, row_order, selected_records
+from forcelab.schema import DEFAULT_GROUP, LOOKUP_IDS
 
 EXPORT_KEY = ["model_id", "group_name", "unique_name"]
 
@@ -46,6 +46,34 @@ def export_elements(rows: DataFrame) -> DataFrame:
     )
 
 
+def export_elements_lean(forces: DataFrame, connectivity: DataFrame, points: DataFrame, sections: DataFrame,
+                         group_lists: DataFrame) -> DataFrame:
+    """``export_elements`` without building the master table.
+
+    Per element: its first section (smallest section row), its longest
+    connectivity length, and as many loads as master rows: distinct selected
+    records times the element's lookup fan-out.
+    """
+    keys = ["model_id", "unique_name"]
+    records = selected_records(forces).filter(F.col("unique_name").isNotNull())
+    counts = records.select(*keys, "row_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("n_records"))
+    named_sections = sections.filter(F.col("unique_name").isNotNull())
+    first_section = named_sections.groupBy(*keys).agg(
+        F.min_by(F.struct("analysis_section"), "row_id").alias("first"))
+    lengths = connectivity.filter(F.col("unique_name").isNotNull()).groupBy(*keys).agg(F.max("length").alias("length"))
+    joined = (counts.join(element_fanout(connectivity, points, sections), keys, "left")
+              .join(first_section, keys, "left").join(lengths, keys, "left")
+              .join(group_lists.select(*keys, "group_name"), keys, "left"))
+    section = F.col("first.analysis_section")
+    dims = section_dims(section)
+    return joined.select(
+        "model_id", F.coalesce("group_name", F.lit(DEFAULT_GROUP)).alias("group_name"), "unique_name",
+        section.alias("analysis_section"), dims["b"].alias("b"), dims["h"].alias("h"), "length",
+        length_mm(F.col("length")).alias("lu_mm"),
+        (F.col("n_records") * F.coalesce("fanout", F.lit(1))).cast("bigint").alias("n_loads"),
+    )
+
+
 def export_elements_from_loads(loads: DataFrame, by=EXPORT_KEY) -> DataFrame:
     """``export_elements`` from load lines that carry ``analysis_section`` and ``length``.
 

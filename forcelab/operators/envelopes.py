@@ -366,3 +366,35 @@ def governing_rows_lean(forces: DataFrame, connectivity: DataFrame, points: Data
         c["pt_j"].alias("pt_j"), *(c[x].alias(x) for x in COORDS),
         F.col("s.analysis_section").alias("analysis_section"),
     )
+
+
+def element_fanout(connectivity: DataFrame, points: DataFrame, sections: DataFrame) -> DataFrame:
+    """Master rows per force record of each element: its lookup fan-out.
+
+    Connectivity rows times their end-point matches (at least one), times
+    section rows (at least one); group lists are one row per element.
+    """
+    keys = ["model_id", "unique_name"]
+    ends = with_endpoints(connectivity, points).filter(F.col("unique_name").isNotNull())
+    combos = ends.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_ends"))
+    secs = sections.filter(F.col("unique_name").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_secs"))
+    both = combos.join(secs, keys, "full")
+    return both.select(*keys, (F.coalesce("n_ends", F.lit(1)) * F.coalesce("n_secs", F.lit(1))).alias("fanout"))
+
+
+def model_envelope_lean(forces: DataFrame, connectivity: DataFrame, points: DataFrame, sections: DataFrame,
+                        metrics=METRICS) -> DataFrame:
+    """``model_envelope`` without building the master table.
+
+    Row counts are distinct records times their element's fan-out.
+    """
+    keys = ["model_id", "unique_name"]
+    records = selected_records(forces)
+    extremes = records.groupBy("model_id").agg(*metric_aggs(metrics))
+    distinct = records.select("model_id", "unique_name", "row_id").distinct()
+    per_element = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_records"))
+    counted = per_element.join(element_fanout(connectivity, points, sections), keys, "left")
+    rows = counted.groupBy("model_id").agg(
+        F.sum(F.col("n_records") * F.coalesce("fanout", F.lit(1))).cast("bigint").alias("n_rows"),
+        F.count("unique_name").alias("elements"))
+    return rows.join(extremes, "model_id").select("model_id", "n_rows", "elements", *(m.name for m in metrics))

@@ -106,7 +106,10 @@ def metric_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_envelope(spark: SparkSession, root: str) -> DataFrame:
-    return env.model_envelope(selected_master(spark, root))
+    """Equal to the envelope of the selected master rows, without building them."""
+    return env.model_envelope_lean(read_table(spark, root, "column_forces"),
+                                   read_table(spark, root, "column_connectivity"),
+                                   read_table(spark, root, "point_coords"), read_table(spark, root, "frame_sections"))
 
 
 def format_force_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -125,6 +128,6 @@ def governing_case_counts(spark: SparkSession, root: str) -> DataFrame:
 def model_envelope_si(spark: SparkSession, root: str) -> DataFrame:
     """``model_envelope`` with forces in kN and moments in kN·m, to compare models."""
     factors = units.unit_factors(read_table(spark, root, "workbooks"))
-    envelope = env.model_envelope(selected_master(spark, root))
+    envelope = model_envelope(spark, root)
     converted = units.envelope_in_si(envelope, factors, ["model_id"])
     return envelope.select("model_id", "n_rows", "elements").join(converted, "model_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forcelab.operators import design as dsg
+from forcelab.operators import master as mst
 from forcelab.plans.analysis import selected_master
 from forcelab.sources.tables import read_table
 
@@ -19,7 +20,11 @@ def section_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_elements(spark: SparkSession, root: str) -> DataFrame:
-    return dsg.export_elements(export_rows(spark, root))
+    """Equal to the export elements of the selected master rows, without building them."""
+    return dsg.export_elements_lean(
+        read_table(spark, root, "column_forces"), read_table(spark, root, "column_connectivity"),
+        read_table(spark, root, "point_coords"), read_table(spark, root, "frame_sections"),
+        mst.group_lists(read_table(spark, root, "group_assignments")))
 
 
 def design_parameters(spark: SparkSession, root: str) -> DataFrame:

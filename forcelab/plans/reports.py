@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forcelab.operators import envelopes as env
 from forcelab.operators import filters as flt
-from forcelab.plans.analysis import master_rows, selected_master
+from forcelab.plans import analysis
+from forcelab.plans.analysis import master_rows
 from forcelab.plans.export import generate_design_files
 from forcelab.schema import LOOKUP_IDS, REPORT_COLUMNS
 from forcelab.session import scratch_path
+from forcelab.sources.tables import read_table
 from forcelab.sinks import files as sink
 
 
@@ -25,9 +27,9 @@ def _manifest(spark: SparkSession, status: DataFrame, out: str) -> DataFrame:
 def governing_rows_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One CSV file of governing rows per model; returns the governing rows."""
     out = out or scratch_path(spark, "governing_rows_csv")
-    rows = selected_master(spark, root)
-    governing = env.governing_rows(rows)
-    _manifest(spark, sink.governing_csv_files(governing, rows.select("model_id"), out), out)
+    governing = analysis.governing_rows(spark, root)
+    models = env.selected_records(read_table(spark, root, "column_forces")).select("model_id")
+    _manifest(spark, sink.governing_csv_files(governing, models, out), out)
     return governing
 
 
