@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forcelab.schema import GROUP_SEPARATOR, LOOKUP_IDS, REPORT_COLUMNS
+from forcelab.schema import DEFAULT_GROUP, GROUP_SEPARATOR, LOOKUP_IDS, REPORT_COLUMNS
 
 ALL = None
 
@@ -142,3 +142,29 @@ def selection_counts(master: DataFrame, groups=ALL, stories=ALL, cases=ALL) -> D
         F.count_distinct(F.when(chosen, F.col("unique_name"))).cast("bigint").alias("selected_elements"),
     )
     return counts.withColumn("empty", F.col("selected_rows") == 0)
+
+
+def selection_counts_lean(forces: DataFrame, fanout: DataFrame, group_lists: DataFrame,
+                          groups=ALL, stories=ALL, cases=ALL) -> DataFrame:
+    """``selection_counts`` without building the master table.
+
+    Master rows per record are the element's fan-out; the group test depends
+    only on the element's group list, and the story and case tests on the
+    record, so distinct records are counted per element (partial aggregation)
+    and combined with element-level facts.
+    """
+    keys = ["model_id", "unique_name"]
+    records = forces.select(*keys, "row_id", "story", "output_case").distinct()
+    chosen = in_values("story", stories) & in_values("output_case", cases)
+    per_element = records.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_all"), F.count_if(chosen).alias("n_chosen"))
+    joined = per_element.join(fanout, keys, "left").join(group_lists.select(*keys, "group_name"), keys, "left")
+    joined = joined.withColumn("group_name", F.coalesce("group_name", F.lit(DEFAULT_GROUP)))
+    rows = F.coalesce("fanout", F.lit(1))
+    hit = F.coalesce(in_any_group(groups), F.lit(False))
+    counts = joined.groupBy("model_id").agg(
+        F.sum(F.col("n_all") * rows).cast("bigint").alias("total_rows"),
+        F.sum(F.when(hit, F.col("n_chosen") * rows).otherwise(0)).cast("bigint").alias("selected_rows"),
+        F.count(F.when(hit & (F.col("n_chosen") > 0), F.col("unique_name"))).cast("bigint").alias("selected_elements"),
+    )
+    return counts.withColumn("empty", F.col("selected_rows") == 0)

@@ -104,7 +104,11 @@ def select_cells(spark: SparkSession, root: str,
 
 
 def selection_counts(spark: SparkSession, root: str, groups=("Core",)) -> DataFrame:
-    return flt.selection_counts(master_rows(spark, root), groups)
+    """Equal to the counts over the master rows, without building them."""
+    fanout = env.element_fanout(read_table(spark, root, "column_connectivity"), read_table(spark, root, "point_coords"),
+                                read_table(spark, root, "frame_sections"))
+    return flt.selection_counts_lean(read_table(spark, root, "column_forces"), fanout,
+                                     mst.group_lists(read_table(spark, root, "group_assignments")), groups)
 
 
 def _all_facets(spark: SparkSession, root: str) -> DataFrame:
