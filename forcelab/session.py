@@ -30,13 +30,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Jobs write intermediate and output tables below it so that they survive
-    the loss of an executor. Raises when no folder is configured.
+    the loss of an executor. When the session names no checkpoint folder,
+    a folder below the session's warehouse directory (the cluster's table
+    storage) is used and set as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_forcelab_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
