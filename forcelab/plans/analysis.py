@@ -41,24 +41,29 @@ def selected_master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coerce_forces(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct force records with the six forces parsed to numbers and a count of bad cells."""
     return mst.coerce_forces(read_table(spark, root, "column_forces"))
 
 
 def group_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Each element's group names joined in sheet order, one row per model and element."""
     return mst.group_lists(read_table(spark, root, "group_assignments"))
 
 
 def with_connectivity(spark: SparkSession, root: str) -> DataFrame:
+    """Force records with their element's length and end point ids (left join, fan-out kept)."""
     return mst.with_connectivity(read_table(spark, root, "column_forces"), read_table(spark, root, "column_connectivity"))
 
 
 def with_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Connectivity rows with both end points' coordinates (left joins, fan-out kept)."""
     out = mst.with_endpoints(read_table(spark, root, "column_connectivity"), read_table(spark, root, "point_coords"))
     return out.select("model_id", "row_id", "point_i_row_id", "point_j_row_id", "unique_name",
                       "xi", "yi", "zi", "xj", "yj", "zj")
 
 
 def with_section(spark: SparkSession, root: str) -> DataFrame:
+    """Force records with their element's analysis section (left join, fan-out kept)."""
     return mst.with_section(read_table(spark, root, "column_forces"), read_table(spark, root, "frame_sections"))
 
 
@@ -84,24 +89,29 @@ def governing_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wireframe(spark: SparkSession, root: str) -> DataFrame:
+    """End points of every element whose first record is located, whatever its forces."""
     return env.wireframe_lean(read_table(spark, root, "column_forces"),
                               read_table(spark, root, "column_connectivity"),
                               read_table(spark, root, "point_coords"))
 
 
 def metric_series(spark: SparkSession, root: str) -> DataFrame:
+    """Story envelope unpivoted to one non-NULL value per model, story and metric."""
     return env.metric_series(story_envelope(spark, root))
 
 
 def force_segments(spark: SparkSession, root: str) -> DataFrame:
+    """One coloured 3-D segment per element and metric, from the element envelope."""
     return env.force_segments(element_envelope(spark, root))
 
 
 def metric_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Colour-scale bounds per model and metric, taken over the story envelope."""
     return env.metric_ranges(story_envelope(spark, root))
 
 
 def metric_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot statistics of each metric over a model's stories."""
     return env.metric_distribution(metric_series(spark, root))
 
 
@@ -113,6 +123,7 @@ def model_envelope(spark: SparkSession, root: str) -> DataFrame:
 
 
 def format_force_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Story envelope values as display text (two decimals, thousands separators)."""
     return env.format_force_labels(metric_series(spark, root))
 
 
@@ -122,6 +133,7 @@ def element_governing_cases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def governing_case_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and load case, how many elements that case governs per metric."""
     return env.governing_case_counts(element_governing_cases(spark, root))
 
 

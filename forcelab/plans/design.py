@@ -16,6 +16,7 @@ def export_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def section_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Width, depth and digit-run count per distinct column section name."""
     return dsg.section_dimensions(read_table(spark, root, "frame_sections"))
 
 
@@ -28,16 +29,20 @@ def export_elements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def design_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """The six template parameters of every exported element, as key and value."""
     return dsg.design_parameters(export_elements(spark, root))
 
 
 def sectional_loads(spark: SparkSession, root: str) -> DataFrame:
+    """One numbered design load line per exported force row."""
     return dsg.sectional_loads(export_rows(spark, root))
 
 
 def export_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Folder, file name and path of every exported element's design file."""
     return dsg.export_paths(export_elements(spark, root))
 
 
 def export_path_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Design-file paths that collide, escape their folder or are not Latin-1."""
     return dsg.export_path_audit(export_paths(spark, root))

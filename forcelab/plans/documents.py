@@ -29,36 +29,43 @@ def parsed(spark: SparkSession, root: str, docs: DataFrame | None = None):
 
 
 def read_design_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored design file decoded as Latin-1 with its line and block counts."""
     return doc.read_design_files(read_table(spark, root, "design_files"))
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every design file with its role, block number and block name."""
     lines, _, _ = parsed(spark, root)
     return lines.select("doc_id", "line_no", "block_no", "object_name", "role", "raw")
 
 
 def document_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Every emitted table of every design file, as key/value or tabular."""
     _, tables, _ = parsed(spark, root)
     return tables.select("doc_id", "table_no", "object_name", "kind", "n_data_lines")
 
 
 def document_params(spark: SparkSession, root: str) -> DataFrame:
+    """Typed keys and values of the key/value tables of every design file."""
     _, _, data = parsed(spark, root)
     return doc.document_params(data)
 
 
 def document_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, header-named cells of the tabular tables of every design file."""
     _, _, data = parsed(spark, root)
     return doc.document_rows(data)
 
 
 def document_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Load rows of each design file's loads table, when that table is tabular."""
     _, tables, data = parsed(spark, root)
     return doc.document_loads(doc.document_rows(data), tables)
 
 
 def update_params_report(spark: SparkSession, root: str,
                          keys=(*EXPORT_KEYS, "Remark")) -> DataFrame:
+    """Per design file and export key: is it settable, and in how many tables."""
     docs = corpus(spark, root)
     _, _, data = parsed(spark, root, docs)
     return doc.update_params_report(doc.document_params(data), docs, keys)
@@ -74,6 +81,7 @@ def latest_files(files: DataFrame) -> DataFrame:
 
 
 def latest_design_files(spark: SparkSession, root: str) -> DataFrame:
+    """One design file per path: the latest re-export."""
     return latest_files(read_table(spark, root, "design_files"))
 
 

@@ -16,32 +16,39 @@ from forcelab.sources.tables import read_sheets, read_table
 
 
 def validate_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Accept or reject each received workbook by its five required sheets."""
     return quality.validate_workbooks(read_table(spark, root, "workbooks"))
 
 
 def rejected_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine list: rejected workbooks with the missing sheets as reason."""
     workbooks = read_table(spark, root, "workbooks")
     return quality.quarantine(quality.validate_workbooks(workbooks), workbooks)
 
 
 def force_data_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, counts of the defects that silently change results."""
     return quality.force_data_quality(*read_sheets(spark, root))
 
 
 def approx_force_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles per model, story and force (mergeable sketch)."""
     return approx.approx_force_quantiles(mst.coerce_forces(read_table(spark, root, "column_forces")))
 
 
 def approx_group_elements(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct elements per model and single group name."""
     groups = mst.group_lists(read_table(spark, root, "group_assignments"))
     return approx.approx_group_elements(approx.element_groups(read_table(spark, root, "column_forces"), groups))
 
 
 def column_stacks(spark: SparkSession, root: str) -> DataFrame:
+    """Each element's column stack (elements linked end to end) and its size."""
     return stacks.column_stacks(read_table(spark, root, "column_connectivity"))
 
 
 def stack_envelope(spark: SparkSession, root: str) -> DataFrame:
+    """The seven force extremes per column stack, merged from element envelopes."""
     elements = env.element_envelope(selected_master(spark, root))
     return stacks.stack_envelope(elements, column_stacks(spark, root))
 
@@ -56,6 +63,7 @@ def _requests(spark: SparkSession, root: str):
 
 
 def process_export_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Per served export request and element: file path, load count and sizes."""
     _, files = _requests(spark, root)
     return files
 
@@ -75,10 +83,12 @@ def request_design_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unserved_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Export requests that cannot be served, with the reason."""
     status, _ = _requests(spark, root)
     return status.filter(~F.col("served"))
 
 
 def requests_selecting_nothing(spark: SparkSession, root: str) -> DataFrame:
+    """Served export requests whose selection holds no element row."""
     status, files = _requests(spark, root)
     return requests.empty_requests(status, files)

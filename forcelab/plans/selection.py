@@ -21,29 +21,35 @@ FILTER_COLUMNS = (*MASTER_KEY, "group_name", "story", "unique_name", "output_cas
 
 
 def story_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Rank number and display label per distinct model story."""
     return fac.story_numbers(read_table(spark, root, "column_forces"))
 
 
 def story_axis(spark: SparkSession, root: str) -> DataFrame:
+    """Each model's stories from bottom to top, with labels and positions."""
     return fac.story_axis(read_table(spark, root, "column_forces"))
 
 
 def facet_domain(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct stories and load cases per model, in text order."""
     return fac.facet_domain(read_table(spark, root, "column_forces"))
 
 
 def group_domain(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct single group names per model, including the default group."""
     return fac.group_domain_from_elements(read_table(spark, root, "column_forces"),
                                           mst.group_lists(read_table(spark, root, "group_assignments")))
 
 
 def search_facet(spark: SparkSession, root: str, story: str = "f", case: str = "uls",
                  group: str = "CORE") -> DataFrame:
+    """Facet values containing a search text (ignoring case); they become the selection."""
     facets = _all_facets(spark, root)
     return fac.search_facet(facets, {"story": story, "output_case": case, "group": group})
 
 
 def default_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Values chosen when 'select all' is off: first group, story and five cases."""
     return fac.default_selection(_all_facets(spark, root))
 
 
@@ -64,6 +70,7 @@ def value_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_forces(spark: SparkSession, root: str, groups=("Core", "None"), stories=flt.ALL,
                   cases=("Dead", "DEAD", "ULS01")) -> DataFrame:
+    """Master rows in a chosen group, story and load case."""
     rows = flt.filter_forces(master_rows(spark, root), groups, stories, cases)
     return rows.select(*FILTER_COLUMNS)
 
@@ -75,11 +82,13 @@ def all_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_range(spark: SparkSession, root: str, column: str = "p", lo: float | None = -5000.0,
                  hi: float | None = 0.0) -> DataFrame:
+    """Master rows whose numeric column lies in an inclusive range."""
     return flt.filter_range(all_rows(spark, root), column, lo, hi).select(*MASTER_KEY, column)
 
 
 def filter_values(spark: SparkSession, root: str, column: str = "analysis_section",
                   values=("D750", "C600x600", "COL")) -> DataFrame:
+    """Master rows whose text column equals one of the chosen values."""
     return flt.filter_values(all_rows(spark, root), column, values).select(*MASTER_KEY, column)
 
 
