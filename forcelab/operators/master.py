@@ -25,6 +25,8 @@ from forcelab.sources.tables import Sheets
 
 ELEMENT_KEY = ["model_id", "unique_name"]
 
+FORCE_RECORD = ("model_id", "row_id", "story", "unique_name", "output_case") + FORCES
+
 MASTER_COLUMNS = (
     "model_id", "row_id", "connectivity_row_id", "point_i_row_id", "point_j_row_id", "section_row_id",
     "group_name", "story", "unique_name", "output_case", "p", "t", "v2", "v3", "m2", "m3",
@@ -46,10 +48,11 @@ def coerce_columns(forces: DataFrame) -> DataFrame:
 def coerce_forces(forces: DataFrame) -> DataFrame:
     """One typed row per distinct ``(model_id, row_id)`` force record.
 
-    Repeated sheet rows are identical copies and count once. A bad cell
-    becomes NULL and its record stays.
+    Repeated sheet rows are identical copies and count once (a whole-row
+    distinct, which plans as a hash aggregate). A bad cell becomes NULL and
+    its record stays.
     """
-    return coerce_columns(forces.dropDuplicates(["model_id", "row_id"]))
+    return coerce_columns(forces.select(*FORCE_RECORD).distinct())
 
 
 def group_lists(groups: DataFrame) -> DataFrame:
@@ -136,9 +139,6 @@ def with_section(forces: DataFrame, sections: DataFrame) -> DataFrame:
     )
 
 
-FORCE_RECORD = ("model_id", "row_id", "story", "unique_name", "output_case") + FORCES
-
-
 def build_master(sheets: Sheets) -> DataFrame:
     """Enrich every distinct force record into the 26-column master table."""
     named, unnamed = distinct_records(sheets.forces.select(*FORCE_RECORD))

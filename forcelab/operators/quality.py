@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forcelab.operators.master import coerce_columns, group_lists
+from forcelab.operators.master import FORCE_RECORD, coerce_columns, group_lists
 from forcelab.schema import REQUIRED_SHEETS
 
 
@@ -42,7 +42,7 @@ def force_data_quality(forces: DataFrame, connectivity: DataFrame, points: DataF
     element = ["model_id", "unique_name"]
     raw = forces.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("row_id").alias("distinct_rows"))
-    records = coerce_columns(forces.dropDuplicates(["model_id", "row_id"]))
+    records = coerce_columns(forces.select(*FORCE_RECORD).distinct())
     per_record = records.groupBy("model_id").agg(
         F.sum("bad_cells").cast("bigint").alias("bad_cells"),
         F.sum((F.col("story").isNull() | F.col("unique_name").isNull() | F.col("output_case").isNull()).cast("int"))
