@@ -6,9 +6,9 @@ pairs (a point shared by many columns would give all pairs), the graph links
 each element to its *junction* points -- points that are the top of some
 element and the bottom of some element -- so edges grow with the rows.
 
-Components come from iterative minimum-label propagation with pointer
-jumping: each round a node takes the smallest label among its neighbours,
-then the label of its label. Element nodes sort before point nodes, so a
+Components come from hook-and-shortcut rounds: labels that touch a
+smaller label across an edge are re-pointed to it, then pointer jumping
+flattens the label trees. Element nodes sort before point nodes, so a
 component's final label is its smallest element name. Every round is
 checkpointed to the shared checkpoint folder to keep plans short.
 """
@@ -44,25 +44,48 @@ def stack_graph(connectivity: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
+def _jump(labels: DataFrame) -> DataFrame:
+    """One pointer-jumping step: every node takes the label of its label."""
+    up = labels.select("model_id", F.col("node").alias("label"), F.col("label").alias("up"))
+    return labels.join(up, ["model_id", "label"], "left").select(
+        "model_id", "node", F.least(F.col("label"), F.coalesce("up", "label")).alias("label"))
+
+
 def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(model_id, node, label)``: the smallest node of each node's component."""
+    """``(model_id, node, label)``: the smallest node of each node's component.
+
+    Hook and shortcut: each round, every label that touches a smaller label
+    across an edge is re-pointed to the smallest such label (so whole trees
+    merge at once), then two pointer-jumping steps flatten the result. Labels
+    only decrease and always name a node of the same component, so when no
+    edge joins two labels, each component carries its smallest node. Rounds
+    grow with the logarithm of the component size, not its length.
+    """
     shared_dir(nodes.sparkSession)
-    # Self links let one join carry a node's own label along with its neighbours'.
-    links = edges.unionByName(nodes.select("model_id", F.col("node").alias("a"), F.col("node").alias("b")))
-    links = links.repartition("model_id", "a").checkpoint()
+    links = edges.repartition("model_id", "a").checkpoint()
     labels = nodes.checkpoint().select("model_id", "node", F.col("node").alias("label"))
     for _ in range(max_rounds):
-        spread = links.join(labels.select("model_id", F.col("node").alias("a"), "label"), ["model_id", "a"])
-        best = spread.groupBy("model_id", F.col("b").alias("node")).agg(F.min("label").alias("label"))
-        up = best.select("model_id", F.col("node").alias("label"), F.col("label").alias("up"))
-        jumped = best.join(up, ["model_id", "label"], "left").select(
-            "model_id", "node", F.least(F.col("label"), F.coalesce("up", "label")).alias("label"))
-        jumped = jumped.repartition("model_id", "node").checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), ["model_id", "node"]).filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        la = labels.select("model_id", F.col("node").alias("a"), F.col("label").alias("la"))
+        lb = labels.select("model_id", F.col("node").alias("b"), F.col("label").alias("lb"))
+        pairs = links.join(la, ["model_id", "a"]).join(lb, ["model_id", "b"]).filter(F.col("la") != F.col("lb"))
+        hooks = pairs.groupBy("model_id", F.greatest("la", "lb").alias("label")).agg(
+            F.min(F.least("la", "lb")).alias("to")).checkpoint()
+        if hooks.isEmpty():
+            return _flatten(labels, max_rounds)
+        hooked = labels.join(hooks, ["model_id", "label"], "left").select(
+            "model_id", "node", F.coalesce("to", "label").alias("label"))
+        labels = _jump(_jump(hooked)).repartition("model_id", "node").checkpoint()
+    raise RuntimeError(f"stack labels did not settle within {max_rounds} rounds")
+
+
+def _flatten(labels: DataFrame, max_rounds: int) -> DataFrame:
+    """Pointer-jump until every label is its own label."""
+    for _ in range(max_rounds):
+        up = labels.select("model_id", F.col("node").alias("label"), F.col("label").alias("up"))
+        pending = labels.join(up, ["model_id", "label"]).filter(F.col("up") != F.col("label"))
+        if pending.isEmpty():
             return labels
+        labels = _jump(labels).repartition("model_id", "node").checkpoint()
     raise RuntimeError(f"stack labels did not settle within {max_rounds} rounds")
 
 
