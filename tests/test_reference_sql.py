@@ -64,3 +64,12 @@ def dataset(request, data_root):
 def test_job_matches_reference_sql(spark, dataset, name, job, sql):
     root, con = dataset
     assert_same(job(spark, root), con, sql) >= 0
+
+
+def test_salted_request_join_matches(spark, data_root, monkeypatch):
+    from forcelab.operators import requests
+
+    monkeypatch.setattr(requests, "BROADCAST_REQUESTS", 0)
+    root = f"{data_root}/sf0.01"
+    assert_same(operations.process_export_requests(spark, root), duck_connection(root),
+                operations_sql.PROCESS_EXPORT_REQUESTS_SQL)

@@ -137,3 +137,18 @@ def test_request_design_files_cover_served_requests(spark, root):
     for r in files.filter(F.col("template_id") == 1).limit(20).collect():
         assert r.path == paths[(r.request_id, r.unique_name)]
         assert r.text.endswith("@EndTable@\r\n")
+
+
+def test_large_group_folders_split_into_parts(spark, root, tmp_path):
+    from forcelab.sinks import files as sink
+
+    out = str(tmp_path / "parts")
+    generated = export.generate_design_files(spark, root).select("model_id", "group_dir", "path", "text")
+    manifest = sink.bundle_design_archives(generated, out, files_per_archive=3).collect()
+    assert any(".part-" in r.archive for r in manifest)
+    names = []
+    for r in manifest:
+        with zipfile.ZipFile(r.archive) as archive:
+            names += [(r.model_id, n) for n in archive.namelist()]
+    assert len(names) == len(set(names)) == sum(r.n_files for r in manifest)
+    assert sum(r.n_files + r.not_latin1 for r in manifest) == generated.count()
