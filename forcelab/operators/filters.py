@@ -69,18 +69,17 @@ def apply_facet_selection(master: DataFrame, chosen: DataFrame) -> DataFrame:
 def filter_range(rows: DataFrame, column: str, lo: float | None = None, hi: float | None = None) -> DataFrame:
     """Rows whose ``column`` is non-NULL and within ``[lo, hi]``.
 
-    Missing bounds default to each model's own min and max of that column:
-    one partially aggregated pass per model, joined back by ``model_id`` (a
-    model with many rows never lands in a single task).
+    A missing bound defaults to the model's own minimum (or maximum) of the
+    column over these rows, which every non-NULL value satisfies, so a
+    missing bound simply leaves that side open: no aggregate is needed.
     """
     value = F.col(column)
-    if lo is not None and hi is not None:
-        return rows.filter(value.between(lo, hi))
-    bounds = rows.groupBy("model_id").agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"))
-    low = F.lit(lo) if lo is not None else F.col("__lo")
-    high = F.lit(hi) if hi is not None else F.col("__hi")
-    return rows.join(bounds, "model_id").filter(value.isNotNull() & (value >= low) & (value <= high)).drop(
-        "__lo", "__hi")
+    keep = value.isNotNull()
+    if lo is not None:
+        keep = keep & (value >= F.lit(lo))
+    if hi is not None:
+        keep = keep & (value <= F.lit(hi))
+    return rows.filter(keep)
 
 
 def filter_values(rows: DataFrame, column: str, values: Sequence[str] | None = None) -> DataFrame:
