@@ -10,6 +10,7 @@ from forcelab.operators import documents as doc
 from forcelab.operators import editing as edit
 from forcelab.operators import generate as gen
 from forcelab.plans import documents as docplans
+from forcelab.plans import design
 from forcelab.plans.design import export_rows
 
 STANDARD_TEMPLATE = 1
@@ -28,7 +29,7 @@ def file_elements(spark: SparkSession, root: str) -> DataFrame:
     model and file name; ``unique_name`` is NULL when no element matches.
     """
     latest = docplans.latest_files(docplans.read_table(spark, root, "design_files"))
-    paths = dsg.export_paths(dsg.export_elements(export_rows(spark, root)))
+    paths = design.export_paths(spark, root)
     named = latest.select("doc_id", "model_id", "path",
                           F.element_at(F.split("path", "/", -1), -1).alias("file_name"))
     return named.join(paths.select("model_id", "file_name", "group_name", "unique_name"),
@@ -46,7 +47,7 @@ def rewrite_param_lines(spark: SparkSession, root: str) -> DataFrame:
     _, _, data = docplans.parsed(spark, root, docs)
     params = doc.document_params(data)
     matched = file_elements(spark, root).filter(F.col("unique_name").isNotNull())
-    values = dsg.design_parameters(dsg.export_elements(export_rows(spark, root)))
+    values = design.design_parameters(spark, root)
     updates = matched.join(values, ["model_id", "group_name", "unique_name"]).select(
         "doc_id", "param_key", "num_value", "text_value")
     return edit.rewrite_param_lines(data, params, updates)
@@ -84,7 +85,7 @@ def refreshed_design_files(spark: SparkSession, root: str) -> DataFrame:
     lines, tables, data = docplans.parsed(spark, root, docs)
     params = doc.document_params(data)
     matched = file_elements(spark, root).filter(F.col("unique_name").isNotNull())
-    values = dsg.design_parameters(dsg.export_elements(export_rows(spark, root)))
+    values = design.design_parameters(spark, root)
     updates = matched.join(values, ["model_id", "group_name", "unique_name"]).select(
         "doc_id", "param_key", "num_value", "text_value")
     rewritten = edit.rewrite_param_lines(data, params, updates)
