@@ -48,6 +48,13 @@ def search_facet(spark: SparkSession, root: str, story: str = "f", case: str = "
     return fac.search_facet(facets, {"story": story, "output_case": case, "group": group})
 
 
+def searched_rows(spark: SparkSession, root: str, story: str = "f", case: str = "uls",
+                  group: str = "CORE") -> DataFrame:
+    """Master rows selected by a facet search: the matching values become the selection."""
+    matches = search_facet(spark, root, story, case, group)
+    return flt.apply_facet_selection(master_rows(spark, root), matches).select(*FILTER_COLUMNS)
+
+
 def default_selection(spark: SparkSession, root: str) -> DataFrame:
     """Values chosen when 'select all' is off: first group, story and five cases."""
     return fac.default_selection(_all_facets(spark, root))

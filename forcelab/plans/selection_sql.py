@@ -86,3 +86,12 @@ SELECT t.model_id, t.total_rows, COALESCE(c.n, 0) AS selected_rows, COALESCE(c.e
 FROM (SELECT model_id, COUNT(*) AS total_rows FROM m GROUP BY model_id) t
 LEFT JOIN (SELECT model_id, COUNT(*) AS n, COUNT(DISTINCT unique_name) AS e FROM s GROUP BY model_id) c USING (model_id)
 """
+
+SEARCHED_ROWS_SQL = f"""
+WITH m AS ({BUILD_MASTER_TABLE_SQL}), s AS ({SEARCH_FACET_SQL})
+SELECT {_FILTER_COLS} FROM m
+WHERE EXISTS (SELECT 1 FROM s WHERE s.model_id = m.model_id AND s.facet = 'story' AND s.facet_value = m.story)
+  AND EXISTS (SELECT 1 FROM s WHERE s.model_id = m.model_id AND s.facet = 'output_case' AND s.facet_value = m.output_case)
+  AND EXISTS (SELECT 1 FROM s WHERE s.model_id = m.model_id AND s.facet = 'group'
+              AND list_contains(string_split(m.group_name, ', '), s.facet_value))
+"""

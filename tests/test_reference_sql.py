@@ -39,6 +39,7 @@ CASES = [
     ("filter_range", selection.filter_range, selection_sql.FILTER_RANGE_SQL),
     ("filter_values", selection.filter_values, selection_sql.FILTER_VALUES_SQL),
     ("selection_counts", selection.selection_counts, selection_sql.SELECTION_COUNTS_SQL),
+    ("searched_rows", selection.searched_rows, selection_sql.SEARCHED_ROWS_SQL),
     ("section_dimensions", design.section_dimensions, design_sql.SECTION_DIMENSIONS_SQL),
     ("export_elements", design.export_elements, design_sql.EXPORT_ELEMENTS_SQL),
     ("design_parameters", design.design_parameters, design_sql.DESIGN_PARAMETERS_SQL),
