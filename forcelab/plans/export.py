@@ -16,9 +16,22 @@ from forcelab.plans.design import export_rows
 STANDARD_TEMPLATE = 1
 
 
-def generate_design_files(spark: SparkSession, root: str, template_id: int = STANDARD_TEMPLATE) -> DataFrame:
-    """One design file per exported element, from the chosen template."""
-    return gen.design_files_from_rows(export_rows(spark, root), docplans.templates(spark, root), template_id)
+def generate_design_files(spark: SparkSession, root: str, template_id: int = STANDARD_TEMPLATE,
+                          skeletons_path: str | None = None) -> DataFrame:
+    """One design file per exported element, from the chosen template.
+
+    ``skeletons_path`` names skeletons stored by ``store_template_skeletons``,
+    so repeated runs skip parsing the templates.
+    """
+    skeletons = spark.read.parquet(skeletons_path) if skeletons_path else None
+    return gen.design_files_from_rows(export_rows(spark, root), docplans.templates(spark, root), template_id,
+                                      skeletons=skeletons)
+
+
+def store_template_skeletons(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Parse every template once and store its skeleton under ``out``."""
+    gen.template_skeletons(docplans.templates(spark, root)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def file_elements(spark: SparkSession, root: str) -> DataFrame:
