@@ -157,7 +157,7 @@ def test_large_group_folders_split_into_parts(spark, root, tmp_path):
 def test_stored_skeletons_give_the_same_files(spark, root, tmp_path):
     stored = str(tmp_path / "skeletons")
     assert export.store_template_skeletons(spark, root, stored).count() == 5
-    a = {(r.model_id, r.path): r.text for r in export.generate_design_files(spark, root).collect()}
-    b = {(r.model_id, r.path): r.text
-         for r in export.generate_design_files(spark, root, skeletons_path=stored).collect()}
+    a = sorted((r.model_id, r.unique_name, r.path, r.text) for r in export.generate_design_files(spark, root).collect())
+    b = sorted((r.model_id, r.unique_name, r.path, r.text)
+               for r in export.generate_design_files(spark, root, skeletons_path=stored).collect())
     assert a == b
