@@ -120,10 +120,12 @@ def select_cells(report: DataFrame, picks: DataFrame | None = None, columns: Seq
     of picks works. ``columns`` keeps only those report columns, in that order.
     """
     out = report
-    keys = ["model_id", "row_id"]
     if picks is not None:
         keys = [c for c in ("model_id", "row_id", *LOOKUP_IDS) if c in picks.columns]
-        out = out.join(picks, keys, "inner")
+        # Lookup ids are NULL where nothing matched, so they compare NULL-safely.
+        p = picks.select(*(F.col(k).alias(f"__{k}") for k in keys), "pick_order")
+        cond = [report[k].eqNullSafe(p[f"__{k}"]) for k in keys]
+        out = report.join(p, cond, "inner").drop(*(f"__{k}" for k in keys))
     cols = list(columns) if columns else [c for c in report.columns if c not in ("model_id", "row_id", *LOOKUP_IDS)]
     extra = ["pick_order"] if picks is not None else []
     return out.select("model_id", "row_id", *LOOKUP_IDS, *extra, *cols)

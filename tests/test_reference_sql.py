@@ -74,3 +74,14 @@ def test_salted_request_join_matches(spark, data_root, monkeypatch):
     root = f"{data_root}/sf0.01"
     assert_same(operations.process_export_requests(spark, root), duck_connection(root),
                 operations_sql.PROCESS_EXPORT_REQUESTS_SQL)
+
+
+def test_cell_picks_are_the_governing_rows(spark, dataset):
+    root, _ = dataset
+    picks = selection.select_cells(spark, root).collect()
+    governing = {(r.model_id, r.metric_order): r for r in analysis.governing_rows(spark, root).collect()}
+    assert len(picks) == len(governing)
+    for r in picks:
+        g = governing[(r.model_id, r.pick_order)]
+        assert (r.row_id, r.story, r.unique_name, r.output_case, r.p, r.m3) == (
+            g.row_id, g.story, g.unique_name, g.output_case, g.p, g.m3)
