@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forcelab.llm import decontaminate, pieces, quality, secrets, shards, token_files, warc
+from forcelab.llm import decontaminate, pieces, quality, secrets, shards, similarity, token_files, warc
 from forcelab.session import scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -65,6 +65,11 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.judge_quality(texts(spark, root)).drop("text", "clean_text")
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return similarity.group_similar(texts(spark, root))
+
+
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write every page to web archives, read them back and list one row per capture."""
     pages = spark.read.parquet(f"{root}/pages.parquet")
