@@ -51,3 +51,15 @@ def pack(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     width = values.dtype.itemsize * (values.shape[1] if values.ndim > 1 else 1)
     return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * width).astype(np.int32)),
                                                               pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def low48(hashes: np.ndarray) -> np.ndarray:
+    """The lower six bytes of 64-bit hashes; the part that they are sent to stands for the upper ones."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def from48(cells: np.ndarray) -> np.ndarray:
+    """Numbers from their lower six bytes."""
+    wide = np.zeros((len(cells) // 6, 8), np.uint8)
+    wide[:, :6] = cells.reshape(-1, 6)
+    return wide.view("<u8").ravel()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forcelab.llm import decontaminate, pieces, quality, secrets, shards, similarity, token_files, warc
+from forcelab.llm import decontaminate, pieces, quality, repeats, secrets, shards, similarity, token_files, warc
 from forcelab.session import scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -70,6 +70,11 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     return similarity.group_similar(texts(spark, root))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without passages that an earlier one holds."""
+    return repeats.remove_repeats(texts(spark, root)).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write every page to web archives, read them back and list one row per capture."""
     pages = spark.read.parquet(f"{root}/pages.parquet")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forcelab.llm.grouped import map_groups, pack, packed
+from forcelab.llm.grouped import from48, low48, map_groups, pack, packed
 from forcelab.llm.stages import stored
 from forcelab.llm.text_arrays import SPACED_WORD, TextBlock, add_columns, blocks, mix, window_hashes
 from forcelab.llm.wordwise import ragged
@@ -79,16 +79,6 @@ def document_sets(docs: DataFrame, text: str = "text") -> DataFrame:
     return add_columns(docs, text, SET_FIELDS, compute)
 
 
-def _low48(grams: np.ndarray) -> np.ndarray:
-    return grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
-
-
-def _from48(cells: np.ndarray) -> np.ndarray:
-    wide = np.zeros((len(cells) // 6, 8), np.uint8)
-    wide[:, :6] = cells.reshape(-1, 6)
-    return wide.view("<u8").ravel()
-
-
 SEGMENTS = "fragment int, keys binary, sizes binary, counts binary, grams binary"
 
 
@@ -111,7 +101,7 @@ def segments(docs: DataFrame, n_fragments: int) -> DataFrame:
             ends = np.append(starts, len(grams))
             yield pa.RecordBatch.from_arrays([
                 pa.array(fragments, pa.int32()), pack(keys[one][owners[starts]], cuts), pack(sizes[owners[starts]].astype(np.int32), cuts),
-                pack(np.diff(ends).astype(np.int32), cuts), pack(_low48(grams), ends[cuts])], names=["fragment", "keys", "sizes", "counts", "grams"])
+                pack(np.diff(ends).astype(np.int32), cuts), pack(low48(grams), ends[cuts])], names=["fragment", "keys", "sizes", "counts", "grams"])
 
     return docs.mapInArrow(run, SEGMENTS)
 
@@ -122,7 +112,7 @@ def shared_grams(segment_rows: DataFrame, n_fragments: int, n_owners: int) -> Da
         fragment = table.column("fragment")[0].as_py()
         counts = packed(table.column("counts"), np.int32)
         keys, sizes = (np.repeat(packed(table.column(c), t), counts) for c, t in (("keys", np.int64), ("sizes", np.int32)))
-        grams = _from48(packed(table.column("grams"), np.uint8))
+        grams = from48(packed(table.column("grams"), np.uint8))
         order = np.lexsort((keys, grams))
         keys, sizes, grams = keys[order], sizes[order], grams[order]
         new = np.ones(len(grams), bool)
@@ -142,7 +132,7 @@ def shared_grams(segment_rows: DataFrame, n_fragments: int, n_owners: int) -> Da
         cuts, ends = np.append(cuts, len(starts)), np.append(starts, len(keys))
         yield pa.RecordBatch.from_arrays([
             pa.array(owners, pa.int32()), pa.array(np.full(len(owners), fragment), pa.int32()), pack(keys[starts], cuts), pack(sizes[starts], cuts),
-            pack(np.diff(ends).astype(np.int32), cuts), pack(_low48(grams), ends[cuts]), pack((8 * np.log2(times)).astype(np.uint8), ends[cuts])],
+            pack(np.diff(ends).astype(np.int32), cuts), pack(low48(grams), ends[cuts]), pack((8 * np.log2(times)).astype(np.uint8), ends[cuts])],
             names=["owner", "fragment", "keys", "sizes", "counts", "grams", "ranks"])
 
     return map_groups(segment_rows, ["fragment"], count, "owner int, " + SEGMENTS + ", ranks binary", n_fragments)
@@ -159,7 +149,7 @@ def candidates(shared: DataFrame, percent: int, n_owners: int) -> DataFrame:
         rows = np.array([len(c) // 4 for c in table.column("counts").to_pylist()])
         fragments = np.repeat(np.repeat(table.column("fragment").to_numpy(), rows), counts).astype(np.uint64)
         keys, sizes = (np.repeat(packed(table.column(c), t), counts) for c, t in (("keys", np.int64), ("sizes", np.int32)))
-        grams = mix(_from48(packed(table.column("grams"), np.uint8)) ^ (fragments << np.uint64(48)) ^ (fragments >> np.uint64(16)))
+        grams = mix(from48(packed(table.column("grams"), np.uint8)) ^ (fragments << np.uint64(48)) ^ (fragments >> np.uint64(16)))
         order = np.lexsort((grams, packed(table.column("ranks"), np.uint8), keys))
         keys, sizes, grams = keys[order], sizes[order].astype(np.int64), grams[order].view(np.int64)
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
