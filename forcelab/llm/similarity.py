@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -279,6 +279,8 @@ def group_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", p
 
 
 def keep_one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", percent: int = PERCENT) -> DataFrame:
-    """The documents without those that are connected with one of a smaller id."""
+    """The documents without those that are connected with one of a smaller id; a repeated row stays once."""
     dropped = group_similar(docs, text, doc_id, percent).filter("component_id < doc_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(dropped, doc_id, "left_anti").select(*docs.columns)
+    copies = Window.partitionBy(doc_id, "text_hash").orderBy(F.lit(0))
+    kept = docs.join(dropped, doc_id, "left_anti").withColumn("text_hash", F.xxhash64(text))
+    return kept.withColumn("copy", F.row_number().over(copies)).filter("copy = 1").select(*docs.columns)
