@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # A force cell is numeric when it is sign, digits with at most one decimal
 # point, and an optional exponent, all in ASCII.
-FORCE_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+FORCE_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 _LARGEST_DOUBLE = 1.7976931348623157e308

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forcelab.operators import envelopes as env
 from forcelab.operators import filters as flt
 from forcelab.plans import analysis
 from forcelab.plans.analysis import master_rows
@@ -28,7 +27,7 @@ def governing_rows_csv(spark: SparkSession, root: str, out: str | None = None) -
     """One CSV file of governing rows per model; returns the governing rows."""
     out = out or scratch_path(spark, "governing_rows_csv")
     governing = analysis.governing_rows(spark, root)
-    models = env.selected_records(read_table(spark, root, "column_forces")).select("model_id")
+    models = read_table(spark, root, "column_forces").select("model_id")
     _manifest(spark, sink.governing_csv_files(governing, models, out), out)
     return governing
 
@@ -50,5 +49,4 @@ def write_design_files(spark: SparkSession, root: str, out: str | None = None) -
 def bundle_design_archives(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One ZIP archive per model and group folder; returns the archive manifest."""
     out = out or scratch_path(spark, "design_archives")
-    files = generate_design_files(spark, root).select("model_id", "group_dir", "path", "text")
-    return _manifest(spark, sink.bundle_design_archives(files, out), out)
+    return _manifest(spark, sink.bundle_design_archives(generate_design_files(spark, root), out), out)

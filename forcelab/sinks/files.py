@@ -1,43 +1,37 @@
 """Named-file sinks that stay correct when tasks are retried.
 
 Spark writes ``part-*`` files; these sinks need chosen names (one CSV per
-model, one design file per element, one archive per group folder). Each task
-writes a file under a temporary name beside its target and then renames it
-into place, so a file is either absent or complete, and a retried or
-speculative task rewrites the same bytes to the same name. The target folder
-must be on storage that every executor sees.
+model, one design file per element, one archive per group folder). Files are
+published through ``forcelab.sinks.storage``: whole or not at all, in folders
+given as paths or URIs. The folder must be on storage that every executor sees.
 """
 
 from __future__ import annotations
 
 import io
-import os
-import uuid
 import zipfile
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from forcelab.schema import REPORT_COLUMNS
+from forcelab.sinks.storage import publish, publishing
 
-STATUS_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("bytes", T.LongType()),
-    T.StructField("status", T.StringType()),
-])
 
+def folder_name(text: Column) -> Column:
+    """``text`` as a folder or archive name that stays where it belongs.
+
+    Empty names, names of dots only and names that begin with ``_`` get ``_``
+    in front, so different texts keep different names.
+    """
+    return F.when(text.rlike(r"^(\.*$|_)"), F.concat(F.lit("_"), text)).otherwise(text)
 
-def publish(target: str, data: bytes) -> None:
-    """Write ``data`` to ``target`` atomically (temporary name, then rename)."""
-    folder = os.path.dirname(target)
-    if folder:
-        os.makedirs(folder, exist_ok=True)
-    temporary = f"{target}.{uuid.uuid4().hex}.tmp"
-    with open(temporary, "wb") as handle:
-        handle.write(data)
-    os.replace(temporary, target)
+
+def model_folder(model: Column) -> Column:
+    """A model's folder; characters that have a meaning in paths are percent-encoded."""
+    return folder_name(F.url_encode(model))
 
 
 def csv_text(frame: pd.DataFrame) -> bytes:
@@ -46,26 +40,24 @@ def csv_text(frame: pd.DataFrame) -> bytes:
 
 
 def governing_csv_files(governing: DataFrame, models: DataFrame, out: str) -> DataFrame:
-    """Write ``<out>/<model_id>.csv`` per model from its governing rows.
+    """Write ``<out>/<model>.csv`` per model from its governing rows.
 
     A model has at most seven governing rows, so each model's group is small
     and is written by one pandas task. Models without rows get a header-only
-    file. Returns one status row per file.
+    file. Returns ``path`` and ``bytes`` of each file.
     """
     header = ["Maximum Type"] + [title for _, title in REPORT_COLUMNS]
     columns = ["maximum_type"] + [name for name, _ in REPORT_COLUMNS]
-    rows = models.select("model_id").distinct().join(governing, "model_id", "left")
+    rows = models.select("model_id").distinct().join(governing, "model_id", "left").withColumn("folder", model_folder(F.col("model_id")))
 
     def write(frame: pd.DataFrame) -> pd.DataFrame:
-        model = frame["model_id"].iloc[0]
         body = frame[frame["metric_order"].notna()].sort_values("metric_order")
-        table = body[columns].set_axis(header, axis=1)
-        data = csv_text(table)
-        target = os.path.join(out, f"{model}.csv")
+        data = csv_text(body[columns].set_axis(header, axis=1))
+        target = f"{out}/{frame['folder'].iloc[0]}.csv"
         publish(target, data)
-        return pd.DataFrame({"path": [target], "bytes": [len(data)], "status": ["written"]})
+        return pd.DataFrame({"path": [target], "bytes": [len(data)]})
 
-    return rows.groupBy("model_id").applyInPandas(write, STATUS_SCHEMA)
+    return rows.groupBy("folder").applyInPandas(write, "path string, bytes bigint")
 
 
 def report_csv(rows: DataFrame, out: str, order: list[str]) -> None:
@@ -83,105 +75,86 @@ def report_csv(rows: DataFrame, out: str, order: list[str]) -> None:
      .option("encoding", "UTF-8").csv(out))
 
 
-def design_file_writer(out: str):
-    """A ``mapInPandas`` function writing ``(model_id, path, text)`` rows as Latin-1 files.
+def placed_files(files: DataFrame) -> DataFrame:
+    """Design files with ``folder``, ``file_name`` and ``data``, their Latin-1 bytes.
+
+    Where elements of a group folder share a file name, all but the first get a
+    number in brackets, which no file name has of itself. ``data`` is NULL for
+    a text with a character above U+00FF.
+    """
+    name = F.element_at(F.split("path", "/", -1), -1)
+    shared = Window.partitionBy("model_id", "group_dir", "file_name").orderBy("group_name", "unique_name")
+    numbered = files.withColumn("file_name", name).withColumn("n", F.row_number().over(shared))
+    unique = F.when(F.col("n") == 1, F.col("file_name")).otherwise(
+        F.concat(F.regexp_replace("file_name", r"\.SCO$", ""), F.lit(" ("), F.col("n"), F.lit(").SCO")))
+    return numbered.select(
+        "model_id", "group_dir", "group_name", "unique_name", F.concat_ws("/", model_folder(F.col("model_id")), folder_name(F.col("group_dir"))).alias("folder"),
+        unique.alias("file_name"), F.when(~F.col("text").rlike(r"[^\x00-\xff]"), F.encode("text", "ISO-8859-1")).alias("data"))
+
+
+def write_design_files(files: DataFrame, out: str) -> DataFrame:
+    """Write ``<out>/<model>/<group folder>/<element>.SCO`` for every generated design file.
 
-    Files land at ``<out>/<model_id>/<path>``. Text that cannot be written in
-    Latin-1 is reported with status ``not_latin1`` and not written.
+    Returns ``model_id``, ``group_name``, ``unique_name``, ``path`` below
+    ``out`` and ``n_bytes``; the last two are NULL for a text that Latin-1
+    can't hold, which is not written.
     """
+    rows = placed_files(files).select("model_id", "group_name", "unique_name", F.concat_ws("/", "folder", "file_name").alias("path"), "data")
+
     def write(batches):
-        for frame in batches:
-            paths, sizes, states = [], [], []
-            for model, path, text in zip(frame["model_id"], frame["path"], frame["text"]):
-                target = os.path.join(out, _safe_segment(model), disk_path(path))
-                try:
-                    data = text.encode("latin-1")
-                except UnicodeEncodeError:
-                    paths.append(target)
-                    sizes.append(0)
-                    states.append("not_latin1")
-                    continue
-                publish(target, data)
-                paths.append(target)
-                sizes.append(len(data))
-                states.append("written")
-            yield pd.DataFrame({"path": paths, "bytes": sizes, "status": states})
+        for batch in batches:
+            paths, sizes = [], []
+            for path, data in zip(batch.column("path").to_pylist(), batch.column("data").to_pylist()):
+                if data is not None:
+                    publish(f"{out}/{path}", data)
+                paths.append(path if data is not None else None)
+                sizes.append(len(data) if data is not None else None)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(paths, pa.string()), pa.array(sizes, pa.int64())],
+                                             names=["model_id", "group_name", "unique_name", "path", "n_bytes"])
 
-    return write
+    return rows.mapInArrow(write, "model_id string, group_name string, unique_name string, path string, n_bytes bigint")
 
 
-def disk_path(path: str) -> str:
-    """A relative path whose empty or all-dot segments become ``_``, so it stays inside its folder."""
-    return "/".join(seg if seg.strip(".").strip() else "_" for seg in str(path).split("/"))
+class _Forward(io.RawIOBase):
+    """An output stream that is only ever appended to, as archives on object stores must be."""
 
+    def __init__(self, stream):
+        self.stream = stream
 
-def _safe_segment(text: str) -> str:
-    cleaned = "".join(c for c in str(text).replace("/", "_").replace("\\", "_") if c.isalnum() or c in " _-.").strip()
-    return cleaned if cleaned.strip(".") else "_"
+    def writable(self) -> bool:
+        return True
 
+    def write(self, data) -> int:
+        self.stream.write(bytes(data))
+        return len(data)
 
-def write_design_files(files: DataFrame, out: str) -> DataFrame:
-    """Write generated design files; returns ``(path, bytes, status)`` per file.
 
-    Two elements whose paths collide are both reported as ``collision`` and
-    neither is written, so no file silently holds the wrong element.
-    """
-    counted = files.select("model_id", "path", "text").withColumn(
-        "n", F.count(F.lit(1)).over(Window.partitionBy("model_id", "path")))
-    unique = counted.filter(F.col("n") == 1).drop("n")
-    clashes = counted.filter(F.col("n") > 1).select(
-        F.concat_ws("/", F.lit(out), "model_id", "path").alias("path"), F.lit(0).cast("bigint").alias("bytes"),
-        F.lit("collision").alias("status"))
-    return unique.mapInPandas(design_file_writer(out), STATUS_SCHEMA).unionByName(clashes)
-
-
-ARCHIVE_SCHEMA = T.StructType([
-    T.StructField("model_id", T.StringType()),
-    T.StructField("group_dir", T.StringType()),
-    T.StructField("part", T.IntegerType()),
-    T.StructField("archive", T.StringType()),
-    T.StructField("n_files", T.LongType()),
-    T.StructField("not_latin1", T.LongType()),
-    T.StructField("bytes", T.LongType()),
-])
-
-# Files per archive; a larger group folder is split into numbered parts by a
-# hash of the path, so one task holds about this many files of one group.
-FILES_PER_ARCHIVE = 5000
-
-
-def bundle_design_archives(files: DataFrame, out: str, files_per_archive: int = FILES_PER_ARCHIVE) -> DataFrame:
-    """Pack design files into deflated ZIP archives per model and group folder.
-
-    ``files`` has ``(model_id, group_dir, path, text)``. Archives are
-    ``<out>/<model_id>/<group_dir>.zip``, or ``<group_dir>.part-<n>.zip``
-    when a group folder holds more than ``files_per_archive`` files.
-    """
-    keys = ["model_id", "group_dir"]
-    counts = files.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_files"))
-    sized = counts.withColumn("n_parts", F.greatest(F.lit(1), F.ceil(F.col("n_files") / files_per_archive)).cast("int"))
-    parts = files.select(*keys, "path", "text").join(sized.select(*keys, "n_parts"), keys).withColumn(
-        "part", F.pmod(F.xxhash64("path"), F.col("n_parts")).cast("int"))
-
-    def pack(frame: pd.DataFrame) -> pd.DataFrame:
-        model, group = frame["model_id"].iloc[0], frame["group_dir"].iloc[0]
-        part, n_parts = int(frame["part"].iloc[0]), int(frame["n_parts"].iloc[0])
-        buffer = io.BytesIO()
-        written = skipped = 0
-        with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-            for path, text in sorted(zip(frame["path"], frame["text"])):
-                try:
-                    data = text.encode("latin-1")
-                except UnicodeEncodeError:
-                    skipped += 1
-                    continue
-                archive.writestr(disk_path(path), data)
-                written += 1
-        name = _safe_segment(group or "_") + (f".part-{part + 1:04d}" if n_parts > 1 else "") + ".zip"
-        target = os.path.join(out, _safe_segment(model), name)
-        data = buffer.getvalue()
-        publish(target, data)
-        return pd.DataFrame({"model_id": [model], "group_dir": [group], "part": [part], "archive": [target],
-                             "n_files": [written], "not_latin1": [skipped], "bytes": [len(data)]})
+def bundle_design_archives(files: DataFrame, out: str) -> DataFrame:
+    """Pack design files into one ZIP archive per model and group folder, ``<out>/<model>/<group folder>.zip``.
 
-    return parts.groupBy("model_id", "group_dir", "part").applyInPandas(pack, ARCHIVE_SCHEMA)
+    A task appends its files to the archive as they arrive, so memory doesn't
+    grow with the folder. Returns ``model_id``, ``group_dir``, ``archive_name``,
+    ``n_files`` and ``total_bytes`` before compression.
+    """
+    rows = placed_files(files).filter("data is not null").select(
+        "model_id", "group_dir", F.concat("folder", F.lit(".zip")).alias("archive"), "file_name", "data")
+    ordered = rows.repartition("model_id", "group_dir").sortWithinPartitions("model_id", "group_dir", "file_name")
+
+    def members(batches):
+        for batch in batches:
+            yield from batch.to_pylist()
+
+    def pack(batches):
+        rows, row = members(batches), None
+        row = next(rows, None)
+        while row:
+            model, group, archive, n_files, total = row["model_id"], row["group_dir"], row["archive"], 0, 0
+            with publishing(f"{out}/{archive}") as stream, zipfile.ZipFile(_Forward(stream), "w", zipfile.ZIP_DEFLATED) as book:
+                while row and (row["model_id"], row["group_dir"]) == (model, group):
+                    book.writestr(zipfile.ZipInfo(row["file_name"]), row["data"], zipfile.ZIP_DEFLATED)
+                    n_files, total = n_files + 1, total + len(row["data"])
+                    row = next(rows, None)
+            yield pa.RecordBatch.from_pydict({"model_id": [model], "group_dir": [group], "archive_name": [archive.rpartition("/")[2]],
+                                              "n_files": [n_files], "total_bytes": [total]})
+
+    return ordered.mapInArrow(pack, "model_id string, group_dir string, archive_name string, n_files bigint, total_bytes bigint")

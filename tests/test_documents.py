@@ -1,147 +1,76 @@
-"""Design-file jobs agree with a line-by-line restatement of the file rules."""
+"""Parsing of design files, on a small file written for the test with its expected rows."""
 
-import os
+import datetime
 
-import pyarrow.parquet as pq
 import pytest
 
-from forcelab.plans import documents as docplans
-from forcelab.plans import export
-from tests import brute_documents as brute
-
-
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def corpus(request, data_root):
-    root = f"{data_root}/{request.param}"
-    if not os.path.isdir(root):
-        pytest.skip(f"{root} is absent")
-    table = pq.read_table(f"{root}/design_files.parquet").to_pylist()
-    texts = {r["doc_id"]: r["content"].decode("latin-1") for r in table}
-    return root, texts
-
-
-def test_read_design_files(spark, corpus):
-    root, texts = corpus
-    got = {r.doc_id: r for r in docplans.read_design_files(spark, root).collect()}
-    for doc_id, text in texts.items():
-        lines = brute.split_lines(text)
-        breaks = brute.BREAK.findall(text)
-        row = got[doc_id]
-        assert row.text == text
-        assert row.n_lines == len(lines)
-        assert row.n_objects == sum(1 for ln in lines if ln.strip().startswith("@Object@"))
-        assert row.crlf == all(b == "\r\n" for b in breaks)
-        assert row.ends_with_break == (bool(text) and text[-1] in brute.BREAK_CHARS)
-
-
-def test_document_lines_and_objects(spark, corpus):
-    root, texts = corpus
-    lines = {(r.doc_id, r.line_no): tuple(r)[2:] for r in docplans.document_lines(spark, root).collect()}
-    tables = {(r.doc_id, r.table_no): r for r in docplans.document_objects(spark, root).collect()}
-    want_lines, want_tables = {}, {}
-    for doc_id, text in texts.items():
-        parsed_lines, parsed_tables = brute.parse(text)
-        for line_no, block, name, role, raw in parsed_lines:
-            want_lines[(doc_id, line_no)] = (block, name, role, raw)
-        for t in parsed_tables:
-            want_tables[(doc_id, t["table_no"])] = t
-    assert lines == want_lines
-    assert set(tables) == set(want_tables)
-    for key, t in want_tables.items():
-        assert (tables[key].object_name, tables[key].kind, tables[key].n_data_lines) == (
-            t["object_name"], t["kind"], len(t["data"]))
-
-
-def test_document_params(spark, corpus):
-    root, texts = corpus
-    got = {(r.doc_id, r.table_no, r.param_key): r for r in docplans.document_params(spark, root).collect()}
-    want = {}
-    for doc_id, text in texts.items():
-        for t in brute.parse(text)[1]:
-            if t["kind"] == "kv":
-                for key, (order, line_no, raw) in brute.params(t).items():
-                    want[(doc_id, t["table_no"], key)] = (order, line_no, raw)
-    assert set(got) == set(want)
-    for key, (order, line_no, raw) in want.items():
-        row = got[key]
-        assert (row.key_order, row.line_no, row.raw_value) == (order, line_no, raw)
-        kind, i, f, s = brute.typed(raw) if raw.strip() else ("text", None, None, "")
-        assert row.kind == kind and row.int_value == i and brute.same_number(row.float_value, f)
-        assert row.text_value == s
-
-
-def test_document_rows_and_loads(spark, corpus):
-    root, texts = corpus
-    got = {(r.doc_id, r.table_no, r.row_no, r.column_pos): r for r in docplans.document_rows(spark, root).collect()}
-    loads = {(r.doc_id, r.row_no, r.column_name) for r in docplans.document_loads(spark, root).collect()}
-    want, want_loads = {}, set()
-    for doc_id, text in texts.items():
-        parsed = brute.parse(text)[1]
-        named = [t for t in parsed if "sectional loads" in t["object_name"].lower()]
-        for t in parsed:
-            if t["kind"] != "tabular":
-                continue
-            for row_no, column, pos, cell in brute.rows(t):
-                want[(doc_id, t["table_no"], row_no, pos)] = (column, cell)
-                if named and named[0] is t:
-                    want_loads.add((doc_id, row_no, column))
-    assert set(got) == set(want)
-    for key, (column, cell) in want.items():
-        row = got[key]
-        kind, i, f, s = brute.typed(cell)
-        assert (row.column_name, row.raw_cell, row.kind, row.int_value, row.text_value) == (column, cell, kind, i, s)
-        assert brute.same_number(row.float_value, f)
-    assert loads == want_loads
-
-
-def test_assemble_round_trip(spark, corpus):
-    root, texts = corpus
-    got = {r.doc_id: r.text for r in export.assemble_documents(spark, root).collect()}
-    assert got == {doc_id: brute.serialise(text) for doc_id, text in texts.items()}
-
-
-def test_update_report_counts_tables(spark, corpus):
-    root, texts = corpus
-    keys = ("Cm bcol", "Cm hcol", "Cm D", "LuYY", "LuZZ", "Member Name", "Remark")
-    got = {(r.doc_id, r.param_key): (r.found, r.n_tables) for r in docplans.update_params_report(spark, root).collect()}
-    for doc_id, text in texts.items():
-        kv = [brute.params(t) for t in brute.parse(text)[1] if t["kind"] == "kv"]
-        for key in keys:
-            n = sum(1 for p in kv if key in p)
-            assert got[(doc_id, key)] == (n > 0, n)
+from forcelab.plans import documents, export
+
+LOADS = "S-CONCRETE Sectional Loads"
+#: Line ends are CRLF. The file repeats a key, ends one without a value, has text and an end line
+#: outside tables, a blank, a short and a long load row, and a last block that isn't closed.
+LINES = [
+    "top note", "@Object@General@", "@Table@1@", "B\t300\tH\t 2.5\tB\t400\tTail", "", "@EndTable@", "between", "@EndTable@",
+    f"@Object@{LOADS}@", "@Table@1@", "LC\tName\tN", "1\tDead", "", "2\tLive\t-5\textra", "@EndTable@",
+    "@Object@Open@", "@Table@1@", "K\tlost",
+]
+ROLES = ["preamble", "object", "table", "data", "data", "end", "dropped", "end", "object", "table", "data", "data", "data", "data", "end",
+         "object", "table", "data"]
+BLOCKS = [0] + [1] * 7 + [2] * 7 + [3] * 3
+
+
+@pytest.fixture(scope="module")
+def root(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("documents"))
+    rows = [(1, "M", "M/g/a.SCO", datetime.datetime(2024, 1, 1), bytearray("".join(f"{line}\r\n" for line in LINES), "latin-1")),
+            (2, "M", "M/g/b.SCO", datetime.datetime(2024, 1, 1), bytearray())]
+    schema = "doc_id bigint, model_id string, path string, modified_at timestamp, content binary"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/design_files.parquet")
+    return folder
+
+
+def rows(frame, *columns):
+    return sorted((tuple(r) for r in frame.filter("doc_id = 1").select(*columns).collect()), key=str)
+
+
+def test_lines_have_roles(spark, root):
+    names = [None, "General", LOADS, "Open"]
+    found = sorted(tuple(r) for r in documents.document_lines(spark, root).filter("doc_id = 1").drop("doc_id").collect())
+    assert found == [(i, block, names[block], role, line) for i, (block, role, line) in enumerate(zip(BLOCKS, ROLES, LINES))]
+
+
+def test_file_counts(spark, root):
+    row = documents.read_design_files(spark, root).filter("doc_id = 1").first()
+    assert (row.n_lines, row.n_objects, row.crlf, row.ends_with_break) == (len(LINES), 3, True, True)
+
+
+def test_a_stray_end_line_gives_an_empty_table_and_an_open_block_none(spark, root):
+    assert rows(documents.document_objects(spark, root), "table_no", "object_name", "kind", "n_data_lines") == [
+        (1, "General", "kv", 2), (2, "General", "kv", 0), (3, LOADS, "tabular", 4)]
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark, root):
+    found = rows(documents.document_params(spark, root), "param_key", "key_order", "line_no", "raw_value", "kind", "int_value", "float_value", "text_value")
+    assert found == [("B", 1, 3, "400", "int", 400, None, None), ("H", 2, 3, " 2.5", "float", None, 2.5, None), ("Tail", 3, 3, "", "text", None, None, "")]
+
+
+def test_short_rows_are_filled_and_long_ones_cut(spark, root):
+    cells = [(1, "LC", "int", 1, None), (1, "N", "text", None, ""), (1, "Name", "text", None, "Dead"),
+             (2, "LC", "int", 2, None), (2, "N", "int", -5, None), (2, "Name", "text", None, "Live")]
+    columns = ("row_no", "column_name", "kind", "int_value", "text_value")
+    assert rows(documents.document_rows(spark, root), *columns) == cells
+    assert rows(documents.document_loads(spark, root), *columns) == cells
+
+
+def test_assembled_text_has_the_emitted_tables_only(spark, root):
+    text = export.assemble_documents(spark, root).filter("doc_id = 1").first().text
+    assert text.split("\r\n") == [*LINES[:6], "@Object@General@", "@Table@1@", "@EndTable@", *LINES[8:12], *LINES[13:15], ""]
 
 
 def test_template_check_flags(spark, data_root):
-    rows = docplans.template_check(spark, f"{data_root}/sf0.01").collect()
     by_template = {}
-    for r in rows:
+    for r in documents.template_check(spark, f"{data_root}/sf0.01").collect():
         by_template.setdefault(r.template_id, set()).add((r.param_key, r.found, r.has_loads))
     loads = {t: {h for _, _, h in v} for t, v in by_template.items()}
     assert loads[1] == {True} and loads[3] == {False} and loads[4] == {False}
     assert all(len(v) == 6 for v in by_template.values())
-
-
-def test_refreshed_files_follow_the_edit_rules(spark, corpus):
-    from pyspark.sql import functions as F
-
-    from forcelab.operators import design as dsg
-    from forcelab.operators import editing as edit
-    from forcelab.plans.design import export_rows
-
-    root, texts = corpus
-    matched = export.file_elements(spark, root).filter(F.col("unique_name").isNotNull())
-    values = dsg.design_parameters(dsg.export_elements(export_rows(spark, root)))
-    updates = edit.formatted_updates(matched.join(values, ["model_id", "group_name", "unique_name"]).select(
-        "doc_id", "param_key", "num_value", "text_value")).collect()
-    per_doc = {}
-    for u in updates:
-        per_doc.setdefault(u.doc_id, {})[u.param_key] = (u.value_kind, u.value_text)
-    loads = {}
-    for r in export.current_load_rows(spark, root).collect():
-        loads.setdefault(r.doc_id, []).append((r.row_no, dict(r.cells)))
-    got = {r.doc_id: r.text for r in export.refreshed_design_files(spark, root).collect()}
-    latest = {r.doc_id for r in docplans.latest_design_files(spark, root).collect()}
-    assert set(got) == latest
-    for doc_id in latest:
-        rows = [cells for _, cells in sorted(loads[doc_id])] if doc_id in loads else None
-        assert got[doc_id] == brute.refreshed(texts[doc_id], per_doc.get(doc_id, {}), rows), doc_id

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forcelab.plans import analysis, export, operations, reports
-from forcelab.sinks.files import disk_path
+from forcelab.sinks import files as sink
 from forcelab.sources.tables import read_table
 from forcelab.streaming import ingest
 
@@ -27,7 +27,7 @@ def _sorted_rows(df, key):
 def test_governing_csv_files(spark, root, tmp_path):
     out = str(tmp_path / "csv")
     governing = reports.governing_rows_csv(spark, root, out)
-    models = {r.model_id for r in analysis.selected_master(spark, root).select("model_id").distinct().collect()}
+    models = {r.model_id for r in read_table(spark, root, "column_forces").select("model_id").distinct().collect()}
     files = sorted(glob.glob(f"{out}/*.csv"))
     assert {os.path.basename(f)[:-4] for f in files} == models
     first = pd.read_csv(files[0], keep_default_na=False)
@@ -49,30 +49,52 @@ def test_selection_csv_one_file_per_model(spark, root, tmp_path):
 
 
 def test_design_files_written_as_generated(spark, root, tmp_path):
-    out = str(tmp_path / "sco")
-    manifest = reports.write_design_files(spark, root, out)
-    generated = {(r.model_id, disk_path(r.path)): r.text for r in export.generate_design_files(spark, root).collect()}
-    written = [r for r in manifest.collect() if r.status == "written"]
-    assert written
+    written = reports.write_design_files(spark, root, f"file:{tmp_path}/sco").collect()
+    generated = {(r.model_id, r.group_name, r.unique_name): r.text for r in export.generate_design_files(spark, root).collect()}
+    assert len(written) == len(generated) and len({r.path for r in written if r.path}) == len([r for r in written if r.path])
     for r in written:
-        rel = os.path.relpath(r.path, out)
-        model, path = rel.split(os.sep, 1)
-        text = open(r.path, "rb").read().decode("latin-1")
-        assert text == generated[(model, path.replace(os.sep, "/"))]
-    statuses = {r.status for r in manifest.collect()}
-    assert statuses <= {"written", "not_latin1", "collision"}
-    assert len(manifest.collect()) == len(generated)
+        text = generated[r.model_id, r.group_name, r.unique_name]
+        if r.path is None:
+            assert any(ord(c) > 255 for c in text)
+        else:
+            assert (tmp_path / "sco" / r.path).read_bytes().decode("latin-1") == text
+
+
+#: Elements and groups made up for the test, whose names clash or try to leave their folder.
+CLASHING = [("M/1", "..", "a", "../a.SCO", ".."), ("M/1", "", "a", "/a.SCO", ""), ("M/1", "_", "a", "_/a.SCO", "_"),
+            ("M/1", "Core", "A/1", "Core/A_1.SCO", "Core"), ("M/1", "Core ", "A_1", "Core/A_1.SCO", "Core"), ("M/1", "Core", "x", "Core/x.SCO", "Core")]
+
+
+def test_clashing_names_keep_separate_files(spark, tmp_path):
+    rows = [(m, g, e, d, p, f"text of {g}|{e}" if e != "x" else "\u4e00") for m, g, e, p, d in CLASHING]
+    files = spark.createDataFrame(rows, "model_id string, group_name string, unique_name string, group_dir string, path string, text string")
+    written = sink.write_design_files(files, f"file:{tmp_path}/sco").collect()
+    assert {(tmp_path / "sco" / r.path).resolve().read_text() for r in written if r.path} == {r[5] for r in rows if r[2] != "x"}
+    assert all((tmp_path / "sco" / "M%2F1") in (tmp_path / "sco" / r.path).resolve().parents for r in written if r.path)
+    archives = {r.group_dir: r for r in sink.bundle_design_archives(files, f"file:{tmp_path}/zip").collect()}
+    assert {k: (r.archive_name, r.n_files) for k, r in archives.items()} == {
+        "..": ("_...zip", 1), "": ("_.zip", 1), "_": ("__.zip", 1), "Core": ("Core.zip", 2)}
+    with zipfile.ZipFile(tmp_path / "zip" / "M%2F1" / "Core.zip") as archive:
+        assert {archive.read(n).decode() for n in archive.namelist()} == {"text of Core|A/1", "text of Core |A_1"}
 
 
 def test_archives_hold_every_encodable_file(spark, root, tmp_path):
-    out = str(tmp_path / "zip")
-    manifest = reports.bundle_design_archives(spark, root, out).collect()
-    members = 0
-    for r in manifest:
-        with zipfile.ZipFile(r.archive) as archive:
-            assert len(archive.namelist()) == r.n_files
-            members += r.n_files + r.not_latin1
-    assert members == export.generate_design_files(spark, root).count()
+    files = reports.write_design_files(spark, root, str(tmp_path / "sco")).filter("path is not null").collect()
+    archives = reports.bundle_design_archives(spark, root, str(tmp_path / "zip")).collect()
+    assert sum(r.n_files for r in archives) == len(files) and sum(r.total_bytes for r in archives) == sum(r.n_bytes for r in files)
+    assert len(list(tmp_path.glob("zip/*/*.zip"))) == len(archives)
+
+
+def test_streams_read_tables_stored_as_folders(spark, root, tmp_path):
+    folder = str(tmp_path / "tables")
+    for table in ("workbooks", "export_requests"):
+        read_table(spark, root, table).repartition(2).write.parquet(f"{folder}/{table}.parquet")
+    accepted = operations.validate_workbooks(spark, root).filter("accepted").select("model_id")
+    envelopes = ingest.streaming_story_envelope(spark, root, str(tmp_path / "out"), folder)
+    want = analysis.story_envelope(spark, root).join(accepted, "model_id", "left_semi").select(*envelopes.columns)
+    assert envelopes.count() == want.count() > 0 and envelopes.exceptAll(want).count() == 0
+    served = ingest.streaming_export_requests(spark, root, str(tmp_path / "served"), folder)
+    assert served.count() == operations.process_export_requests(spark, root).count() > 0
 
 
 def _split_arrivals(spark, root, folder, table, order):
@@ -139,21 +161,6 @@ def test_request_design_files_cover_served_requests(spark, root):
         assert r.text.endswith("@EndTable@\r\n")
 
 
-def test_large_group_folders_split_into_parts(spark, root, tmp_path):
-    from forcelab.sinks import files as sink
-
-    out = str(tmp_path / "parts")
-    generated = export.generate_design_files(spark, root).select("model_id", "group_dir", "path", "text")
-    manifest = sink.bundle_design_archives(generated, out, files_per_archive=3).collect()
-    assert any(".part-" in r.archive for r in manifest)
-    names = []
-    for r in manifest:
-        with zipfile.ZipFile(r.archive) as archive:
-            names += [(r.model_id, n) for n in archive.namelist()]
-    assert len(names) == len(set(names)) == sum(r.n_files for r in manifest)
-    assert sum(r.n_files + r.not_latin1 for r in manifest) == generated.count()
-
-
 def test_stored_skeletons_give_the_same_files(spark, root, tmp_path):
     stored = str(tmp_path / "skeletons")
     assert export.store_template_skeletons(spark, root, stored).count() == 5
