@@ -48,31 +48,36 @@ MASKS = "key bigint, parts binary, bits binary"
 
 
 class Entries:
-    """Hashed strings of a block's texts by part: those of one text and part, a *segment*, in order of position."""
+    """Hashed strings of a block's texts by part: those of one text and part, a *segment*, in order of position.
 
-    def __init__(self, block: TextBlock, positions: np.ndarray, width: int, n_parts: int):
-        self.positions, self.n_parts = positions, n_parts
+    Only parts from ``low`` to below ``high`` are kept.
+    """
+
+    def __init__(self, block: TextBlock, positions: np.ndarray, width: int, low: int, high: int, n_parts: int):
         hashes = Spans(block, positions, positions + width, np.searchsorted(positions, block.offsets)).hashes()
-        docs = np.searchsorted(block.offsets, positions, "right") - 1
         parts = ((hashes >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
-        labels = parts * len(block) + docs
-        self.order = np.argsort(labels, kind="stable")
-        self.hashes, labels = hashes[self.order], labels[self.order]
+        if (low, high) != (0, n_parts):
+            own = np.flatnonzero((parts >= low) & (parts < high))
+            positions, hashes, parts = positions[own], hashes[own], parts[own]
+        docs = np.repeat(np.arange(len(block)), np.diff(np.searchsorted(positions, block.offsets)))
+        # Label and place in one number: sorting these is several times faster than a stable argsort of the labels.
+        bits = int(len(positions)).bit_length()
+        places = np.sort((parts * len(block) + docs) << bits | np.arange(len(positions)))
+        order, labels = places & ((1 << bits) - 1), places >> bits
+        self.positions, self.hashes = positions[order], hashes[order]
         self.starts = np.flatnonzero(np.diff(labels, prepend=-1))
         self.labels = labels[self.starts]
         self.parts, self.docs = self.labels // len(block), self.labels % len(block)
         self.ends = np.append(self.starts, len(labels))
         self.n_docs = len(block)
 
-    def rows(self, keys: np.ndarray, doc_ids: np.ndarray, low: int, high: int) -> pa.RecordBatch:
-        """What goes to the parts from ``low`` to below ``high``, one row for each."""
-        own = slice(*np.searchsorted(self.parts, [low, high]))
-        parts, cuts = np.unique(self.parts[own], return_index=True)
-        cuts = np.append(cuts, len(self.parts[own]))
-        ends = self.ends[own.start:own.stop + 1]
+    def rows(self, keys: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
+        """What goes to each part, as one row."""
+        parts, cuts = np.unique(self.parts, return_index=True)
+        cuts = np.append(cuts, len(self.parts))
         return pa.RecordBatch.from_arrays([
-            pa.array(parts, pa.int32()), pack(keys[self.docs[own]], cuts), pack(doc_ids[self.docs[own]], cuts), pack(np.diff(ends).astype(np.int32), cuts),
-            pack(low48(self.hashes[ends[0]:ends[-1]]), ends[cuts] - ends[0])], names=["part", "keys", "doc_ids", "counts", "hashes"])
+            pa.array(parts, pa.int32()), pack(keys[self.docs], cuts), pack(doc_ids[self.docs], cuts),
+            pack(np.diff(self.ends).astype(np.int32), cuts), pack(low48(self.hashes), self.ends[cuts])], names=["part", "keys", "doc_ids", "counts", "hashes"])
 
     def marked(self, masks: list[tuple[int, bytes, bytes]]) -> np.ndarray:
         """Positions whose bit is set in the masks: text, parts and bits."""
@@ -85,7 +90,7 @@ class Entries:
         widths = -(-counts // 8)
         bits = np.unpackbits(np.frombuffer(b"".join(b for _, _, b in masks), np.uint8)).astype(bool)
         at = ragged(self.starts[segments], counts)[bits[ragged(8 * (np.cumsum(widths) - widths), counts)]]
-        return np.sort(self.positions[self.order[at]])
+        return np.sort(self.positions[at])
 
 
 def picked(block: TextBlock) -> np.ndarray:
@@ -191,17 +196,18 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, texts in blocks(batches, 2):
             block = TextBlock.of(texts)
-            yield Entries(block, picked(block), SAMPLE, n_tasks).rows(*columns(piece, 0, 1), 0, n_tasks)
+            yield Entries(block, picked(block), SAMPLE, 0, n_tasks, n_tasks).rows(*columns(piece, 0, 1))
 
-    def suffixes(block: TextBlock, parts: pa.Array, bits: pa.Array) -> Entries:
+    def suffixes(block: TextBlock, parts: pa.Array, bits: pa.Array, low: int = 0, high: int = n_parts) -> Entries:
         told = [(i, p, b) for i, (p, b) in enumerate(zip(parts.to_pylist(), bits.to_pylist())) if p is not None]
-        return Entries(block, undecided(block, Entries(block, picked(block), SAMPLE, n_tasks).marked(told)), WIDTH, n_parts)
+        shared = Entries(block, picked(block), SAMPLE, 0, n_tasks, n_tasks).marked(told)
+        return Entries(block, undecided(block, shared), WIDTH, low, high, n_parts)
 
     def bucket(number: int) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece, texts in blocks(batches, 2):
-                entries = suffixes(TextBlock.of(texts), piece.column(3), piece.column(4))
-                yield entries.rows(*columns(piece, 0, 1), number * n_tasks, (number + 1) * n_tasks)
+                own = suffixes(TextBlock.of(texts), piece.column(3), piece.column(4), number * n_tasks, (number + 1) * n_tasks)
+                yield own.rows(*columns(piece, 0, 1))
         return run
 
     ranks = stored(answers(rows.mapInArrow(samples, SEGMENTS), shared_by_several, n_tasks, n_owners), "cover_ranks")
