@@ -22,9 +22,12 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, decoders, models, normalizers
 
 from forcelab.llm.text_arrays import add_columns
-from forcelab.llm.wordwise import WordwiseEncoder
+from forcelab.llm.wordwise import WordwiseEncoder, ragged
 
 MARKER = "▁"
+#: Three libraries hold parts of each block here, so blocks are smaller than elsewhere, and so is the store of words.
+BLOCK_BYTES = 1 << 19
+MAX_WORDS = 150_000
 #: Piece types of the model format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
@@ -106,14 +109,19 @@ class PieceModel:
 
 
 class PieceEncoder(WordwiseEncoder):
-    """Encodes and decodes texts; ``differences`` counts the texts or words on which SentencePiece disagreed."""
+    """Encodes texts and spells ids; ``differences`` counts the texts or words on which SentencePiece disagreed."""
 
     def __init__(self, data: bytes):
         model = PieceModel(data)
         sizes = np.array([1 if t == BYTE else len(p.encode()) for p, t in zip(model.pieces, model.types)])
         self.original = SentencePieceProcessor(model_proto=data)
         self.differences = 0
-        super().__init__(model.tokenizer(), sizes, len(MARKER.encode()), lone_first=False, by_word=model.cuts_at_spaces)
+        spellings = [bytes([int(p[3:5], 16)]) if t == BYTE else b"" if t == CONTROL else p.replace(MARKER, " ").encode()
+                     for p, t in zip(model.pieces, model.types)]
+        self.spellings = np.frombuffer(b"".join(spellings), np.uint8)
+        self.spelling_ends = np.concatenate([[0], np.cumsum([len(x) for x in spellings])])
+        self.lead = int(model.dummy_prefix)
+        super().__init__(model.tokenizer(), sizes, len(MARKER.encode()), lone_first=False, by_word=model.cuts_at_spaces, max_words=MAX_WORDS)
 
     def agreed(self, texts: list[str], ids: list[np.ndarray]) -> list[np.ndarray]:
         for i, wanted in enumerate(self.original.encode(texts, num_threads=1)):
@@ -125,9 +133,12 @@ class PieceEncoder(WordwiseEncoder):
     def words(self, words: list[str]) -> list[np.ndarray]:
         return self.agreed(words, super().words(words))
 
-    def decode(self, ids: np.ndarray, first: np.ndarray) -> list[str]:
-        flat = ids.tolist()
-        return self.tokenizer.decode_batch([flat[a:b] for a, b in zip(first[:-1], first[1:])], skip_special_tokens=False)
+    def spelled(self, ids: np.ndarray, first: np.ndarray) -> list[bytes]:
+        """The bytes that each text's ids stand for, put together from the pieces without decoding one by one."""
+        lengths = self.spelling_ends[ids + 1] - self.spelling_ends[ids]
+        data = self.spellings[ragged(self.spelling_ends[ids], lengths)].tobytes()
+        ends = np.concatenate([[0], np.cumsum(lengths)])[first]
+        return [data[a:b][self.lead:] for a, b in zip(ends[:-1], ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -147,11 +158,11 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFram
     def compute(texts: pa.Array) -> list[pa.Array]:
         own = encoder(shared.value)
         ids, first = own.encode(texts)
-        same = pc.equal(pa.array(own.decode(ids, first), texts.type), texts)
+        same = pc.equal(pa.array(own.spelled(ids, first), pa.binary()), texts.cast(pa.binary()))
         return [pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids, pa.int32())),
                 pa.array(np.diff(first), pa.int64()), same]
 
-    return add_columns(docs, text, FIELDS, compute)
+    return add_columns(docs, text, FIELDS, compute, BLOCK_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "token_ids", text: str = "text") -> DataFrame:

@@ -185,12 +185,11 @@ def column_index(frame: DataFrame, name: str) -> int:
 
 
 def add_columns(docs: DataFrame, text: str, fields: list[T.StructField], compute: Callable[[pa.Array], list[pa.Array]],
-                keep: Callable[[list[pa.Array]], pa.Array] | None = None) -> DataFrame:
+                block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with columns that ``compute`` makes from a block of whole texts.
 
     A new column takes the place of an existing one of the same name; all
-    other columns stay. ``keep`` may choose rows from the new columns. Rows are
-    neither shuffled nor reordered.
+    other columns stay. Rows are neither shuffled nor reordered.
     """
     at = column_index(docs, text)
     new = {f.name.lower() for f in fields}
@@ -198,9 +197,7 @@ def add_columns(docs: DataFrame, text: str, fields: list[T.StructField], compute
     names = [docs.columns[i] for i in old] + [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece, texts in blocks(batches, at):
-            made = compute(texts)
-            out = pa.RecordBatch.from_arrays([piece.column(i) for i in old] + made, names=names)
-            yield out.filter(keep(made)) if keep else out
+        for piece, texts in blocks(batches, at, block_bytes):
+            yield pa.RecordBatch.from_arrays([piece.column(i) for i in old] + compute(texts), names=names)
 
     return docs.mapInArrow(run, T.StructType([docs.schema[i] for i in old] + fields))

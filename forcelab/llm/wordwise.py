@@ -15,8 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Distinct words kept between batches; beyond that, the store starts anew.
 MAX_WORDS = 400_000
+#: Threads that encode a batch; each keeps buffers of its own.
+THREADS = 2
 #: Words that are handed to the tokeniser as one text.
 JOINED = 256
 
@@ -40,10 +41,12 @@ class WordwiseEncoder:
     word is encoded without a leading space.
     """
 
-    def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray, space_bytes: int, lone_first: bool, by_word: bool = True):
+    def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray, space_bytes: int, lone_first: bool, by_word: bool = True,
+                 max_words: int = MAX_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
+        os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
         self.tokenizer, self.token_bytes, self.space_bytes = tokenizer, token_bytes, space_bytes
-        self.lone_first, self.by_word = lone_first, by_word
+        self.lone_first, self.by_word, self.max_words = lone_first, by_word, max_words
         self.forget()
 
     def forget(self) -> None:
@@ -80,7 +83,7 @@ class WordwiseEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids begin (with the end as last entry)."""
-        if len(self.starts) > MAX_WORDS:
+        if len(self.starts) > self.max_words:
             self.forget()
         uneven = pc.match_substring_regex(texts, UNEVEN) if self.by_word else pa.array(np.ones(len(texts), bool))
         pieces = pc.split_pattern(pc.if_else(uneven, "", texts), " ")
