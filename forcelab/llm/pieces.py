@@ -27,7 +27,7 @@ from forcelab.llm.wordwise import WordwiseEncoder, ragged
 MARKER = "▁"
 #: Three libraries hold parts of each block here, so blocks are smaller than elsewhere, and so is the store of words.
 BLOCK_BYTES = 1 << 19
-MAX_WORDS = 150_000
+MAX_WORDS = 100_000
 #: Piece types of the model format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2

@@ -1,7 +1,7 @@
 """Whole texts as byte arrays: word positions and hashes for blocks of documents.
 
-Tasks receive texts as Arrow batches. Cutting a batch into blocks of a few
-megabytes bounds memory whatever the number of rows in a batch; a single text
+Tasks receive texts as Arrow batches. Cutting a batch into blocks of about a
+megabyte bounds memory whatever the number of rows in a batch; a single text
 is never cut. Inside a block all texts lie in one byte array, so words, lines
 and their hashes come from a few NumPy passes instead of a loop over words.
 Hashes are 64 bits wide and the same on every executor.
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -133,7 +133,7 @@ class Spans:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each span's bytes."""
         data = self.block.data
-        up, down = _powers(1 << max(22, int(len(data)).bit_length()))
+        up, down = _powers(1 << max(20, int(len(data)).bit_length()))
         total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=total[1:])
         return mix((total[self.ends] - total[self.starts]) * down[self.starts] + (self.ends - self.starts).astype(np.uint64))
