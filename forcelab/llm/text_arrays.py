@@ -174,6 +174,8 @@ def blocks(batches: Iterator[pa.RecordBatch], column: int, block_bytes: int = BL
             stop = max(start + 1, int(np.searchsorted(ends, done + block_bytes, "right")))
             yield batch.slice(start, stop - start), texts.slice(start, stop - start)
             start = stop
+    # Worker processes wait for further tasks; what this one no longer needs goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def column_index(frame: DataFrame, name: str) -> int:
