@@ -261,6 +261,35 @@ def metric_distribution(series: DataFrame) -> DataFrame:
              "lower_whisker", "upper_whisker", "outliers")
 
 
+def selection_envelopes(rows: DataFrame, metrics=METRICS) -> DataFrame:
+    """Extremes of each request's rows, with the force record that attains them.
+
+    Scope ``model`` covers all rows of a request, ``story`` and ``element``
+    each of theirs (``item``); ``low`` and ``high`` repeat the stories with a
+    metric's smallest and largest value, the bounds of its colour scale.
+    Elements whose first record has no ``xi`` are left out. All scopes come
+    from one partially aggregated pass; ties go to the smallest ``row_id``.
+    """
+    request = ["request_id", "model_id"]
+    picks = []
+    for m in metrics:
+        value = F.abs(F.col(m.force)) if m.kind not in ("max_pos", "min_neg") else F.col(m.force)
+        picks.append(_record_pick(m, F.struct(F.lit(m.name).alias("metric"), value.alias("value"), "row_id")).alias(m.name))
+    levels = rows.groupingSets([request, [*request, "story"], [*request, "unique_name"]], *request, "story", "unique_name").agg(
+        F.grouping("story").alias("no_story"), F.grouping("unique_name").alias("no_element"), first_coordinates(rows), *picks)
+    scope = F.when(F.col("no_story") == 0, "story").when(F.col("no_element") == 0, "element").otherwise("model")
+    located = F.col("unique_name").isNotNull() & F.col("first.xi").isNotNull()
+    found = levels.withColumn("scope", scope).filter((F.col("scope") != "element") | located).select(
+        *request, "scope", F.coalesce("story", "unique_name").alias("item"), F.explode(F.array(*(m.name for m in metrics))).alias("top")
+    ).filter(F.col("top").isNotNull()).select(*request, "scope", "item", "top.*")
+    stories = Window.partitionBy("request_id", "metric", "scope", F.when(F.col("scope") == "element", F.col("item")))
+    ranked = found.withColumns({"low": F.row_number().over(stories.orderBy("value", "row_id")),
+                                "high": F.row_number().over(stories.orderBy(F.desc("value"), "row_id"))})
+    scopes = F.when(F.col("scope") == "story", F.array(
+        F.col("scope"), F.when(F.col("low") == 1, "low"), F.when(F.col("high") == 1, "high"))).otherwise(F.array("scope"))
+    return ranked.withColumn("scope", F.explode(F.array_compact(scopes))).select(*request, "scope", "item", "metric", "value", "row_id")
+
+
 # Lean plans: the same results straight from the sheet tables.
 #
 # Extremes and winning records are record-level facts (lookup fan-out only
@@ -344,7 +373,7 @@ def element_governing_cases_lean(forces: DataFrame, metrics=METRICS) -> DataFram
 
 def governing_rows_lean(forces: DataFrame, connectivity: DataFrame, points: DataFrame, sections: DataFrame,
                         group_lists: DataFrame, metrics=METRICS) -> DataFrame:
-    """``governing_rows`` from winning records plus their element's first lookups.
+    """``governing_rows`` with lookup row ids, from winning records plus their element's first lookups.
 
     Winners are found with one partially aggregated pass over the force rows
     (at most seven per model); only they are joined to the element lookups.
@@ -365,6 +394,7 @@ def governing_rows_lean(forces: DataFrame, connectivity: DataFrame, points: Data
         "p", "t", "v2", "m3", "v3", "m2", c["length"].alias("length"), c["pt_i"].alias("pt_i"),
         c["pt_j"].alias("pt_j"), *(c[x].alias(x) for x in COORDS),
         F.col("s.analysis_section").alias("analysis_section"),
+        *(c[x].alias(x) for x in LOOKUP_IDS[:3]), F.col("s.section_row_id").alias("section_row_id"),
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,40 @@ def filter_forces(master: DataFrame, groups=ALL, stories=ALL, cases=ALL) -> Data
     return master.filter(in_any_group(groups) & in_values("story", stories) & in_values("output_case", cases))
 
 
+def chosen_records(forces: DataFrame, group_lists: DataFrame, groups=ALL, stories=ALL, cases=ALL) -> DataFrame:
+    """``filter_forces`` on force rows, without building the master table.
+
+    Its group list decides whether an element is chosen; records without one
+    belong to the default group.
+    """
+    chosen = forces.filter(in_values("story", stories) & in_values("output_case", cases))
+    if groups is ALL:
+        return chosen
+    keys = ["model_id", "unique_name"]
+    if DEFAULT_GROUP not in groups:
+        return chosen.join(group_lists.filter(in_any_group(groups)), keys, "left_semi")
+    elsewhere = group_lists.filter(~in_any_group(groups))
+    named = chosen.filter(F.col("unique_name").isNotNull()).join(elsewhere, keys, "left_anti")
+    return named.unionByName(chosen.filter(F.col("unique_name").isNull()))
+
+
+def pick_cells(governing: DataFrame, positions: Sequence[int] | None, columns: Sequence[str] | None) -> DataFrame:
+    """Picked rows and columns of each model's governing rows, numbered by ``line_no`` in pick order.
+
+    ``positions`` count a model's rows from 0 in metric order. Without
+    positions all rows count as picked, without columns all columns; with
+    neither, nothing is.
+    """
+    model = Window.partitionBy("model_id")
+    table = governing.withColumn("position", F.row_number().over(model.orderBy("metric_order")) - 1)
+    if positions:
+        table = table.select("*", F.posexplode(F.array(*map(F.lit, positions))).alias("line", "picked")).filter("position = picked")
+    else:
+        table = table.withColumn("line", F.col("position")).filter(F.lit(bool(columns)))
+    names = columns or ["maximum_type", *(name for name, _ in REPORT_COLUMNS)]
+    return table.select("model_id", F.row_number().over(model.orderBy("line")).alias("line_no"), *names)
+
+
 def apply_facet_selection(master: DataFrame, chosen: DataFrame) -> DataFrame:
     """Rows matching a selection table ``(model_id, facet, facet_value)``.
 

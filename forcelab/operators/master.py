@@ -10,7 +10,7 @@ Plan shape: the four lookups are reduced to element level first (connectivity
 with both end points, sections, joined group lists), so the large force table
 is shuffled once, by ``(model_id, unique_name)``, and that one partitioning
 serves the de-duplication and all three element joins. AQE turns the lookups
-into broadcasts when they are small and splits skewed partitions otherwise.
+into broadcasts when they are small.
 Records without an element name can match nothing; they skip the joins.
 """
 

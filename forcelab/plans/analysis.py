@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forcelab.operators import envelopes as env
+from forcelab.operators import filters as flt
 from forcelab.operators import master as mst
 from forcelab.operators import units
+from forcelab.schema import LOOKUP_IDS
 from forcelab.session import scratch_path
 from forcelab.sources.tables import MASTER_SCHEMA, read_sheets, read_table, read_written
 
@@ -30,7 +32,9 @@ def build_master_table(spark: SparkSession, root: str, out: str | None = None, m
     sheets = read_sheets(spark, root)
     if models is not None:
         sheets = sheets.for_models(spark.createDataFrame([(m,) for m in models], "model_id string"))
-    (mst.build_master(sheets).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Each model goes to as few tasks as its size allows, so it gets few files.
+    master = spark.sql("SELECT /*+ REBALANCE(model_id) */ * FROM {master}", master=mst.build_master(sheets))
+    (master.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("model_id").parquet(out))
     return read_written(spark, out, MASTER_SCHEMA)
 
@@ -67,25 +71,34 @@ def with_section(spark: SparkSession, root: str) -> DataFrame:
     return mst.with_section(read_table(spark, root, "column_forces"), read_table(spark, root, "frame_sections"))
 
 
-def story_envelope(spark: SparkSession, root: str) -> DataFrame:
-    """Equal to the envelope of the selected master rows; reads only force rows."""
-    return env.story_envelope_from_forces(read_table(spark, root, "column_forces"))
+def chosen_forces(spark: SparkSession, root: str, groups=flt.ALL, stories=flt.ALL, cases=flt.ALL) -> DataFrame:
+    """Force rows in the chosen groups, stories and load cases; by default all with a story and a case."""
+    return flt.chosen_records(read_table(spark, root, "column_forces"), group_lists(spark, root), groups, stories, cases)
 
 
-def element_envelope(spark: SparkSession, root: str) -> DataFrame:
+def story_envelope(spark: SparkSession, root: str, groups=flt.ALL, stories=flt.ALL, cases=flt.ALL) -> DataFrame:
+    """Equal to the envelope of the selected master rows, without building them."""
+    return env.story_envelope_from_forces(chosen_forces(spark, root, groups, stories, cases))
+
+
+def element_envelope(spark: SparkSession, root: str, groups=flt.ALL, stories=flt.ALL, cases=flt.ALL) -> DataFrame:
     """Equal to the element envelope of the selected master rows, without building it."""
-    return env.element_envelope_lean(read_table(spark, root, "column_forces"),
+    return env.element_envelope_lean(chosen_forces(spark, root, groups, stories, cases),
                                      read_table(spark, root, "column_connectivity"),
                                      read_table(spark, root, "point_coords"))
 
 
-def governing_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Equal to the governing rows of the selected master rows, without building it."""
-    return env.governing_rows_lean(read_table(spark, root, "column_forces"),
+def governing_records(spark: SparkSession, root: str, groups=flt.ALL, stories=flt.ALL, cases=flt.ALL) -> DataFrame:
+    """``governing_rows`` with the row ids that identify each master row."""
+    return env.governing_rows_lean(chosen_forces(spark, root, groups, stories, cases),
                                    read_table(spark, root, "column_connectivity"),
                                    read_table(spark, root, "point_coords"),
-                                   read_table(spark, root, "frame_sections"),
-                                   mst.group_lists(read_table(spark, root, "group_assignments")))
+                                   read_table(spark, root, "frame_sections"), group_lists(spark, root))
+
+
+def governing_rows(spark: SparkSession, root: str, groups=flt.ALL, stories=flt.ALL, cases=flt.ALL) -> DataFrame:
+    """Equal to the governing rows of the selected master rows, without building it."""
+    return governing_records(spark, root, groups, stories, cases).drop(*LOOKUP_IDS)
 
 
 def wireframe(spark: SparkSession, root: str) -> DataFrame:
@@ -105,9 +118,9 @@ def force_segments(spark: SparkSession, root: str) -> DataFrame:
     return env.force_segments(element_envelope(spark, root))
 
 
-def metric_ranges(spark: SparkSession, root: str) -> DataFrame:
+def metric_ranges(spark: SparkSession, root: str, groups=flt.ALL, stories=flt.ALL, cases=flt.ALL) -> DataFrame:
     """Colour-scale bounds per model and metric, taken over the story envelope."""
-    return env.metric_ranges(story_envelope(spark, root))
+    return env.metric_ranges(story_envelope(spark, root, groups, stories, cases))
 
 
 def metric_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -140,6 +153,4 @@ def governing_case_counts(spark: SparkSession, root: str) -> DataFrame:
 def model_envelope_si(spark: SparkSession, root: str) -> DataFrame:
     """``model_envelope`` with forces in kN and moments in kN·m, to compare models."""
     factors = units.unit_factors(read_table(spark, root, "workbooks"))
-    envelope = model_envelope(spark, root)
-    converted = units.envelope_in_si(envelope, factors, ["model_id"])
-    return envelope.select("model_id", "n_rows", "elements").join(converted, "model_id")
+    return units.envelope_in_si(model_envelope(spark, root), factors, ["model_id", "n_rows", "elements"])

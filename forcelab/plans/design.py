@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forcelab.operators import design as dsg
+from forcelab.operators import units
 from forcelab.operators import master as mst
 from forcelab.plans.analysis import selected_master
 from forcelab.sources.tables import read_table
@@ -28,6 +29,11 @@ def export_elements(spark: SparkSession, root: str) -> DataFrame:
         mst.group_lists(read_table(spark, root, "group_assignments")))
 
 
+def export_elements_in_model_units(spark: SparkSession, root: str) -> DataFrame:
+    """Design lengths in mm of every exported element, from its workbook's declared length unit."""
+    return units.lengths_in_mm(export_elements(spark, root), read_table(spark, root, "workbooks"))
+
+
 def design_parameters(spark: SparkSession, root: str) -> DataFrame:
     """The six template parameters of every exported element, as key and value."""
     return dsg.design_parameters(export_elements(spark, root))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forcelab.functions.numbers import strip_text
 from forcelab.operators import design as dsg
 from forcelab.operators import documents as doc
 from forcelab.operators import editing as edit
@@ -35,18 +36,23 @@ def store_template_skeletons(spark: SparkSession, root: str, out: str) -> DataFr
 
 
 def file_elements(spark: SparkSession, root: str) -> DataFrame:
-    """Latest stored design files matched to the exported element they describe.
+    """Latest stored design files, each with the exported element it describes.
 
     A stored path is ``<model>/<group folder>/<element>.SCO``. The folder
     records the grouping at the time of that export, so files are matched on
-    model and file name; ``unique_name`` is NULL when no element matches.
+    model and file name, and the folder decides only between several
+    ``candidates``. ``unique_name`` is NULL unless exactly one element is left.
     """
     latest = docplans.latest_files(docplans.read_table(spark, root, "design_files"))
-    paths = design.export_paths(spark, root)
-    named = latest.select("doc_id", "model_id", "path",
-                          F.element_at(F.split("path", "/", -1), -1).alias("file_name"))
-    return named.join(paths.select("model_id", "file_name", "group_name", "unique_name"),
-                      ["model_id", "file_name"], "left").drop("file_name")
+    steps = F.split("path", "/", -1)
+    named = latest.select("doc_id", "model_id", "path", F.element_at(steps, -1).alias("file_name"), F.try_element_at(steps, F.lit(-2)).alias("folder"))
+    paths = design.export_paths(spark, root).select("model_id", "file_name", "group_dir", "group_name", "unique_name")
+    element, in_folder = F.struct("group_name", "unique_name"), F.col("group_dir") == F.col("folder")
+    found = named.join(paths, ["model_id", "file_name"], "left").groupBy("doc_id", "model_id", "path").agg(
+        F.count("unique_name").alias("candidates"), F.min(element).alias("only"),
+        F.count_if(in_folder).alias("n_in_folder"), F.min(F.when(in_folder, element)).alias("in_folder"))
+    chosen = F.when(F.col("candidates") == 1, F.col("only")).when(F.col("n_in_folder") == 1, F.col("in_folder"))
+    return found.select("doc_id", "model_id", "path", "candidates", chosen["group_name"].alias("group_name"), chosen["unique_name"].alias("unique_name"))
 
 
 def _latest_corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -109,37 +115,30 @@ def refreshed_design_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def design_file_staleness(spark: SparkSession, root: str, tolerance: float = 1e-6) -> DataFrame:
-    """Per latest design file: do its loads still equal its element's current rows?
+    """Per latest design file: how many of its loads does its element no longer have?
 
-    Loads are matched by load number. A file is stale when no exported element
-    has its path, when the numbers of loads differ, or when an axial force or
-    a moment differs by more than ``tolerance``.
+    A load is unchanged if the element has a row of the same case with equal
+    axial force and moments, up to ``tolerance`` times the larger one. Rows that
+    the file lacks don't make it stale, as an export may hold only a selection.
+    ``changed_loads`` and ``stale`` are NULL for files without a clear element.
     """
     files = file_elements(spark, root)
-    stored = docplans.design_corpus_loads(spark, root).select(
-        "doc_id", "lc", F.lit(True).alias("in_file"), "nf", "mfy", "mfz")
+    forces = ("nf", "mfy", "mfz")
     current = dsg.sectional_loads(export_rows(spark, root)).select(
-        "model_id", "group_name", "unique_name", F.col("lc").cast("double").alias("lc"),
-        F.col("nf").alias("cur_nf"), F.col("mfy").alias("cur_mfy"), F.col("mfz").alias("cur_mfz"))
-    cur = files.join(current, ["model_id", "group_name", "unique_name"]).select(
-        "doc_id", "lc", F.lit(True).alias("in_analysis"), "cur_nf", "cur_mfy", "cur_mfz")
-    pairs = stored.join(cur, ["doc_id", "lc"], "full")
-
-    def differs(a: str, b: str):
-        both_null = F.col(a).isNull() & F.col(b).isNull()
-        return ~both_null & F.coalesce(F.abs(F.col(a) - F.col(b)) > tolerance, F.lit(True))
-
-    bad = (F.col("in_file").isNull() | F.col("in_analysis").isNull()
-           | differs("nf", "cur_nf") | differs("mfy", "cur_mfy") | differs("mfz", "cur_mfz"))
-    per_doc = pairs.groupBy("doc_id").agg(
-        F.count("in_file").alias("file_loads"), F.count("in_analysis").alias("current_loads"),
-        F.sum(bad.cast("int")).cast("bigint").alias("mismatched_loads"),
-    )
-    out = files.join(per_doc, "doc_id", "left").select(
-        "doc_id", "model_id", "path", "group_name", "unique_name",
-        F.coalesce("file_loads", F.lit(0)).alias("file_loads"),
-        F.coalesce("current_loads", F.lit(0)).alias("current_loads"),
-        F.coalesce("mismatched_loads", F.lit(0)).alias("mismatched_loads"),
-    )
-    stale = F.col("unique_name").isNull() | (F.col("mismatched_loads") > 0) | (F.col("file_loads") != F.col("current_loads"))
-    return out.withColumn("stale", stale)
+        "model_id", "unique_name", strip_text(F.col("comment")).alias("comment"), F.lit(True).alias("known"), *(F.col(f).alias(f"current_{f}") for f in forces))
+
+    def same(force: str):
+        a, b = (F.nanvl(F.col(c), F.lit(None).cast("double")) for c in (force, f"current_{force}"))
+        larger = F.greatest(F.abs(a), F.abs(b))
+        near = (a == b) | ((F.abs(a - b) <= tolerance * larger) & (larger < float("inf")))
+        return F.when(a.isNull() | b.isNull(), a.isNull() & b.isNull()).otherwise(near)
+
+    stored = docplans.design_corpus_loads(spark, root).select("doc_id", "row_no", "comment", *forces)
+    pairs = stored.join(files.select("doc_id", "model_id", "unique_name"), "doc_id").join(current, ["model_id", "unique_name", "comment"], "left")
+    unchanged = F.coalesce(F.col("known") & same("nf") & same("mfy") & same("mfz"), F.lit(False))
+    loads = pairs.groupBy("doc_id", "row_no").agg(F.bool_or(unchanged).alias("unchanged"))
+    counts = loads.groupBy("doc_id").agg(F.count(F.lit(1)).alias("file_loads"), F.count_if(~F.col("unchanged")).alias("changed_loads"))
+    changed = F.when(F.col("unique_name").isNotNull(), F.coalesce("changed_loads", F.lit(0)))
+    return files.join(counts, "doc_id", "left").select(
+        "doc_id", "path", "model_id", "candidates", "unique_name", F.coalesce("file_loads", F.lit(0)).alias("file_loads"),
+        changed.alias("changed_loads"), (changed > 0).alias("stale"))

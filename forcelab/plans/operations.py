@@ -10,7 +10,7 @@ from forcelab.operators import design as dsg
 from forcelab.operators import generate as gen
 from forcelab.operators import envelopes as env
 from forcelab.operators import master as mst
-from forcelab.plans.analysis import master_rows, selected_master
+from forcelab.plans.analysis import element_envelope
 from forcelab.plans.documents import templates
 from forcelab.sources.tables import read_sheets, read_table
 
@@ -49,32 +49,38 @@ def column_stacks(spark: SparkSession, root: str) -> DataFrame:
 
 def stack_envelope(spark: SparkSession, root: str) -> DataFrame:
     """The seven force extremes per column stack, merged from element envelopes."""
-    elements = env.element_envelope(selected_master(spark, root))
+    elements = element_envelope(spark, root)
     return stacks.stack_envelope(elements, column_stacks(spark, root))
 
 
-def _requests(spark: SparkSession, root: str):
-    master = master_rows(spark, root)
-    status = requests.request_status(read_table(spark, root, "export_requests"),
-                                     read_table(spark, root, "column_forces"),
-                                     read_table(spark, root, "design_templates"))
-    files = requests.request_files(requests.request_rows(status.filter("served"), master))
-    return status, files
+def _status(spark: SparkSession, root: str) -> DataFrame:
+    return requests.request_status(read_table(spark, root, "export_requests"), read_table(spark, root, "column_forces"),
+                                   read_table(spark, root, "design_templates"))
+
+
+def requested_rows(spark: SparkSession, root: str, wanted: DataFrame) -> DataFrame:
+    """Master rows that each request selects; only requested models are built."""
+    return requests.request_rows(wanted, mst.build_master(read_sheets(spark, root).for_models(wanted)))
+
+
+def _served(spark: SparkSession, root: str) -> DataFrame:
+    return requests.with_known_template(read_table(spark, root, "export_requests"), read_table(spark, root, "design_templates"))
 
 
 def process_export_requests(spark: SparkSession, root: str) -> DataFrame:
     """Per served export request and element: file path, load count and sizes."""
-    _, files = _requests(spark, root)
-    return files
+    return requests.request_files(requested_rows(spark, root, _served(spark, root)))
+
+
+def selection_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Force extremes of every saved selection: overall, per story and per element, with their governing records."""
+    wanted = requests.distinct_requests(read_table(spark, root, "export_requests"))
+    return env.selection_envelopes(requested_rows(spark, root, wanted))
 
 
 def request_design_files(spark: SparkSession, root: str) -> DataFrame:
     """Design-file text for every served request and element, from the request's template."""
-    master = master_rows(spark, root)
-    status = requests.request_status(read_table(spark, root, "export_requests"),
-                                     read_table(spark, root, "column_forces"),
-                                     read_table(spark, root, "design_templates"))
-    rows = requests.request_rows(status.filter("served"), master)
+    rows = requested_rows(spark, root, _served(spark, root))
     by = ["request_id", "model_id", "group_name", "unique_name"]
     loads = dsg.sectional_loads(rows, keep=("analysis_section", "length", "template_id"), by=by)
     elements = dsg.export_elements_from_loads(loads, by=by).join(
@@ -84,11 +90,9 @@ def request_design_files(spark: SparkSession, root: str) -> DataFrame:
 
 def unserved_requests(spark: SparkSession, root: str) -> DataFrame:
     """Export requests that cannot be served, with the reason."""
-    status, _ = _requests(spark, root)
-    return status.filter(~F.col("served"))
+    return _status(spark, root).filter(~F.col("served"))
 
 
 def requests_selecting_nothing(spark: SparkSession, root: str) -> DataFrame:
     """Served export requests whose selection holds no element row."""
-    status, files = _requests(spark, root)
-    return requests.empty_requests(status, files)
+    return requests.empty_requests(_status(spark, root), process_export_requests(spark, root))

@@ -6,15 +6,14 @@ documentation (core group plus ungrouped elements, dead loads and ULS01).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forcelab.operators import facets as fac
 from forcelab.operators import filters as flt
 from forcelab.operators import envelopes as env
 from forcelab.operators import master as mst
-from forcelab.plans.analysis import governing_rows as analysis_governing
-from forcelab.plans.analysis import master_rows, selected_master
+from forcelab.plans.analysis import governing_records, master_rows
 from forcelab.schema import LOOKUP_IDS, MASTER_KEY
 from forcelab.sources.tables import read_table
 
@@ -109,17 +108,9 @@ def apply_column_filters(spark: SparkSession, root: str,
 
 def select_cells(spark: SparkSession, root: str,
                  columns=("story", "unique_name", "output_case", "p", "m3")) -> DataFrame:
-    """Governing rows picked in metric order, reduced to chosen report columns.
-
-    Each pick is the governing record's first master row (smallest lookup
-    row ids, NULLs first), as in the governing-rows report.
-    """
-    rows = selected_master(spark, root)
-    picks = analysis_governing(spark, root).select("model_id", "row_id", F.col("metric_order").alias("pick_order"))
-    keyed = rows.select(*MASTER_KEY).join(picks, ["model_id", "row_id"])
-    first = Window.partitionBy("model_id", "pick_order").orderBy(*LOOKUP_IDS)
-    chosen = keyed.withColumn("n", F.row_number().over(first)).filter(F.col("n") == 1).drop("n")
-    return flt.select_cells(flt.report_table(rows), chosen, columns)
+    """Governing rows picked in metric order, reduced to chosen report columns."""
+    picks = governing_records(spark, root).withColumnRenamed("metric_order", "pick_order")
+    return picks.select("model_id", "row_id", *LOOKUP_IDS, "pick_order", *columns)
 
 
 def selection_counts(spark: SparkSession, root: str, groups=("Core",)) -> DataFrame:

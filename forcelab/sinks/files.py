@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from forcelab.schema import REPORT_COLUMNS
 from forcelab.sinks.storage import publish, publishing
 
+#: Titles of a governing-rows report by column.
+GOVERNING_TITLES = {"maximum_type": "Maximum Type", **dict(REPORT_COLUMNS)}
+
 
 def folder_name(text: Column) -> Column:
     """``text`` as a folder or archive name that stays where it belongs.
@@ -39,25 +42,25 @@ def csv_text(frame: pd.DataFrame) -> bytes:
     return frame.to_csv(index=False).encode("utf-8")
 
 
-def governing_csv_files(governing: DataFrame, models: DataFrame, out: str) -> DataFrame:
-    """Write ``<out>/<model>.csv`` per model from its governing rows.
+def model_csv_files(rows: DataFrame, order: str, titles: dict[str, str], out: str) -> DataFrame:
+    """Write ``<out>/<model>.csv`` with the titled columns of each model's few rows, by ``order``.
 
-    A model has at most seven governing rows, so each model's group is small
-    and is written by one pandas task. Models without rows get a header-only
-    file. Returns ``path`` and ``bytes`` of each file.
+    A row without ``order`` stands for a model without rows, which gets a
+    header-only file. Returns ``path`` and ``bytes`` of each file.
     """
-    header = ["Maximum Type"] + [title for _, title in REPORT_COLUMNS]
-    columns = ["maximum_type"] + [name for name, _ in REPORT_COLUMNS]
-    rows = models.select("model_id").distinct().join(governing, "model_id", "left").withColumn("folder", model_folder(F.col("model_id")))
-
     def write(frame: pd.DataFrame) -> pd.DataFrame:
-        body = frame[frame["metric_order"].notna()].sort_values("metric_order")
-        data = csv_text(body[columns].set_axis(header, axis=1))
+        body = frame[frame[order].notna()].sort_values(order)
+        data = csv_text(body[list(titles)].set_axis(list(titles.values()), axis=1))
         target = f"{out}/{frame['folder'].iloc[0]}.csv"
         publish(target, data)
         return pd.DataFrame({"path": [target], "bytes": [len(data)]})
 
-    return rows.groupBy("folder").applyInPandas(write, "path string, bytes bigint")
+    return rows.withColumn("folder", model_folder(F.col("model_id"))).groupBy("folder").applyInPandas(write, "path string, bytes bigint")
+
+
+def governing_csv_files(governing: DataFrame, models: DataFrame, out: str) -> DataFrame:
+    """One CSV file per model from its governing rows, of which there are at most seven."""
+    return model_csv_files(models.select("model_id").distinct().join(governing, "model_id", "left"), "metric_order", GOVERNING_TITLES, out)
 
 
 def report_csv(rows: DataFrame, out: str, order: list[str]) -> None:

@@ -118,16 +118,23 @@ class _SheetPartition(InputPartition):
 
 
 class _WorkbookReader(DataSourceReader):
-    def __init__(self, paths: list[str], sheets: list[str]):
-        self.paths, self.sheets = paths, sheets
+    def __init__(self, paths: list[str], sheets: list[str], strict: bool):
+        self.paths, self.sheets, self.strict = paths, sheets, strict
 
     def partitions(self):
         return [_SheetPartition(p, s) for p in self.paths for s in self.sheets]
 
     def read(self, partition):
         name = os.path.basename(partition.path)
+        missing = set(SHEET_COLUMNS[partition.sheet].values()) if self.strict else set()
         for row_no, cells in iter_sheet_rows(partition.path, partition.sheet):
+            if row_no == 2:
+                missing -= set(cells)
+            if row_no > 2 and missing:
+                break
             yield name, partition.sheet, row_no, cells
+        if missing:
+            raise ValueError(f"{name}: sheet {partition.sheet!r} is missing or lacks the columns {sorted(missing)}")
 
 
 class WorkbookSource(DataSource):
@@ -143,7 +150,7 @@ class WorkbookSource(DataSource):
     def reader(self, schema):
         paths = [p for p in self.options["paths"].split(",") if p]
         sheets = self.options.get("sheets", "|".join(REQUIRED_SHEETS)).split("|")
-        return _WorkbookReader(paths, sheets)
+        return _WorkbookReader(paths, sheets, self.options.get("strict", "false") == "true")
 
 
 def workbook_files(folder: str) -> list[str]:
@@ -151,10 +158,13 @@ def workbook_files(folder: str) -> list[str]:
     return sorted(os.path.join(folder, f) for f in os.listdir(folder) if f.lower().endswith(".xlsx"))
 
 
-def read_raw_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One row per spreadsheet row of the five sheets of every workbook."""
+def read_raw_rows(spark: SparkSession, paths: list[str], strict: bool = False) -> DataFrame:
+    """One row per spreadsheet row of the five sheets of every workbook.
+
+    A missing sheet has no rows; with ``strict``, it or a missing column is an error.
+    """
     spark.dataSource.register(WorkbookSource)
-    return spark.read.format("forcelab-xlsx").option("paths", ",".join(paths)).load()
+    return spark.read.format("forcelab-xlsx").option("paths", ",".join(paths)).option("strict", str(strict).lower()).load()
 
 
 def strip_report_rows(raw: DataFrame) -> DataFrame:
@@ -208,7 +218,7 @@ def model_from_file(file_name):
 
 
 def read_workbooks(spark: SparkSession, folder: str, model_of_file=model_from_file) -> Sheets:
-    """The five sheet tables of every workbook in ``folder``."""
-    rows = strip_report_rows(read_raw_rows(spark, workbook_files(folder)))
+    """The five sheet tables of every workbook in ``folder``; a missing sheet or column is an error."""
+    rows = strip_report_rows(read_raw_rows(spark, workbook_files(folder), strict=True))
     forces, conn, points, sections, groups = (typed_sheet(rows, s, model_of_file) for s in REQUIRED_SHEETS)
     return Sheets(forces, conn, points, sections, groups)

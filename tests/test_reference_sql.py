@@ -67,13 +67,15 @@ def test_job_matches_reference_sql(spark, dataset, name, job, sql):
     assert_same(job(spark, root), con, sql) >= 0
 
 
-def test_salted_request_join_matches(spark, data_root, monkeypatch):
-    from forcelab.operators import requests
-
-    monkeypatch.setattr(requests, "BROADCAST_REQUESTS", 0)
+def test_requests_joined_by_shuffle_match(spark, data_root):
     root = f"{data_root}/sf0.01"
-    assert_same(operations.process_export_requests(spark, root), duck_connection(root),
-                operations_sql.PROCESS_EXPORT_REQUESTS_SQL)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_same(operations.process_export_requests(spark, root), duck_connection(root),
+                    operations_sql.PROCESS_EXPORT_REQUESTS_SQL)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_cell_picks_are_the_governing_rows(spark, dataset):

@@ -1,28 +1,11 @@
-"""Workbook files rebuilt from the stored sheet tables, as input for the reader.
-
-The stored tables are already typed, so to exercise the workbook reader this
-writes each model's five sheets back into an ``.xlsx`` file in the layout
-the analysis program exports: a title row, a header row, a units row, then
-data rows at their original sheet row numbers.
-"""
+"""Small ``.xlsx`` files for tests of the workbook reader."""
 
 from __future__ import annotations
 
 import io
-import os
 import zipfile
 from xml.sax.saxutils import escape
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from forcelab.schema import REQUIRED_SHEETS
-from forcelab.session import scratch_path
-from forcelab.sources import workbooks as wb
-from forcelab.sources.tables import SHEET_TABLES, read_table
-
 
 def _letters(i: int) -> str:
     out = ""
@@ -72,56 +55,3 @@ def xlsx_bytes(sheets: dict[str, list[tuple[int, list]]]) -> bytes:
             book.writestr(f"xl/worksheets/sheet{i + 1}.xml",
                           f'<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="{main}"><sheetData>{rows}</sheetData></worksheet>')
     return buffer.getvalue()
-
-
-def _sheet_rows(spark: SparkSession, root: str) -> DataFrame:
-    parts = []
-    for table, sheet in zip(SHEET_TABLES, REQUIRED_SHEETS):
-        df = read_table(spark, root, table)
-        names = list(wb.SHEET_COLUMNS[sheet])
-        parts.append(df.dropDuplicates(["model_id", "row_id"]).select(
-            "model_id", F.lit(sheet).alias("sheet"), "row_id",
-            F.array(*(F.col(n).cast("string") for n in names)).alias("cells")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def write_workbooks(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """One ``<model_id>.xlsx`` per model under ``out``; returns the file list."""
-    status = T.StructType([T.StructField("file", T.StringType()), T.StructField("bytes", T.LongType())])
-
-    def write(frame: pd.DataFrame) -> pd.DataFrame:
-        model = frame["model_id"].iloc[0]
-        sheets = {}
-        for sheet in REQUIRED_SHEETS:
-            titles = list(wb.SHEET_COLUMNS[sheet].values())
-            rows = [(1, [f"TABLE:  {sheet}"]), (2, titles), (3, [""] * len(titles))]
-            part = frame[frame["sheet"] == sheet]
-            rows += [(int(r), list(c)) for r, c in zip(part["row_id"], part["cells"])]
-            sheets[sheet] = rows
-        data = xlsx_bytes(sheets)
-        os.makedirs(out, exist_ok=True)
-        target = os.path.join(out, f"{model}.xlsx")
-        with open(target, "wb") as handle:
-            handle.write(data)
-        return pd.DataFrame({"file": [target], "bytes": [len(data)]})
-
-    files = _sheet_rows(spark, root).groupBy("model_id").applyInPandas(write, status)
-    files.write.mode("overwrite").parquet(f"{out}/_files")
-    return spark.read.parquet(f"{out}/_files")
-
-
-def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    """Force rows read back from rebuilt workbook files by the workbook reader."""
-    folder = scratch_path(spark, "workbooks")
-    write_workbooks(spark, root, folder)
-    return wb.read_workbooks(spark, folder).forces
-
-
-def strip_report_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Data rows of rebuilt workbook files after dropping title and units rows."""
-    folder = scratch_path(spark, "workbooks")
-    write_workbooks(spark, root, folder)
-    return wb.strip_report_rows(wb.read_raw_rows(spark, wb.workbook_files(folder)))
