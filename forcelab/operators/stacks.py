@@ -103,3 +103,38 @@ def stack_envelope(element_env: DataFrame, stacks: DataFrame) -> DataFrame:
     """The seven extremes per stack, merged from its elements' envelopes."""
     joined = element_env.join(stacks.select("model_id", "unique_name", "stack_id"), ["model_id", "unique_name"])
     return joined.groupBy("model_id", "stack_id").agg(F.count(F.lit(1)).alias("elements"), *combine_aggs())
+
+
+def load_takedown(forces: DataFrame, connectivity: DataFrame) -> DataFrame:
+    """Per element and load case: its lowest axial force, that of the elements it supports, and the difference.
+
+    Forces are first summed per point, so a point shared by many columns costs
+    its rows and not their pairs. That counts an element twice where two
+    elements share several points, and lets one that begins and ends at the same
+    point bear itself; only these rare pairs are listed, to take them out again.
+    """
+    lowest = forces.filter("unique_name is not null and output_case is not null and p is not null").groupBy(
+        "model_id", "unique_name", "output_case").agg(F.min("p").alias("p"))
+    rows = connectivity.filter("unique_name is not null and pt_i is not null and pt_j is not null")
+    tops = rows.select("model_id", "unique_name", F.col("pt_j").alias("point")).distinct()
+    bottoms = rows.select("model_id", "unique_name", F.col("pt_i").alias("point")).distinct()
+
+    borne = lowest.join(bottoms, ["model_id", "unique_name"]).groupBy("model_id", "point", "output_case").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("p").alias("above"))
+    borne = tops.join(borne, ["model_id", "point"]).select("model_id", "unique_name", "output_case", "n", "above")
+
+    def with_several(ends: DataFrame) -> DataFrame:
+        return ends.join(ends.groupBy("model_id", "unique_name").count().filter("count > 1").drop("count"), ["model_id", "unique_name"])
+
+    others = with_several(bottoms).withColumnRenamed("unique_name", "other")
+    repeated = with_several(tops).join(others, ["model_id", "point"]).filter("unique_name != other").groupBy(
+        "model_id", "unique_name", "other").agg((F.count(F.lit(1)) - 1).alias("times")).filter("times > 0")
+    itself = tops.join(bottoms, ["model_id", "unique_name", "point"]).groupBy("model_id", "unique_name").agg(
+        F.count(F.lit(1)).alias("times")).select("model_id", "unique_name", F.col("unique_name").alias("other"), "times")
+    surplus = repeated.unionByName(itself).join(lowest.withColumnRenamed("unique_name", "other"), ["model_id", "other"]).select(
+        "model_id", "unique_name", "output_case", (-F.col("times")).alias("n"), (-F.col("times") * F.col("p")).alias("above"))
+
+    above = borne.unionByName(surplus).groupBy("model_id", "unique_name", "output_case").agg(
+        F.sum("n").alias("n_above"), F.sum("above").alias("p_above")).filter("n_above > 0")
+    return lowest.join(above, ["model_id", "unique_name", "output_case"], "left").fillna(0, ["n_above", "p_above"]).select(
+        "model_id", "unique_name", "output_case", "p", "n_above", "p_above", (F.col("p") - F.col("p_above")).alias("added"))

@@ -53,6 +53,11 @@ def stack_envelope(spark: SparkSession, root: str) -> DataFrame:
     return stacks.stack_envelope(elements, column_stacks(spark, root))
 
 
+def load_takedown(spark: SparkSession, root: str) -> DataFrame:
+    """Axial force that each element takes over from the columns above, per load case, and what its own floor adds."""
+    return stacks.load_takedown(mst.coerce_forces(read_table(spark, root, "column_forces")), read_table(spark, root, "column_connectivity"))
+
+
 def _status(spark: SparkSession, root: str) -> DataFrame:
     return requests.request_status(read_table(spark, root, "export_requests"), read_table(spark, root, "column_forces"),
                                    read_table(spark, root, "design_templates"))

@@ -81,3 +81,15 @@ SELECT f.request_id, f.model_id, f.template_id, f.group_name, f.unique_name,
        a.n_loads, {_B} AS b, {_H} AS h, a.length * 1000.0 AS lu_mm
 FROM first f JOIN agg a USING (request_id, group_name, unique_name)
 """
+
+LOAD_TAKEDOWN_SQL = f"""
+WITH lowest AS (SELECT model_id, unique_name, output_case, MIN(p) AS p FROM ({COERCE_FORCES_SQL})
+                WHERE unique_name IS NOT NULL AND output_case IS NOT NULL AND p IS NOT NULL GROUP BY ALL),
+ends AS (SELECT * FROM column_connectivity WHERE unique_name IS NOT NULL AND pt_i IS NOT NULL AND pt_j IS NOT NULL),
+supports AS (SELECT DISTINCT a.model_id, a.unique_name, b.unique_name AS other FROM ends a
+             JOIN ends b ON a.model_id = b.model_id AND a.pt_j = b.pt_i AND a.unique_name <> b.unique_name),
+above AS (SELECT s.model_id, s.unique_name, l.output_case, COUNT(*) AS n, SUM(l.p) AS p
+          FROM supports s JOIN lowest l ON s.model_id = l.model_id AND s.other = l.unique_name GROUP BY ALL)
+SELECT l.model_id, l.unique_name, l.output_case, l.p, COALESCE(a.n, 0) AS n_above, COALESCE(a.p, 0) AS p_above, l.p - COALESCE(a.p, 0) AS added
+FROM lowest l LEFT JOIN above a USING (model_id, unique_name, output_case)
+"""

@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from forcelab.operators import stacks
 from forcelab.plans import analysis, operations, selection
 
 
@@ -102,3 +103,15 @@ def test_metric_distribution_formula(spark, root):
                      (row.upper_whisker, high)):
             assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
         assert row.outliers == sum(1 for x in v if x < low or x > high)
+
+
+def test_load_takedown_counts_each_supported_element_once(spark):
+    """A bears B at two points, itself at one, and C; D bears nothing."""
+    ends = [("A", "0", "1"), ("A", "9", "2"), ("A", "2", "8"), ("B", "1", "3"), ("B", "2", "4"), ("C", "1", "5"), ("D", "5", "6"), ("D", None, "1")]
+    connectivity = spark.createDataFrame([("m", *e) for e in ends], "model_id string, unique_name string, pt_i string, pt_j string")
+    forces = spark.createDataFrame(
+        [("m", "A", "dead", -9.0), ("m", "A", "dead", -10.0), ("m", "B", "dead", -4.0), ("m", "C", "dead", -1.0), ("m", "D", "dead", None),
+         ("m", "D", "live", -2.0), ("m", "C", "live", -3.0), ("m", None, "dead", -99.0)], "model_id string, unique_name string, output_case string, p double")
+    got = {(r.unique_name, r.output_case): (r.p, r.n_above, r.p_above, r.added) for r in stacks.load_takedown(forces, connectivity).collect()}
+    assert got == {("A", "dead"): (-10.0, 2, -5.0, -5.0), ("B", "dead"): (-4.0, 0, 0.0, -4.0), ("C", "dead"): (-1.0, 0, 0.0, -1.0),
+                   ("C", "live"): (-3.0, 1, -2.0, -1.0), ("D", "live"): (-2.0, 0, 0.0, -2.0)}

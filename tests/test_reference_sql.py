@@ -48,6 +48,7 @@ CASES = [
     ("export_path_audit", design.export_path_audit, design_sql.EXPORT_PATH_AUDIT_SQL),
     ("validate_workbooks", operations.validate_workbooks, operations_sql.VALIDATE_WORKBOOKS_SQL),
     ("force_data_quality", operations.force_data_quality, operations_sql.FORCE_DATA_QUALITY_SQL),
+    ("load_takedown", operations.load_takedown, operations_sql.LOAD_TAKEDOWN_SQL),
     ("process_export_requests", operations.process_export_requests, operations_sql.PROCESS_EXPORT_REQUESTS_SQL),
     ("latest_design_files", documents.latest_design_files, operations_sql.LATEST_DESIGN_FILES_SQL),
 ]
