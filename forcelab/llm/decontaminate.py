@@ -13,13 +13,11 @@ needs ``WINDOW`` consecutive words of an item, or all words of a shorter item.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,9 +34,6 @@ BENCHMARK_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 MATCH = T.StructType([T.StructField("start", T.LongType()), T.StructField("words", T.LongType()),
                       T.StructField("item", T.StringType())])
 FIELDS = [T.StructField("n_words", T.LongType()), T.StructField("matches", T.ArrayType(MATCH))]
-VERDICT = T.StructType([
-    T.StructField("n_hit", T.LongType()), T.StructField("n_items", T.LongType()),
-    T.StructField("items_sha256", T.StringType()), T.StructField("longest_match", T.LongType())])
 
 
 class Searcher:
@@ -126,22 +121,15 @@ class Searcher:
         return [pa.array(counts, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), structs)]
 
 
-def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From each document's matches: words hit, items, their digest and the longest match."""
-    for batch in batches:
-        out = []
-        for matches in batch.column(batch.schema.names.index("matches")).to_pylist():
-            spans = sorted((m["start"], m["start"] + m["words"]) for m in matches or [])
-            hit = end = 0
-            for start, stop in spans:
-                hit += max(0, stop - max(start, end))
-                end = max(end, stop)
-            items = sorted({m["item"] for m in matches or []} - {None})
-            out.append({"n_hit": hit, "n_items": len(items), "items_sha256": hashlib.sha256(",".join(items).encode()).hexdigest(),
-                        "longest_match": max((stop - start for start, stop in spans), default=0)})
-        made = pa.Table.from_pylist(out, pa.schema([(f.name, pa.string() if f.name == "items_sha256" else pa.int64()) for f in VERDICT]))
-        columns = [made.column(f.name).combine_chunks() for f in VERDICT]
-        yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=batch.schema.names + VERDICT.names)
+def words_hit(matches: Column) -> Column:
+    """Number of words that lie in any match."""
+    def add(done: Column, match: Column) -> Column:
+        stop = match.start + match.words
+        return F.struct((done.hit + F.greatest(F.lit(0), stop - F.greatest(match.start, done.end))).alias("hit"),
+                        F.greatest(done.end, stop).alias("end"))
+
+    nothing = F.struct(F.lit(0).cast("bigint").alias("hit"), F.lit(0).cast("bigint").alias("end"))
+    return F.aggregate(F.array_sort(matches), nothing, add, lambda done: done.hit)
 
 
 def find_matches(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
@@ -175,10 +163,12 @@ def find_matches(docs: DataFrame, items: DataFrame, text: str = "text", item_id:
 
 def mark_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """``docs`` with their matches and ``contaminated``: matches cover a twentieth of the words or more."""
-    found = find_matches(docs, items, **options)
-    found = found.drop(*VERDICT.names)
-    judged = found.mapInArrow(verdicts, T.StructType([*found.schema, *VERDICT]))
-    return judged.withColumn("contaminated", (F.col("n_hit") > 0) & (MAX_CLEAN_RATIO * F.col("n_hit") >= F.col("n_words")))
+    matches = F.col("matches")
+    matched = F.array_sort(F.array_distinct(F.array_compact(matches.item)))
+    return find_matches(docs, items, **options).withColumns({
+        "n_hit": words_hit(matches), "n_items": F.size(matched).cast("bigint"), "items_sha256": F.sha2(F.concat_ws(",", matched), 256),
+        "longest_match": F.coalesce(F.array_max(matches.words), F.lit(0).cast("bigint")),
+    }).withColumn("contaminated", (F.col("n_hit") > 0) & (MAX_CLEAN_RATIO * F.col("n_hit") >= F.col("n_words")))
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
