@@ -12,6 +12,7 @@ from forcelab.operators import envelopes as env
 from forcelab.operators import master as mst
 from forcelab.plans.analysis import element_envelope
 from forcelab.plans.documents import templates
+from forcelab.sources import workbooks as wb
 from forcelab.sources.tables import read_sheets, read_table
 
 
@@ -26,6 +27,21 @@ def rejected_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return quality.quarantine(quality.validate_workbooks(workbooks), workbooks)
 
 
+def strip_report_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Data rows of every complete workbook file, with their sheet's header and without title and units."""
+    return wb.file_rows(read_table(spark, root, "workbook_files"))
+
+
+def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of all five sheets of every complete workbook file."""
+    return wb.typed_rows(strip_report_rows(spark, root))
+
+
+def unread_workbook_files(spark: SparkSession, root: str) -> DataFrame:
+    """Workbook files that are damaged or lack a sheet or column, with the reason."""
+    return wb.unread_files(read_table(spark, root, "workbook_files"))
+
+
 def force_data_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per model, counts of the defects that silently change results."""
     return quality.force_data_quality(*read_sheets(spark, root))

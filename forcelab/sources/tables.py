@@ -51,6 +51,9 @@ SCHEMAS = {
         ("request_id", _L), ("model_id", _S), ("template_id", _I), ("group_names", _STRINGS),
         ("stories", _STRINGS), ("output_cases", _STRINGS), ("requested_at", _TS), ("requested_by", _S),
     ),
+    "workbook_files": _schema(
+        ("file_id", _L), ("model_id", _S), ("file_name", _S), ("received_at", _TS), ("content", T.BinaryType()),
+    ),
 }
 
 MASTER_SCHEMA = _schema(

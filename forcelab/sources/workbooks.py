@@ -11,15 +11,23 @@ Spark driver. The raw rows are then typed with DataFrame operations:
   data starts at row 4, keeping the sheet row number as ``row_id``;
 * every named column is looked up by its header text, so column order and
   extra columns do not matter.
+
+Workbooks that are stored as a table of files are parsed from its ``content``
+instead, one file at a time. A file that can't be read or is incomplete gives
+no rows and is listed with the reason; the other files load.
 """
 
 from __future__ import annotations
 
+import io
 import os
 import re
 import zipfile
+from collections.abc import Callable, Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -32,6 +40,9 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 RAW_SCHEMA = "file_name string, sheet string, row_no bigint, cells array<string>"
+FILE_SCHEMA = "file_id bigint, model_id string, file_name string"
+# Spreadsheet rows that a task hands on at once.
+BATCH_ROWS = 5000
 
 # Header text of each sheet's columns, as the analysis program exports them.
 SHEET_COLUMNS = {
@@ -90,25 +101,27 @@ def _cell_text(cell, shared: list[str]) -> str | None:
     return value.text
 
 
+def _sheet_rows(book: zipfile.ZipFile, member: str, shared: list[str]):
+    with book.open(member) as handle:
+        for _, element in ElementTree.iterparse(handle):
+            if element.tag != f"{{{_NS['m']}}}row":
+                continue
+            cells: dict[int, str | None] = {}
+            for cell in element.findall("m:c", _NS):
+                ref = _CELL_REF.match(cell.get("r", ""))
+                index = _column_index(ref.group(1)) if ref else len(cells)
+                cells[index] = _cell_text(cell, shared)
+            width = max(cells) + 1 if cells else 0
+            yield int(element.get("r")), [cells.get(i) for i in range(width)]
+            element.clear()
+
+
 def iter_sheet_rows(path: str, sheet: str):
     """Yield ``(row_no, cells)`` of one sheet, streaming its XML."""
     with zipfile.ZipFile(path) as book:
         paths = _sheet_paths(book)
-        if sheet not in paths:
-            return
-        shared = _shared_strings(book)
-        with book.open(paths[sheet]) as handle:
-            for _, element in ElementTree.iterparse(handle):
-                if element.tag != f"{{{_NS['m']}}}row":
-                    continue
-                cells: dict[int, str | None] = {}
-                for cell in element.findall("m:c", _NS):
-                    ref = _CELL_REF.match(cell.get("r", ""))
-                    index = _column_index(ref.group(1)) if ref else len(cells)
-                    cells[index] = _cell_text(cell, shared)
-                width = max(cells) + 1 if cells else 0
-                yield int(element.get("r")), [cells.get(i) for i in range(width)]
-                element.clear()
+        if sheet in paths:
+            yield from _sheet_rows(book, paths[sheet], _shared_strings(book))
 
 
 class _SheetPartition(InputPartition):
@@ -222,3 +235,94 @@ def read_workbooks(spark: SparkSession, folder: str, model_of_file=model_from_fi
     rows = strip_report_rows(read_raw_rows(spark, workbook_files(folder), strict=True))
     forces, conn, points, sections, groups = (typed_sheet(rows, s, model_of_file) for s in REQUIRED_SHEETS)
     return Sheets(forces, conn, points, sections, groups)
+
+
+def workbook_fault(content: bytes | None) -> str | None:
+    """Why a workbook can't be loaded: it is damaged, or lacks sheets or columns. None if it can.
+
+    All five sheets are read to their ends, so that no file fails after some of its rows were returned.
+    """
+    faults = []
+    try:
+        with zipfile.ZipFile(io.BytesIO(content or b"")) as book:
+            paths, shared = _sheet_paths(book), _shared_strings(book)
+            for sheet, columns in SHEET_COLUMNS.items():
+                if sheet not in paths:
+                    faults.append(f"no sheet {sheet!r}")
+                    continue
+                missing = set(columns.values())
+                for row_no, cells in _sheet_rows(book, paths[sheet], shared):
+                    if row_no == 2:
+                        missing -= set(cells)
+                if missing:
+                    faults.append(f"sheet {sheet!r} lacks the columns {sorted(missing)}")
+    except MemoryError:  # says nothing about the file
+        raise
+    except Exception as error:
+        faults.append(f"can't be read: {error}")
+    return "; ".join(faults) or None
+
+
+def _data_rows(content: bytes) -> Iterator[tuple[str, int, list[str], list[str | None]]]:
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        paths, shared = _sheet_paths(book), _shared_strings(book)
+        for sheet in REQUIRED_SHEETS:
+            header: list[str] = []
+            for row_no, cells in _sheet_rows(book, paths[sheet], shared):
+                if row_no == 2:
+                    header = [c or "" for c in cells]
+                elif row_no >= 4:
+                    yield sheet, row_no, header, cells
+
+
+def _map_files(files: DataFrame, parse: Callable[[bytes | None], Iterator[tuple]], fields: list[pa.Field], schema: str) -> DataFrame:
+    """The rows that ``parse`` makes of each file's content, after the file's id, model and name."""
+    # Parsing costs far more than moving the files, and a few large ones may lie in one partition.
+    n_tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = files.select("file_id", "model_id", "file_name", "content").repartition(n_tasks, "file_id")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                rows = parse(batch.column(3)[i].as_py())
+                while chunk := list(islice(rows, BATCH_ROWS)):
+                    own = [pa.array([batch.column(k)[i].as_py()] * len(chunk), batch.column(k).type) for k in range(3)]
+                    made = [pa.array(values, field.type) for values, field in zip(zip(*chunk), fields)]
+                    yield pa.RecordBatch.from_arrays(own + made, names=batch.schema.names[:3] + [f.name for f in fields])
+
+    return spread.mapInArrow(run, f"{FILE_SCHEMA}, {schema}")
+
+
+def file_rows(files: DataFrame) -> DataFrame:
+    """Data rows of the five sheets of every complete workbook in a table of files, with their sheet's header.
+
+    Returns ``(file_id, model_id, file_name, sheet, row_id, header, cells)``.
+    """
+    def parse(content: bytes | None) -> Iterator[tuple]:
+        return iter(()) if workbook_fault(content) else _data_rows(content)
+
+    texts = pa.list_(pa.string())
+    return _map_files(files, parse, [pa.field("sheet", pa.string()), pa.field("row_id", pa.int64()), pa.field("header", texts), pa.field("cells", texts)],
+                      "sheet string, row_id bigint, header array<string>, cells array<string>")
+
+
+def unread_files(files: DataFrame) -> DataFrame:
+    """Workbooks in a table of files that ``file_rows`` leaves out: ``(file_id, model_id, file_name, reason)``."""
+    def parse(content: bytes | None) -> Iterator[tuple]:
+        reason = workbook_fault(content)
+        return iter([(reason,)] if reason else ())
+
+    return _map_files(files, parse, [pa.field("reason", pa.string())], "reason string")
+
+
+def typed_rows(rows: DataFrame) -> DataFrame:
+    """The rows of all five sheets in one table, told apart by ``sheet``; columns that a sheet doesn't have are null."""
+    titles: dict[str, dict[str, str]] = {}
+    for sheet, columns in SHEET_COLUMNS.items():
+        for name, title in columns.items():
+            titles.setdefault(name, {})[sheet] = title
+    values = []
+    for name, by_sheet in titles.items():
+        value = F.coalesce(*(F.when(F.col("sheet") == sheet, _cell(title)) for sheet, title in by_sheet.items()))
+        values.append((value.try_cast("double") if name in NUMERIC else value).alias(name))
+    return rows.select("file_id", "model_id", "sheet", "row_id", *values)

@@ -105,3 +105,19 @@ def test_workbooks_read_back_and_incomplete_ones_are_errors(spark, tmp_path):
     for name, sheets in (("sheet", {s: r for s, r in full.items() if s != points}), ("column", full | {points: [(2, ["UniqueName", "X", "Y"]), (4, ["1"])]})):
         with pytest.raises(Exception, match="is missing or lacks the columns"):
             book(name, sheets).points.collect()
+
+
+def test_stored_workbook_files_load_beside_damaged_and_incomplete_ones(spark):
+    # Invented workbooks; one is cut off on purpose.
+    full = {s: [(1, ["title"]), (2, list(c.values())[::-1]), (3, [""]), (4, ["7"] * len(c)), (5, ["8"])] for s, c in wb.SHEET_COLUMNS.items()}
+    points = "Point Object Connectivity"
+    contents = [xlsx_bytes(full), xlsx_bytes(full)[:900], xlsx_bytes({s: r for s, r in full.items() if s != points}),
+                xlsx_bytes(full | {points: [(2, ["UniqueName", "X", "Y"]), (4, ["1"])]}), None]
+    files = spark.createDataFrame([(i, f"m{i}", f"book {i}.xlsx", bytearray(c) if c else None) for i, c in enumerate(contents)],
+                                  "file_id bigint, model_id string, file_name string, content binary")
+    rows = wb.typed_rows(wb.file_rows(files))
+    assert {(r.model_id, r.sheet, r.row_id) for r in rows.collect()} == {("m0", s, n) for s in full for n in (4, 5)} and rows.count() == 10
+    first = rows.filter((rows.sheet == points) & (rows.row_id == 4)).first()
+    assert (first.point_id, first.x, first.y, first.z, first.story) == ("7", 7.0, 7.0, 7.0, None)
+    reasons = {r.file_id: r.reason for r in wb.unread_files(files).collect()}
+    assert set(reasons) == {1, 2, 3, 4} and points in reasons[2] and "['Z']" in reasons[3]
