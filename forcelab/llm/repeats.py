@@ -14,7 +14,9 @@ texts, so they are sorted one bucket at a time, with a difference cover:
 3. Each bucket is dealt to tasks by hash and sorted there, which gives the
    smallest ``doc_id`` for each string. Later documents lose these bytes.
 
-Tasks exchange hashes of 48 bits beside those that the part number fixes. The
+Tasks exchange hashes of 48 bits beside those that the part number fixes. These
+only choose candidates in step 1; in step 3, where bytes are removed, 48 bits of
+a second hash go with them, so that different strings don't count as equal. The
 answers are bit masks per document, in the order in which the document's own
 text gives its hashes again, so positions are never shuffled.
 """
@@ -32,7 +34,7 @@ from pyspark.sql import types as T
 
 from forcelab.llm.grouped import from48, low48, map_groups, pack, packed
 from forcelab.llm.stages import stored
-from forcelab.llm.text_arrays import Spans, TextBlock, blocks, covered, mix
+from forcelab.llm.text_arrays import OTHER_VALUES, Spans, TextBlock, blocks, covered, mix
 from forcelab.llm.wordwise import ragged
 
 WIDTH = 50
@@ -69,15 +71,19 @@ class Entries:
         self.labels = labels[self.starts]
         self.parts, self.docs = self.labels // len(block), self.labels % len(block)
         self.ends = np.append(self.starts, len(labels))
-        self.n_docs = len(block)
-
-    def rows(self, keys: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
-        """What goes to each part, as one row."""
+        self.n_docs, self.block, self.width = len(block), block, width
+
+    def rows(self, keys: np.ndarray, doc_ids: np.ndarray, twice: bool = False) -> pa.RecordBatch:
+        """What goes to each part, as one row. ``twice``: with a second hash of each string."""
+        hashes = low48(self.hashes)
+        if twice:
+            others = Spans(self.block, self.positions, self.positions + self.width, self.starts).hashes(OTHER_VALUES)
+            hashes = np.hstack([hashes, low48(others)])
         parts, cuts = np.unique(self.parts, return_index=True)
         cuts = np.append(cuts, len(self.parts))
         return pa.RecordBatch.from_arrays([
             pa.array(parts, pa.int32()), pack(keys[self.docs], cuts), pack(doc_ids[self.docs], cuts),
-            pack(np.diff(self.ends).astype(np.int32), cuts), pack(low48(self.hashes), self.ends[cuts])], names=["part", "keys", "doc_ids", "counts", "hashes"])
+            pack(np.diff(self.ends).astype(np.int32), cuts), pack(hashes, self.ends[cuts])], names=["part", "keys", "doc_ids", "counts", "hashes"])
 
     def marked(self, masks: list[tuple[int, bytes, bytes]]) -> np.ndarray:
         """Positions whose bit is set in the masks: text, parts and bits."""
@@ -113,22 +119,27 @@ def undecided(block: TextBlock, shared: np.ndarray) -> np.ndarray:
     return np.flatnonzero(inside)
 
 
-def shared_by_several(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+def shared_by_several(hashes: list[np.ndarray], docs: np.ndarray) -> np.ndarray:
     """Strings that two or more documents hold."""
     return _against_first(hashes, docs, lambda docs, low, high: low != high)
 
 
-def held_before(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+def held_before(hashes: list[np.ndarray], docs: np.ndarray) -> np.ndarray:
     """Strings that a document with a smaller id holds too."""
     return _against_first(hashes, docs, lambda docs, low, high: docs > low)
 
 
-def _against_first(hashes: np.ndarray, docs: np.ndarray, decide: Callable) -> np.ndarray:
-    order = np.argsort(hashes, kind="stable")
+def _against_first(hashes: list[np.ndarray], docs: np.ndarray, decide: Callable) -> np.ndarray:
+    """``hashes``: one or more of each string; strings are equal if all of them are."""
+    order = np.argsort(hashes[0], kind="stable")
+    new = [np.diff(h[order]) != 0 for h in hashes]
+    if (new[-1] & ~new[0]).any():  # different strings with an equal first hash lie mixed
+        order = np.lexsort(hashes[::-1])
+        new = [np.diff(h[order]) != 0 for h in hashes]
     sorted_docs = docs[order]
-    starts = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
-    sizes = np.diff(np.append(starts, len(hashes)))
-    out = np.empty(len(hashes), bool)
+    starts = np.flatnonzero(np.concatenate([[True], np.logical_or.reduce(new)]))
+    sizes = np.diff(np.append(starts, len(docs)))
+    out = np.empty(len(docs), bool)
     out[order] = decide(sorted_docs, np.repeat(np.minimum.reduceat(sorted_docs, starts), sizes), np.repeat(np.maximum.reduceat(sorted_docs, starts), sizes))
     return out
 
@@ -138,7 +149,9 @@ def answers(segments: DataFrame, decide: Callable, n_tasks: int, n_owners: int)
     def sort(table: pa.Table) -> Iterator[pa.RecordBatch]:
         part, counts = table.column("part")[0].as_py(), packed(table.column("counts"), np.int32)
         keys = packed(table.column("keys"), np.int64)
-        marks = decide(from48(packed(table.column("hashes"), np.uint8)), np.repeat(packed(table.column("doc_ids"), np.int64), counts))
+        cells = packed(table.column("hashes"), np.uint8).reshape(int(counts.sum()), -1)
+        hashes = [from48(cells[:, i:i + 6].ravel()) for i in range(0, cells.shape[1], 6)]
+        marks = decide(hashes, np.repeat(packed(table.column("doc_ids"), np.int64), counts))
         firsts = np.cumsum(counts) - counts
         told = np.flatnonzero(np.add.reduceat(marks, firsts))
         if not len(told):
@@ -207,7 +220,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece, texts in blocks(batches, 2):
                 own = suffixes(TextBlock.of(texts), piece.column(3), piece.column(4), number * n_tasks, (number + 1) * n_tasks)
-                yield own.rows(*columns(piece, 0, 1))
+                yield own.rows(*columns(piece, 0, 1), twice=True)
         return run
 
     ranks = stored(answers(rows.mapInArrow(samples, SEGMENTS), shared_by_several, n_tasks, n_owners), "cover_ranks")

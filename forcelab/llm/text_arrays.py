@@ -46,6 +46,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+#: For a second hash, where 64 bits are too few to tell all strings apart.
+OTHER_VALUES = mix(np.arange(257, 513, dtype=np.uint64) * np.uint64(_BASE))
 
 
 @lru_cache(maxsize=1)
@@ -130,12 +132,12 @@ class Spans:
         """The index of the text that holds each span."""
         return np.repeat(np.arange(len(self.block)), self.counts)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each span's bytes."""
+    def hashes(self, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+        """A 64-bit hash of each span's bytes. ``values``: a number for each byte value."""
         data = self.block.data
         up, down = _powers(1 << max(20, int(len(data)).bit_length()))
         total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=total[1:])
+        np.cumsum(values[data] * up[:len(data)], out=total[1:])
         return mix((total[self.ends] - total[self.starts]) * down[self.starts] + (self.ends - self.starts).astype(np.uint64))
 
     def total(self, values: np.ndarray) -> np.ndarray:
