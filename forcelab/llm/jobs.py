@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forcelab.llm import decontaminate, pieces, quality, repeats, secrets, shards, similarity, token_files, warc
+from forcelab.llm import decontaminate, page_text, pieces, quality, repeats, secrets, shards, similarity, token_files, warc
 from forcelab.session import scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -85,3 +85,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         number("page").alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"), F.col("response.type").alias("record_type"),
         number("refers-to-page").alias("refers_to"), F.col("response.target_uri").alias("url"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page, without menus, notices and other page furniture."""
+    pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html")
+    return page_text.extract_text(pages).select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))

@@ -89,7 +89,10 @@ class TextBlock:
 
     def runs(self, inside: np.ndarray) -> Spans:
         """The longest runs of bytes that the lookup table ``inside`` holds; no run crosses a text's end."""
-        member = inside[self.data]
+        return self.marked(inside[self.data])
+
+    def marked(self, member: np.ndarray) -> Spans:
+        """The longest runs of bytes for which ``member`` is true; no run crosses a text's end."""
         before, after = np.zeros_like(member), np.zeros_like(member)
         before[1:], after[:-1] = member[:-1], member[1:]
         edges = self.offsets[1:-1]
