@@ -125,12 +125,13 @@ def near_pairs(words: DataFrame) -> DataFrame:
     met = side("a", keys).join(side("b", keys.filter("own")), "key").filter(
         # Words with equal reduced forms meet from both sides.
         "not a_own or a_id < b_id")
-    short = met.filter("a_word is not null and b_word is not null")
-    texts = numbered.filter(F.char_length("word") >= CARRIED_CHARS).select("id", "word")
-    long = met.filter("a_word is null or b_word is null").drop("a_word", "b_word").join(
-        texts.toDF("a_id", "a_word"), "a_id").join(texts.toDF("b_id", "b_word"), "b_id")
+    # Written first, so that Spark knows its size: as a rule it is empty or small enough to send to all tasks.
+    texts = stored(numbered.filter(F.char_length("word") > CARRIED_CHARS).select("id", F.col("word").alias("text")), "long_words")
+    for side_name in "ab":
+        found = texts.select(F.col("id").alias(f"{side_name}_id"), "text")
+        met = met.join(found, f"{side_name}_id", "left").withColumn(f"{side_name}_word", F.coalesce(f"{side_name}_word", "text")).drop("text")
     # The distance is -1 where it exceeds the limit.
-    return short.unionByName(long).filter(F.levenshtein("a_word", "b_word", 1) == 1).select(
+    return met.filter(F.levenshtein("a_word", "b_word", 1) == 1).select(
         F.col("a_word").alias("a"), "a_n", F.col("b_word").alias("b"), "b_n")
 
 
