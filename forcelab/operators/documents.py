@@ -2,7 +2,7 @@
 
 A design file is a preamble, then blocks: ``@Object@<name>@`` names a block,
 ``@Table@...`` opens its data, ``@EndTable@`` emits the data read since the
-last marker line as one table of that block. Tables of the five
+last object or end line as one table of that block. Tables of the five
 ``S-CONCRETE`` tabular objects hold a header and rows; all others hold
 tab-separated key/value pairs, several per line.
 
@@ -70,9 +70,9 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``(doc_id, text)``. Roles: object, table, end, data (inside an
     open table), preamble (before the first object) or dropped. Extra columns
-    used by later steps: ``seg`` numbers the marker lines, so that data lines
-    share the ``seg`` of the marker that opened them and an end line closes
-    the data of ``seg - 1``; ``object_line`` and ``table_line`` are the raw
+    used by later steps: ``seg`` counts object and end lines, so that all data
+    lines between two of them share it, however many table lines lie between,
+    and an end line closes the data of ``seg - 1``; ``object_line`` and ``table_line`` are the raw
     marker lines an emitted table is written back with.
     """
     lines = docs.select("doc_id", F.posexplode(split_lines(F.col("text"))).alias("line_no", "raw"))
@@ -87,13 +87,12 @@ def document_lines(docs: DataFrame) -> DataFrame:
     )
     upto = Window.partitionBy("doc_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy("doc_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    is_marker = F.col("marker").isNotNull()
     staged = named.select(
         "*",
         F.sum(F.when(F.col("marker") == "object", 1).otherwise(0)).over(upto).cast("int").alias("block_no"),
         F.last("own_name", ignorenulls=True).over(upto).alias("object_name"),
         F.last("marker", ignorenulls=True).over(before).alias("prev_marker"),
-        F.sum(F.when(is_marker, 1).otherwise(0)).over(upto).cast("int").alias("seg"),
+        F.sum(F.when(F.col("marker").isin("object", "end"), 1).otherwise(0)).over(upto).cast("int").alias("seg"),
         F.last(F.when(F.col("marker") == "object", F.col("raw")), ignorenulls=True).over(upto).alias("last_object"),
         F.last(F.when(F.col("marker").isin("object", "table"), F.struct(F.col("marker"), F.col("raw"))),
                ignorenulls=True).over(upto).alias("last_head"),

@@ -126,6 +126,26 @@ def numeric_profile(rows: DataFrame, columns=NUMERIC_REPORT_COLUMNS) -> DataFram
     return out.withColumn("step", step)
 
 
+#: Sheet rows whose values one task numbers.
+RANGE_ROWS = 1 << 16
+
+
+def _numbered(values: DataFrame) -> DataFrame:
+    """``position`` of each value among those of its model and column, by ``first_row_id``, then text.
+
+    Values are numbered within ranges of sheet rows, and the counts of the
+    earlier ranges are added, so no task sees all names of a large model.
+    """
+    column = ["model_id", "column_name"]
+    ranged = values.withColumn("rows", F.floor(F.col("first_row_id") / RANGE_ROWS))
+    own = Window.partitionBy(*column, "rows").orderBy("first_row_id", _binary("column_value"))
+    earlier = Window.partitionBy(*column).orderBy("rows").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(*column, "rows").count()
+    before = counts.select(*column, "rows", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    numbered = ranged.withColumn("own", F.row_number().over(own)).join(before, [*column, "rows"])
+    return numbered.select(*values.columns, (F.col("own") + F.col("before")).cast("int").alias("position"))
+
+
 def value_profile(rows: DataFrame, columns=TEXT_REPORT_COLUMNS) -> DataFrame:
     """Per model and text column: distinct values in order of first appearance."""
     stacked = F.array(*(
@@ -137,8 +157,7 @@ def value_profile(rows: DataFrame, columns=TEXT_REPORT_COLUMNS) -> DataFrame:
         .groupBy("model_id", "column_name", "column_value")
         .agg(F.min("row_id").alias("first_row_id"))
     )
-    order = Window.partitionBy("model_id", "column_name").orderBy("first_row_id", _binary("column_value"))
-    return values.withColumn("position", F.row_number().over(order).cast("int"))
+    return _numbered(values)
 
 
 def numeric_profile_lean(records: DataFrame, ends: DataFrame, columns=NUMERIC_REPORT_COLUMNS) -> DataFrame:
@@ -194,5 +213,4 @@ def value_profile_lean(records: DataFrame, connectivity: DataFrame, sections: Da
     values = (record_values.unionByName(groups).unionByName(points).unionByName(section_values)
               .filter(F.col("column_value").isNotNull())
               .groupBy("model_id", "column_name", "column_value").agg(F.min("row_id").alias("first_row_id")))
-    order = Window.partitionBy("model_id", "column_name").orderBy("first_row_id", _binary("column_value"))
-    return values.withColumn("position", F.row_number().over(order).cast("int"))
+    return _numbered(values)

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from forcelab.operators.envelopes import combine_aggs
 from forcelab.session import shared_dir
 
-MAX_ROUNDS = 200
-
 
 def _node(kind: int, name) -> F.Column:
     return F.struct(F.lit(kind).alias("kind"), name.alias("name"))
@@ -51,42 +49,40 @@ def _jump(labels: DataFrame) -> DataFrame:
         "model_id", "node", F.least(F.col("label"), F.coalesce("up", "label")).alias("label"))
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(model_id, node, label)``: the smallest node of each node's component.
 
     Hook and shortcut: each round, every label that touches a smaller label
     across an edge is re-pointed to the smallest such label (so whole trees
     merge at once), then two pointer-jumping steps flatten the result. Labels
     only decrease and always name a node of the same component, so when no
-    edge joins two labels, each component carries its smallest node. Rounds
-    grow with the logarithm of the component size, not its length.
+    edge joins two labels, each component carries its smallest node. This always
+    happens, as each round lowers at least one label; rounds grow with the logarithm of the component size, not its length.
     """
     shared_dir(nodes.sparkSession)
     links = edges.repartition("model_id", "a").checkpoint()
     labels = nodes.checkpoint().select("model_id", "node", F.col("node").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         la = labels.select("model_id", F.col("node").alias("a"), F.col("label").alias("la"))
         lb = labels.select("model_id", F.col("node").alias("b"), F.col("label").alias("lb"))
         pairs = links.join(la, ["model_id", "a"]).join(lb, ["model_id", "b"]).filter(F.col("la") != F.col("lb"))
         hooks = pairs.groupBy("model_id", F.greatest("la", "lb").alias("label")).agg(
             F.min(F.least("la", "lb")).alias("to")).checkpoint()
         if hooks.isEmpty():
-            return _flatten(labels, max_rounds)
+            return _flatten(labels)
         hooked = labels.join(hooks, ["model_id", "label"], "left").select(
             "model_id", "node", F.coalesce("to", "label").alias("label"))
         labels = _jump(_jump(hooked)).repartition("model_id", "node").checkpoint()
-    raise RuntimeError(f"stack labels did not settle within {max_rounds} rounds")
 
 
-def _flatten(labels: DataFrame, max_rounds: int) -> DataFrame:
+def _flatten(labels: DataFrame) -> DataFrame:
     """Pointer-jump until every label is its own label."""
-    for _ in range(max_rounds):
+    while True:
         up = labels.select("model_id", F.col("node").alias("label"), F.col("label").alias("up"))
         pending = labels.join(up, ["model_id", "label"]).filter(F.col("up") != F.col("label"))
         if pending.isEmpty():
             return labels
         labels = _jump(labels).repartition("model_id", "node").checkpoint()
-    raise RuntimeError(f"stack labels did not settle within {max_rounds} rounds")
 
 
 def column_stacks(connectivity: DataFrame) -> DataFrame:

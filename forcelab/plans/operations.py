@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forcelab.operators import approx, quality, requests, stacks
+from forcelab.operators import approx, corners, quality, requests, stacks
 from forcelab.operators import design as dsg
 from forcelab.operators import generate as gen
 from forcelab.operators import envelopes as env
@@ -74,6 +74,11 @@ def load_takedown(spark: SparkSession, root: str) -> DataFrame:
     return stacks.load_takedown(mst.coerce_forces(read_table(spark, root, "column_forces")), read_table(spark, root, "column_connectivity"))
 
 
+def critical_design_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Per element, the few load records at the outer corners of its axial force and moment range."""
+    return corners.critical_design_loads(mst.coerce_columns(read_table(spark, root, "column_forces")))
+
+
 def _status(spark: SparkSession, root: str) -> DataFrame:
     return requests.request_status(read_table(spark, root, "export_requests"), read_table(spark, root, "column_forces"),
                                    read_table(spark, root, "design_templates"))

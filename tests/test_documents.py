@@ -17,13 +17,17 @@ LINES = [
 ROLES = ["preamble", "object", "table", "data", "data", "end", "dropped", "end", "object", "table", "data", "data", "data", "data", "end",
          "object", "table", "data"]
 BLOCKS = [0] + [1] * 7 + [2] * 7 + [3] * 3
+#: Blocks that open their table twice.
+TWICE_OPENED = ["@Object@General@", "@Table@1@", "a\t1", "@Table@2@", "b\t2", "@EndTable@",
+                f"@Object@{LOADS}@", "@Table@1@", "LC\tN", "@Table@1@", "1\t5", "@EndTable@"]
 
 
 @pytest.fixture(scope="module")
 def root(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("documents"))
     rows = [(1, "M", "M/g/a.SCO", datetime.datetime(2024, 1, 1), bytearray("".join(f"{line}\r\n" for line in LINES), "latin-1")),
-            (2, "M", "M/g/b.SCO", datetime.datetime(2024, 1, 1), bytearray())]
+            (2, "M", "M/g/b.SCO", datetime.datetime(2024, 1, 1), bytearray()),
+            (3, "M", "M/g/c.SCO", datetime.datetime(2024, 1, 1), bytearray("".join(f"{line}\r\n" for line in TWICE_OPENED), "latin-1"))]
     schema = "doc_id bigint, model_id string, path string, modified_at timestamp, content binary"
     spark.createDataFrame(rows, schema).write.parquet(f"{folder}/design_files.parquet")
     return folder
@@ -49,6 +53,17 @@ def test_a_stray_end_line_gives_an_empty_table_and_an_open_block_none(spark, roo
         (1, "General", "kv", 2), (2, "General", "kv", 0), (3, LOADS, "tabular", 4)]
 
 
+def test_a_second_table_line_loses_nothing(spark, root):
+    def found(job, *columns):
+        return sorted(tuple(r) for r in job(spark, root).filter("doc_id = 3").select(*columns).collect())
+
+    assert found(documents.document_objects, "table_no", "n_data_lines") == [(1, 2), (2, 2)]
+    assert found(documents.document_params, "param_key", "int_value") == [("a", 1), ("b", 2)]
+    assert found(documents.document_loads, "row_no", "column_name", "int_value") == [(1, "LC", 1), (1, "N", 5)]
+    text = export.assemble_documents(spark, root).filter("doc_id = 3").first().text.split("\r\n")
+    assert [line for line in text if line[:1] != "@"] == ["a\t1", "b\t2", "LC\tN", "1\t5", ""]
+
+
 def test_the_last_value_of_a_repeated_key_counts(spark, root):
     found = rows(documents.document_params(spark, root), "param_key", "key_order", "line_no", "raw_value", "kind", "int_value", "float_value", "text_value")
     assert found == [("B", 1, 3, "400", "int", 400, None, None), ("H", 2, 3, " 2.5", "float", None, 2.5, None), ("Tail", 3, 3, "", "text", None, None, "")]
