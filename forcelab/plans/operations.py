@@ -29,7 +29,7 @@ def rejected_workbooks(spark: SparkSession, root: str) -> DataFrame:
 
 def strip_report_rows(spark: SparkSession, root: str) -> DataFrame:
     """Data rows of every complete workbook file, with their sheet's header and without title and units."""
-    return wb.file_rows(read_table(spark, root, "workbook_files"))
+    return wb.parse_files(read_table(spark, root, "workbook_files")).rows
 
 
 def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +39,7 @@ def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
 
 def unread_workbook_files(spark: SparkSession, root: str) -> DataFrame:
     """Workbook files that are damaged or lack a sheet or column, with the reason."""
-    return wb.unread_files(read_table(spark, root, "workbook_files"))
+    return wb.parse_files(read_table(spark, root, "workbook_files")).unusable
 
 
 def force_data_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from forcelab.plans import analysis
 from forcelab.plans.analysis import master_rows
 from forcelab.plans.export import generate_design_files
 from forcelab.schema import LOOKUP_IDS, REPORT_COLUMNS
-from forcelab.session import scratch_path
+from forcelab.session import scratch_path, stored
 from forcelab.sources.tables import read_table
 from forcelab.sinks import files as sink
 
@@ -23,17 +23,10 @@ def _manifest(spark: SparkSession, status: DataFrame, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/_manifest")
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """Rows computed once, to be both written as files and returned."""
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def governing_rows_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One CSV file of governing rows per model; returns the governing rows."""
     out = out or scratch_path(spark, "governing_rows_csv")
-    governing = _stored(analysis.governing_rows(spark, root), "governing_rows")
+    governing = stored(analysis.governing_rows(spark, root), "governing_rows")
     models = read_table(spark, root, "column_forces").select("model_id")
     _manifest(spark, sink.governing_csv_files(governing, models, out), out)
     return governing
@@ -47,7 +40,7 @@ def picked_cells_csv(spark: SparkSession, root: str, positions=(2, 0), titles=("
     """
     out = out or scratch_path(spark, "picked_cells_csv")
     names = {title: name for name, title in sink.GOVERNING_TITLES.items()}
-    picked = _stored(flt.pick_cells(analysis.governing_rows(spark, root), positions, [names[t] for t in titles or ()]), "picked_cells")
+    picked = stored(flt.pick_cells(analysis.governing_rows(spark, root), positions, [names[t] for t in titles or ()]), "picked_cells")
     shown = {name: sink.GOVERNING_TITLES[name] for name in picked.columns[2:]}
     _manifest(spark, sink.model_csv_files(picked, "line_no", shown, out), out)
     return picked
@@ -56,8 +49,8 @@ def picked_cells_csv(spark: SparkSession, root: str, positions=(2, 0), titles=("
 def selection_csv(spark: SparkSession, root: str, groups=("Core",), out: str | None = None) -> DataFrame:
     """CSV report per model of the selected master rows, in source order."""
     out = out or scratch_path(spark, "selection_csv")
-    chosen = _stored(flt.filter_forces(master_rows(spark, root), groups), "selection")
-    sink.report_csv(chosen, out, ["row_id", *LOOKUP_IDS])
+    chosen = stored(flt.filter_forces(master_rows(spark, root), groups), "selection")
+    _manifest(spark, sink.report_csv(chosen, out, ["row_id", *LOOKUP_IDS]), out)
     return chosen.select("model_id", "row_id", *(name for name, _ in REPORT_COLUMNS))
 
 

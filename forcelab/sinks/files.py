@@ -10,6 +10,10 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 import pyarrow as pa
@@ -63,19 +67,38 @@ def governing_csv_files(governing: DataFrame, models: DataFrame, out: str) -> Da
     return model_csv_files(models.select("model_id").distinct().join(governing, "model_id", "left"), "metric_order", GOVERNING_TITLES, out)
 
 
-def report_csv(rows: DataFrame, out: str, order: list[str]) -> None:
-    """Write report rows as one CSV file per model under ``<out>/model_id=<id>/``.
+#: Fields as spreadsheets expect them: quotes doubled, spaces kept, NULL as empty field.
+CSV_FIELDS = {"quote": '"', "escape": '"', "nullValue": "", "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-    Rows are hash-partitioned by model (one task and file per model) and
-    sorted within the task, so each file holds its model's rows in ``order``.
-    Rewriting a model replaces only that model's folder.
+
+def report_csv(rows: DataFrame, out: str, order: list[str]) -> DataFrame:
+    """Write report rows as one CSV file per model, ``<out>/model_id=<id>/report.csv``, in ``order``.
+
+    All tasks turn rows into lines; the one that writes a model's file only
+    copies them, so its memory doesn't grow with the model. Writing a model
+    again replaces its file. Returns ``path``, ``n_rows`` and ``bytes`` of each file.
     """
-    titled = rows.select("model_id", *order, *(F.col(name).alias(title) for name, title in REPORT_COLUMNS))
-    (titled.repartition("model_id").sortWithinPartitions("model_id", *order).drop(*order)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_id")
-     .option("header", True).option("quote", '"').option("escape", '"').option("nullValue", "")
-     .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("encoding", "UTF-8").csv(out))
+    fields = F.struct(*(F.col(name).alias(title) for name, title in REPORT_COLUMNS))
+    lines = rows.select(F.concat(F.lit("model_id="), F.url_encode("model_id")).alias("folder"), *order, F.encode(F.to_csv(fields, CSV_FIELDS), "utf-8").alias("line"))
+    header = csv_text(pd.DataFrame(columns=[title for _, title in REPORT_COLUMNS]))
+
+    def write(batches):
+        for folder, own in groupby(_rows(batches), key=itemgetter("folder")):
+            target, n_rows, size = f"{out}/{folder}/report.csv", 0, len(header)
+            with publishing(target) as stream:
+                stream.write(header)
+                for row in own:
+                    stream.write(row["line"] + b"\n")
+                    n_rows, size = n_rows + 1, size + len(row["line"]) + 1
+            yield pa.RecordBatch.from_pydict({"path": [target], "n_rows": [n_rows], "bytes": [size]})
+
+    ordered = lines.repartition("folder").sortWithinPartitions("folder", *order).select("folder", "line")
+    return ordered.mapInArrow(write, "path string, n_rows bigint, bytes bigint")
+
+
+def _rows(batches) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
 
 
 def placed_files(files: DataFrame) -> DataFrame:
@@ -132,31 +155,52 @@ class _Forward(io.RawIOBase):
         return len(data)
 
 
+class _Archive(zipfile.ZipFile):
+    """A ZIP archive that takes members as other tasks have compressed them."""
+
+    def add(self, name: str, crc: int, size: int, packed: bytes) -> None:
+        member = zipfile.ZipInfo(name)
+        member.compress_type, member.CRC, member.file_size, member.compress_size = zipfile.ZIP_DEFLATED, crc, size, len(packed)
+        member.header_offset = self.fp.tell()
+        self.fp.write(member.FileHeader() + packed)
+        self.filelist.append(member)
+        self.start_dir, self._didModify = self.fp.tell(), True
+
+
+def _deflated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces ``data`` by its checksum, size and compressed bytes."""
+    for batch in batches:
+        crcs, sizes, packed = [], [], []
+        for data in batch.column("data").to_pylist():
+            press = zlib.compressobj(wbits=-zlib.MAX_WBITS)  # without a header of its own
+            crcs.append(zlib.crc32(data))
+            sizes.append(len(data))
+            packed.append(press.compress(data) + press.flush())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(crcs, pa.int64()), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())],
+                                         names=[*batch.schema.names[:4], "crc", "size", "packed"])
+
+
 def bundle_design_archives(files: DataFrame, out: str) -> DataFrame:
     """Pack design files into one ZIP archive per model and group folder, ``<out>/<model>/<group folder>.zip``.
 
-    A task appends its files to the archive as they arrive, so memory doesn't
-    grow with the folder. Returns ``model_id``, ``group_dir``, ``archive_name``,
-    ``n_files`` and ``total_bytes`` before compression.
+    All tasks compress files, however few folders there are; the one that
+    writes an archive only copies their bytes as they arrive. Returns
+    ``model_id``, ``group_dir``, ``archive_name``, ``n_files`` and
+    ``total_bytes`` before compression.
     """
     rows = placed_files(files).filter("data is not null").select(
         "model_id", "group_dir", F.concat("folder", F.lit(".zip")).alias("archive"), "file_name", "data")
-    ordered = rows.repartition("model_id", "group_dir").sortWithinPartitions("model_id", "group_dir", "file_name")
-
-    def members(batches):
-        for batch in batches:
-            yield from batch.to_pylist()
+    spread = rows.repartition("model_id", "group_dir", "file_name").mapInArrow(
+        _deflated, "model_id string, group_dir string, archive string, file_name string, crc bigint, size bigint, packed binary")
+    ordered = spread.repartition("model_id", "group_dir").sortWithinPartitions("model_id", "group_dir", "file_name")
 
     def pack(batches):
-        rows, row = members(batches), None
-        row = next(rows, None)
-        while row:
-            model, group, archive, n_files, total = row["model_id"], row["group_dir"], row["archive"], 0, 0
-            with publishing(f"{out}/{archive}") as stream, zipfile.ZipFile(_Forward(stream), "w", zipfile.ZIP_DEFLATED) as book:
-                while row and (row["model_id"], row["group_dir"]) == (model, group):
-                    book.writestr(zipfile.ZipInfo(row["file_name"]), row["data"], zipfile.ZIP_DEFLATED)
-                    n_files, total = n_files + 1, total + len(row["data"])
-                    row = next(rows, None)
+        for (model, group, archive), own in groupby(_rows(batches), key=itemgetter("model_id", "group_dir", "archive")):
+            n_files = total = 0
+            with publishing(f"{out}/{archive}") as stream, _Archive(_Forward(stream), "w") as book:
+                for row in own:
+                    book.add(row["file_name"], row["crc"], row["size"], row["packed"])
+                    n_files, total = n_files + 1, total + row["size"]
             yield pa.RecordBatch.from_pydict({"model_id": [model], "group_dir": [group], "archive_name": [archive.rpartition("/")[2]],
                                               "n_files": [n_files], "total_bytes": [total]})
 

@@ -1,46 +1,39 @@
 """Reading analysis workbooks (``.xlsx``) into the five typed sheet tables.
 
-Spark has no Excel source, so this module registers a Python data source,
-``forcelab-xlsx``, with one input partition per workbook file and sheet: a
-task opens its file, streams the sheet's XML and yields one row per
-spreadsheet row ``(file_name, sheet, row_no, cells)``. Parallelism therefore
-comes from the number of workbooks and sheets; no workbook passes through the
-Spark driver. The raw rows are then typed with DataFrame operations:
+Workbooks come as a table of files, or lie in a folder on any storage that Spark
+reads. Tasks parse one file at a time and hand on its rows as they come. Each
+file is parsed once, into a staged table: its data rows, and at the end what is
+wrong with it. Only then are the rows of whole files let through, so a file that
+breaks off halfway leaves nothing behind and stops no other.
 
 * row 1 (title) is skipped, row 2 is the header, row 3 (units) is dropped and
   data starts at row 4, keeping the sheet row number as ``row_id``;
 * every named column is looked up by its header text, so column order and
   extra columns do not matter.
-
-Workbooks that are stored as a table of files are parsed from its ``content``
-instead, one file at a time. A file that can't be read or is incomplete gives
-no rows and is listed with the reason; the other files load.
 """
 
 from __future__ import annotations
 
 import io
-import os
 import re
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from forcelab.schema import REQUIRED_SHEETS
+from forcelab.session import stored
 from forcelab.sources.tables import Sheets
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
-RAW_SCHEMA = "file_name string, sheet string, row_no bigint, cells array<string>"
-FILE_SCHEMA = "file_id bigint, model_id string, file_name string"
 # Spreadsheet rows that a task hands on at once.
 BATCH_ROWS = 5000
 
@@ -61,6 +54,8 @@ SHEET_COLUMNS = {
         "object_type": "Object Type", "unique_name": "Object Unique Name", "group_name": "Group Name",
     },
 }
+# Columns that a workbook may lack.
+OPTIONAL = {"Step Type", "Station", "Design Type", "Object Type"}
 NUMERIC = {"station", "length", "x", "y", "z"}
 
 
@@ -98,6 +93,9 @@ def _cell_text(cell, shared: list[str]) -> str | None:
         return None
     if kind == "s":
         return shared[int(value.text)]
+    # Names made of digits are stored as numbers in some files; 12.0 and 1.2E1 are the name 12.
+    if kind in (None, "n") and re.search("[.eE]", value.text) and abs(number := float(value.text)) < 1e15 and number.is_integer():
+        return str(int(number))
     return value.text
 
 
@@ -116,167 +114,54 @@ def _sheet_rows(book: zipfile.ZipFile, member: str, shared: list[str]):
             element.clear()
 
 
-def iter_sheet_rows(path: str, sheet: str):
-    """Yield ``(row_no, cells)`` of one sheet, streaming its XML."""
-    with zipfile.ZipFile(path) as book:
-        paths = _sheet_paths(book)
-        if sheet in paths:
-            yield from _sheet_rows(book, paths[sheet], _shared_strings(book))
-
-
-class _SheetPartition(InputPartition):
-    def __init__(self, path: str, sheet: str):
-        super().__init__((path, sheet))
-        self.path, self.sheet = path, sheet
-
-
-class _WorkbookReader(DataSourceReader):
-    def __init__(self, paths: list[str], sheets: list[str], strict: bool):
-        self.paths, self.sheets, self.strict = paths, sheets, strict
-
-    def partitions(self):
-        return [_SheetPartition(p, s) for p in self.paths for s in self.sheets]
-
-    def read(self, partition):
-        name = os.path.basename(partition.path)
-        missing = set(SHEET_COLUMNS[partition.sheet].values()) if self.strict else set()
-        for row_no, cells in iter_sheet_rows(partition.path, partition.sheet):
-            if row_no == 2:
-                missing -= set(cells)
-            if row_no > 2 and missing:
-                break
-            yield name, partition.sheet, row_no, cells
-        if missing:
-            raise ValueError(f"{name}: sheet {partition.sheet!r} is missing or lacks the columns {sorted(missing)}")
-
-
-class WorkbookSource(DataSource):
-    """``spark.read.format("forcelab-xlsx").option("paths", "a.xlsx,b.xlsx")``."""
-
-    @classmethod
-    def name(cls):
-        return "forcelab-xlsx"
-
-    def schema(self):
-        return RAW_SCHEMA
-
-    def reader(self, schema):
-        paths = [p for p in self.options["paths"].split(",") if p]
-        sheets = self.options.get("sheets", "|".join(REQUIRED_SHEETS)).split("|")
-        return _WorkbookReader(paths, sheets, self.options.get("strict", "false") == "true")
-
-
-def workbook_files(folder: str) -> list[str]:
-    """The ``.xlsx`` files of a folder, sorted by name."""
-    return sorted(os.path.join(folder, f) for f in os.listdir(folder) if f.lower().endswith(".xlsx"))
-
-
-def read_raw_rows(spark: SparkSession, paths: list[str], strict: bool = False) -> DataFrame:
-    """One row per spreadsheet row of the five sheets of every workbook.
-
-    A missing sheet has no rows; with ``strict``, it or a missing column is an error.
-    """
-    spark.dataSource.register(WorkbookSource)
-    return spark.read.format("forcelab-xlsx").option("paths", ",".join(paths)).option("strict", str(strict).lower()).load()
-
-
-def strip_report_rows(raw: DataFrame) -> DataFrame:
-    """Data rows with their sheet's header: ``(file_name, sheet, row_id, header, cells)``.
-
-    Row 1 is a title and row 3 holds units; row 2 is the header and data
-    starts at row 4.
-    """
-    headers = raw.filter(F.col("row_no") == 2).select(
-        "file_name", "sheet", F.transform("cells", lambda c: F.coalesce(c, F.lit(""))).alias("header"))
-    data = raw.filter(F.col("row_no") >= 4)
-    return data.join(headers, ["file_name", "sheet"]).select(
-        "file_name", "sheet", F.col("row_no").alias("row_id"), "header", "cells")
-
-
-def header_check(raw: DataFrame) -> DataFrame:
-    """Workbook sheets whose header row lacks a column the jobs read.
-
-    Returns ``(file_name, sheet, missing_columns)`` for every sheet (of the
-    five) that has a header but misses columns, and for every sheet that has
-    no header row at all (``missing_columns`` then lists all of them).
-    """
-    wanted = F.create_map(*(x for sheet, cols in SHEET_COLUMNS.items()
-                            for x in (F.lit(sheet), F.array(*(F.lit(c) for c in cols.values())))))
-    headers = raw.filter(F.col("row_no") == 2).select("file_name", "sheet", "cells")
-    sheets = raw.select("file_name", "sheet").distinct()
-    joined = sheets.join(headers, ["file_name", "sheet"], "left")
-    missing = F.filter(wanted[F.col("sheet")],
-                       lambda c: ~F.coalesce(F.array_contains(F.col("cells"), c), F.lit(False)))
-    return joined.select("file_name", "sheet", missing.alias("missing_columns")).filter(F.size("missing_columns") > 0)
-
-
 def _cell(name: str):
     position = F.array_position(F.col("header"), name)
     return F.when(position > 0, F.get(F.col("cells"), (position - 1).cast("int")))
 
 
-def typed_sheet(rows: DataFrame, sheet: str, model_of_file) -> DataFrame:
-    """One typed sheet table (``model_id``, ``row_id`` and its named columns)."""
-    columns = []
-    for name, title in SHEET_COLUMNS[sheet].items():
-        value = _cell(title)
-        columns.append((value.try_cast("double") if name in NUMERIC else value).alias(name))
-    return rows.filter(F.col("sheet") == sheet).select(model_of_file(F.col("file_name")).alias("model_id"),
-                                                       "row_id", *columns)
-
-
-def model_from_file(file_name):
-    """Model id from a workbook file name: its name without the extension."""
-    return F.regexp_replace(file_name, r"\.xlsx$", "")
+ROW = [pa.field("sheet", pa.string()), pa.field("row_id", pa.int64()), pa.field("header", pa.list_(pa.string())),
+       pa.field("cells", pa.list_(pa.string())), pa.field("reason", pa.string())]
+ROW_SCHEMA = "file_id bigint, model_id string, file_name string, sheet string, row_id bigint, header array<string>, cells array<string>, reason string"
 
 
-def read_workbooks(spark: SparkSession, folder: str, model_of_file=model_from_file) -> Sheets:
-    """The five sheet tables of every workbook in ``folder``; a missing sheet or column is an error."""
-    rows = strip_report_rows(read_raw_rows(spark, workbook_files(folder), strict=True))
-    forces, conn, points, sections, groups = (typed_sheet(rows, s, model_of_file) for s in REQUIRED_SHEETS)
-    return Sheets(forces, conn, points, sections, groups)
+def workbook_rows(content: bytes | None) -> Iterator[tuple]:
+    """``(sheet, row_id, header, cells, reason)`` of the five sheets' data rows.
 
-
-def workbook_fault(content: bytes | None) -> str | None:
-    """Why a workbook can't be loaded: it is damaged, or lacks sheets or columns. None if it can.
-
-    All five sheets are read to their ends, so that no file fails after some of its rows were returned.
+    A last row with nothing but ``reason`` says why the workbook can't be used:
+    it is damaged, or lacks sheets or columns.
     """
     faults = []
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as book:
             paths, shared = _sheet_paths(book), _shared_strings(book)
             for sheet, columns in SHEET_COLUMNS.items():
-                if sheet not in paths:
-                    faults.append(f"no sheet {sheet!r}")
-                    continue
-                missing = set(columns.values())
-                for row_no, cells in _sheet_rows(book, paths[sheet], shared):
+                missing, header = set(columns.values()) - OPTIONAL, []
+                for row_no, cells in _sheet_rows(book, paths[sheet], shared) if sheet in paths else ():
                     if row_no == 2:
-                        missing -= set(cells)
+                        header = [c or "" for c in cells]
+                        missing -= set(header)
+                    elif row_no >= 4:
+                        yield sheet, row_no, header, cells, None
                 if missing:
-                    faults.append(f"sheet {sheet!r} lacks the columns {sorted(missing)}")
+                    faults.append(f"sheet {sheet!r} is missing or lacks the columns {sorted(missing)}")
     except MemoryError:  # says nothing about the file
         raise
     except Exception as error:
         faults.append(f"can't be read: {error}")
-    return "; ".join(faults) or None
+    if faults:
+        yield None, None, None, None, "; ".join(faults)
+
 
+@dataclass(frozen=True)
+class ParsedFiles:
+    """``rows``: data rows of all usable workbooks with their sheet's header; ``unusable``: the other files, with the reason."""
 
-def _data_rows(content: bytes) -> Iterator[tuple[str, int, list[str], list[str | None]]]:
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
-        paths, shared = _sheet_paths(book), _shared_strings(book)
-        for sheet in REQUIRED_SHEETS:
-            header: list[str] = []
-            for row_no, cells in _sheet_rows(book, paths[sheet], shared):
-                if row_no == 2:
-                    header = [c or "" for c in cells]
-                elif row_no >= 4:
-                    yield sheet, row_no, header, cells
+    rows: DataFrame
+    unusable: DataFrame
 
 
-def _map_files(files: DataFrame, parse: Callable[[bytes | None], Iterator[tuple]], fields: list[pa.Field], schema: str) -> DataFrame:
-    """The rows that ``parse`` makes of each file's content, after the file's id, model and name."""
+def parse_files(files: DataFrame) -> ParsedFiles:
+    """Parse a table of workbook files (``file_id``, ``model_id``, ``file_name``, ``content``), each file once."""
     # Parsing costs far more than moving the files, and a few large ones may lie in one partition.
     n_tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = files.select("file_id", "model_id", "file_name", "content").repartition(n_tasks, "file_id")
@@ -284,35 +169,16 @@ def _map_files(files: DataFrame, parse: Callable[[bytes | None], Iterator[tuple]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                rows = parse(batch.column(3)[i].as_py())
+                rows = workbook_rows(batch.column(3)[i].as_py())
                 while chunk := list(islice(rows, BATCH_ROWS)):
                     own = [pa.array([batch.column(k)[i].as_py()] * len(chunk), batch.column(k).type) for k in range(3)]
-                    made = [pa.array(values, field.type) for values, field in zip(zip(*chunk), fields)]
-                    yield pa.RecordBatch.from_arrays(own + made, names=batch.schema.names[:3] + [f.name for f in fields])
-
-    return spread.mapInArrow(run, f"{FILE_SCHEMA}, {schema}")
-
-
-def file_rows(files: DataFrame) -> DataFrame:
-    """Data rows of the five sheets of every complete workbook in a table of files, with their sheet's header.
-
-    Returns ``(file_id, model_id, file_name, sheet, row_id, header, cells)``.
-    """
-    def parse(content: bytes | None) -> Iterator[tuple]:
-        return iter(()) if workbook_fault(content) else _data_rows(content)
-
-    texts = pa.list_(pa.string())
-    return _map_files(files, parse, [pa.field("sheet", pa.string()), pa.field("row_id", pa.int64()), pa.field("header", texts), pa.field("cells", texts)],
-                      "sheet string, row_id bigint, header array<string>, cells array<string>")
+                    made = [pa.array(values, field.type) for values, field in zip(zip(*chunk), ROW)]
+                    yield pa.RecordBatch.from_arrays(own + made, names=batch.schema.names[:3] + [f.name for f in ROW])
 
-
-def unread_files(files: DataFrame) -> DataFrame:
-    """Workbooks in a table of files that ``file_rows`` leaves out: ``(file_id, model_id, file_name, reason)``."""
-    def parse(content: bytes | None) -> Iterator[tuple]:
-        reason = workbook_fault(content)
-        return iter([(reason,)] if reason else ())
-
-    return _map_files(files, parse, [pa.field("reason", pa.string())], "reason string")
+    staged = stored(spread.mapInArrow(run, ROW_SCHEMA), "workbook_rows")
+    unusable = staged.filter("reason is not null").select("file_id", "model_id", "file_name", "reason")
+    rows = staged.filter("reason is null").join(unusable.select("file_id"), "file_id", "left_anti").drop("reason")
+    return ParsedFiles(rows, unusable)
 
 
 def typed_rows(rows: DataFrame) -> DataFrame:
@@ -326,3 +192,27 @@ def typed_rows(rows: DataFrame) -> DataFrame:
         value = F.coalesce(*(F.when(F.col("sheet") == sheet, _cell(title)) for sheet, title in by_sheet.items()))
         values.append((value.try_cast("double") if name in NUMERIC else value).alias(name))
     return rows.select("file_id", "model_id", "sheet", "row_id", *values)
+
+
+def file_sheets(rows: DataFrame, model_id) -> Sheets:
+    """The five sheet tables of parsed workbooks. ``model_id``: the column that keeps their keys apart."""
+    tables = []
+    for sheet, columns in SHEET_COLUMNS.items():
+        values = [(_cell(title).try_cast("double") if name in NUMERIC else _cell(title)).alias(name) for name, title in columns.items()]
+        tables.append(rows.filter(F.col("sheet") == sheet).select(model_id.alias("model_id"), "row_id", *values))
+    return Sheets(*tables)
+
+
+def folder_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.xlsx`` files of a folder as a table of files; a model is named like its file."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(folder)
+    name = F.url_decode(F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"\+", "%2B"))
+    return files.select(F.xxhash64("path").alias("file_id"), F.regexp_replace(name, r"(?i)\.xlsx$", "").alias("model_id"), name.alias("file_name"), "content")
+
+
+def read_workbooks(spark: SparkSession, folder: str) -> Sheets:
+    """The five sheet tables of every workbook in ``folder``, a path or URI; an unusable workbook is an error."""
+    parsed = parse_files(folder_files(spark, folder))
+    if faults := parsed.unusable.limit(5).collect():
+        raise ValueError("; ".join(f"{f.file_name}: {f.reason}" for f in faults))
+    return file_sheets(parsed.rows, F.col("model_id"))

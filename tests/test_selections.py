@@ -115,9 +115,10 @@ def test_stored_workbook_files_load_beside_damaged_and_incomplete_ones(spark):
                 xlsx_bytes(full | {points: [(2, ["UniqueName", "X", "Y"]), (4, ["1"])]}), None]
     files = spark.createDataFrame([(i, f"m{i}", f"book {i}.xlsx", bytearray(c) if c else None) for i, c in enumerate(contents)],
                                   "file_id bigint, model_id string, file_name string, content binary")
-    rows = wb.typed_rows(wb.file_rows(files))
+    parsed = wb.parse_files(files)
+    rows = wb.typed_rows(parsed.rows)
     assert {(r.model_id, r.sheet, r.row_id) for r in rows.collect()} == {("m0", s, n) for s in full for n in (4, 5)} and rows.count() == 10
     first = rows.filter((rows.sheet == points) & (rows.row_id == 4)).first()
     assert (first.point_id, first.x, first.y, first.z, first.story) == ("7", 7.0, 7.0, 7.0, None)
-    reasons = {r.file_id: r.reason for r in wb.unread_files(files).collect()}
+    reasons = {r.file_id: r.reason for r in parsed.unusable.collect()}
     assert set(reasons) == {1, 2, 3, 4} and points in reasons[2] and "['Z']" in reasons[3]

@@ -136,16 +136,3 @@ def test_select_cells_keeps_pick_order_and_columns(spark):
     out = flt.select_cells(report, picks, ["story", "p"]).orderBy("pick_order").collect()
     assert [(r.row_id, r.story, r.p) for r in out] == [(3, "B1", None), (0, "2F", -100.0)]
     assert out[0].__fields__[-2:] == ["story", "p"]
-
-
-def test_workbook_header_check(spark):
-    from forcelab.sources.workbooks import RAW_SCHEMA, header_check
-
-    # Made-up raw sheet rows: one sheet with a full header, one missing "Length".
-    raw = spark.createDataFrame([
-        ("a.xlsx", "Point Object Connectivity", 2, ["UniqueName", "X", "Y", "Z"]),
-        ("a.xlsx", "Column Object Connectivity", 2, ["Unique Name", "UniquePtI", "UniquePtJ"]),
-        ("a.xlsx", "Column Object Connectivity", 4, ["C1", "p1", "p2"]),
-    ], RAW_SCHEMA)
-    rows = header_check(raw).collect()
-    assert [(r.sheet, r.missing_columns) for r in rows] == [("Column Object Connectivity", ["Length"])]
