@@ -15,10 +15,11 @@ checkpointed to the shared checkpoint folder to keep plans short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forcelab.operators.envelopes import combine_aggs
+from forcelab.schema import METRIC_NAMES
 from forcelab.session import shared_dir
 
 
@@ -101,6 +102,27 @@ def stack_envelope(element_env: DataFrame, stacks: DataFrame) -> DataFrame:
     return joined.groupBy("model_id", "stack_id").agg(F.count(F.lit(1)).alias("elements"), *combine_aggs())
 
 
+def column_schedule(elements: DataFrame, stacks: DataFrame) -> DataFrame:
+    """Each stack from bottom to top as runs of elements with one section, with stories and force extremes.
+
+    ``elements``: element envelopes with ``story`` and ``analysis_section``;
+    those without height ``zi`` are left out. Elements at one height are
+    ordered by name. A section that returns higher up starts a new run.
+    """
+    stack = ["model_id", "stack_id"]
+    upwards = Window.partitionBy(*stack).orderBy("zi", "unique_name")
+    placed = elements.filter("zi is not null").join(stacks.select("model_id", "unique_name", "stack_id"), ["model_id", "unique_name"])
+    # A struct, as a missing section and no element below are both NULL.
+    section = F.struct("analysis_section")
+    starts = ~section.eqNullSafe(F.lag(section).over(upwards))
+    runs = placed.withColumn("starts", starts.cast("int")).withColumn("run_no", F.sum("starts").over(upwards).cast("int"))
+    place, end = F.struct("zi", "unique_name"), F.struct("unique_name", "story")
+    found = runs.groupBy(*stack, "run_no", "analysis_section").agg(
+        F.min_by(end, place).alias("lowest"), F.max_by(end, place).alias("highest"), F.count(F.lit(1)).alias("elements"), *combine_aggs())
+    return found.select(*stack, "run_no", "analysis_section", F.col("lowest.unique_name").alias("from_element"), F.col("lowest.story").alias("from_story"),
+                        F.col("highest.unique_name").alias("to_element"), F.col("highest.story").alias("to_story"), "elements", *METRIC_NAMES)
+
+
 def load_takedown(forces: DataFrame, connectivity: DataFrame) -> DataFrame:
     """Per element and load case: its lowest axial force, that of the elements it supports, and the difference.
 

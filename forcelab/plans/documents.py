@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forcelab.functions.numbers import strip_text
+from forcelab.operators import changes
 from forcelab.operators import documents as doc
 from forcelab.schema import EXPORT_KEYS
 from forcelab.sources.tables import read_table
@@ -122,3 +123,13 @@ def design_corpus_loads(spark: SparkSession, root: str) -> DataFrame:
         pick("Comment", strip_text(F.col("raw_cell"))),
     )
     return wide.join(latest, "doc_id").select("doc_id", "path", "row_no", "lc", "nf", "mfy", "mfz", "comment")
+
+
+def design_file_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each re-export of a design file changed against the version before, with old and new values."""
+    files = read_table(spark, root, "design_files")
+    versions = changes.successive_versions(files)
+    compared = versions.select(F.explode(F.array("doc_id", "previous_doc_id")).alias("doc_id"))
+    _, tables, data = parsed(spark, root, corpus(spark, root).join(compared, "doc_id", "left_semi"))
+    loads = doc.document_rows(data).join(doc.loads_tables(tables), ["doc_id", "table_no"], "left_semi")
+    return changes.version_changes(versions, changes.document_fields(tables, doc.document_params(data), loads))

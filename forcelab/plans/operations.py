@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forcelab.operators import approx, corners, quality, requests, stacks
+from forcelab.functions.numbers import parse_force
+from forcelab.operators import approx, combinations, corners, quality, requests, stacks
 from forcelab.operators import design as dsg
 from forcelab.operators import generate as gen
 from forcelab.operators import envelopes as env
 from forcelab.operators import master as mst
 from forcelab.plans.analysis import element_envelope
 from forcelab.plans.documents import templates
+from forcelab.schema import FORCES
+from forcelab.session import scratch_path
 from forcelab.sources import workbooks as wb
-from forcelab.sources.tables import read_sheets, read_table
+from forcelab.sources.tables import FILE_MASTER_SCHEMA, read_sheets, read_table, read_written
 
 
 def validate_workbooks(spark: SparkSession, root: str) -> DataFrame:
@@ -69,6 +72,43 @@ def stack_envelope(spark: SparkSession, root: str) -> DataFrame:
     return stacks.stack_envelope(elements, column_stacks(spark, root))
 
 
+def column_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Column schedule: each column line from bottom to top, as runs of elements with one section."""
+    by = ["model_id", "unique_name"]
+    records = env.selected_records(read_table(spark, root, "column_forces")).filter("unique_name is not null")
+    stories = records.groupBy(*by).agg(F.min_by(F.struct("story"), "row_id").alias("first")).select(*by, "first.story")
+    sections = read_table(spark, root, "frame_sections").filter("unique_name is not null").groupBy(*by).agg(
+        F.min_by(F.struct("analysis_section"), "row_id").alias("first")).select(*by, "first.analysis_section")
+    elements = element_envelope(spark, root).join(stories, by).join(sections, by, "left")
+    return stacks.column_schedule(elements, column_stacks(spark, root))
+
+
+#: Factored combinations of common load cases.
+COMBINATIONS = {"C1": {"Dead": 1.2, "Live": 1.6}, "C2": {"Dead": 0.9, "Wind X+": -1.0}, "C3": {"Dead": 1.2, "RSX": 1.0}}
+
+
+def combine_load_cases(spark: SparkSession, root: str, factors=COMBINATIONS) -> DataFrame:
+    """Forces of new load combinations at every station of every column, from the analysed cases."""
+    forces = read_table(spark, root, "column_forces")
+    return combinations.combine_load_cases(forces.withColumns({f: parse_force(F.col(f)) for f in FORCES}), factors)
+
+
+def load_workbook_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the master rows of all usable workbook files below ``out`` and return them.
+
+    Files never mix, even those of one model, and loading a file again replaces
+    its rows. ``<out>/unusable`` lists the other files with the reason.
+    """
+    out = out or scratch_path(spark, "workbook_files")
+    files = read_table(spark, root, "workbook_files")
+    parsed = wb.parse_files(files)
+    parsed.unusable.write.mode("overwrite").parquet(f"{out}/unusable")
+    master = mst.build_master(wb.file_sheets(parsed.rows, F.col("file_id").cast("string"))).withColumn("file_id", F.col("model_id").cast("bigint"))
+    rows = master.drop("model_id").join(files.select("file_id", "model_id"), "file_id")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(f"{out}/master")
+    return read_written(spark, f"{out}/master", FILE_MASTER_SCHEMA)
+
+
 def load_takedown(spark: SparkSession, root: str) -> DataFrame:
     """Axial force that each element takes over from the columns above, per load case, and what its own floor adds."""
     return stacks.load_takedown(mst.coerce_forces(read_table(spark, root, "column_forces")), read_table(spark, root, "column_connectivity"))

@@ -64,6 +64,8 @@ MASTER_SCHEMA = _schema(
     ("analysis_section", _S),
 )
 
+FILE_MASTER_SCHEMA = T.StructType([T.StructField("file_id", _L), *MASTER_SCHEMA.fields])
+
 STORY_ENVELOPE_SCHEMA = _schema(
     ("model_id", _S), ("story", _S), ("story_num", _L), ("story_label", _S), ("p_tension", _D),
     ("p_compression", _D), ("t_abs", _D), ("v2_abs", _D), ("v3_abs", _D), ("m2_abs", _D), ("m3_abs", _D),

@@ -87,12 +87,12 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
 def _cell_text(cell, shared: list[str]) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
+        return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t")) or None
     value = cell.find("m:v", _NS)
     if value is None or value.text is None:
         return None
     if kind == "s":
-        return shared[int(value.text)]
+        return shared[int(value.text)] or None
     # Names made of digits are stored as numbers in some files; 12.0 and 1.2E1 are the name 12.
     if kind in (None, "n") and re.search("[.eE]", value.text) and abs(number := float(value.text)) < 1e15 and number.is_integer():
         return str(int(number))
