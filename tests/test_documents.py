@@ -69,6 +69,11 @@ def test_the_last_value_of_a_repeated_key_counts(spark, root):
     assert found == [("B", 1, 3, "400", "int", 400, None, None), ("H", 2, 3, " 2.5", "float", None, 2.5, None), ("Tail", 3, 3, "", "text", None, None, "")]
 
 
+def test_settable_keys_are_found(spark, root):
+    found = {(r.doc_id, r.param_key): (r.found, r.n_tables) for r in documents.update_params_report(spark, root, ("B", "a", "LC", "K")).collect()}
+    assert found == {(d, k): ((d, k) in {(1, "B"), (3, "a")}, int((d, k) in {(1, "B"), (3, "a")})) for d in (1, 2, 3) for k in ("B", "a", "LC", "K")}
+
+
 def test_short_rows_are_filled_and_long_ones_cut(spark, root):
     cells = [(1, "LC", "int", 1, None), (1, "N", "text", None, ""), (1, "Name", "text", None, "Dead"),
              (2, "LC", "int", 2, None), (2, "N", "int", -5, None), (2, "Name", "text", None, "Live")]

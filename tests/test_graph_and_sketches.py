@@ -10,6 +10,7 @@ import pytest
 
 from forcelab.operators import stacks
 from forcelab.plans import analysis, operations, selection
+from forcelab.schema import METRIC_NAMES, REQUIRED_SHEETS
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -55,6 +56,28 @@ def test_column_stacks_match_union_find(spark, root):
     assert got == _stacks_by_union_find(conn)
 
 
+def test_stack_envelopes_are_extremes_of_their_elements(spark, root):
+    stack_of = _stacks_by_union_find(pq.read_table(f"{root}/column_connectivity.parquet").to_pandas())
+    want = defaultdict(list)
+    for r in analysis.element_envelope(spark, root).collect():
+        if (r.model_id, r.unique_name) in stack_of:
+            want[r.model_id, stack_of[r.model_id, r.unique_name][0]].append(r)
+    found = {(r.model_id, r.stack_id): r for r in operations.stack_envelope(spark, root).collect()}
+    assert set(found) == set(want)
+    for key, elements in want.items():
+        assert found[key].elements == len(elements)
+        for name in METRIC_NAMES:
+            values = [e[name] for e in elements if e[name] is not None]
+            assert found[key][name] == ((min if name == "p_compression" else max)(values) if values else None)
+
+
+def test_rejected_workbooks_name_the_missing_sheets(spark, root):
+    books = pq.read_table(f"{root}/workbooks.parquet").to_pandas()
+    missing = {m: [s for s in REQUIRED_SHEETS if s not in list(sheets if sheets is not None else ())] for m, sheets in zip(books.model_id, books.sheets)}
+    found = {r.model_id: (r.missing_sheets, r.reason) for r in operations.rejected_workbooks(spark, root).collect()}
+    assert found == {m: (names, "missing sheets: " + "; ".join(names)) for m, names in missing.items() if names}
+
+
 def test_quantiles_within_rank_tolerance(spark, root):
     exact = analysis.coerce_forces(spark, root).toPandas()
     exact = exact[exact["story"].notna()]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forcelab.plans import analysis, export, operations, reports
 from forcelab.sinks import files as sink
-from forcelab.sources.tables import read_table
+from forcelab.sources.tables import read_sheets, read_table, write_sheets
 from forcelab.streaming import ingest
 
 
@@ -97,6 +97,20 @@ def test_streams_read_tables_stored_as_folders(spark, root, tmp_path):
     assert served.count() == operations.process_export_requests(spark, root).count() > 0
 
 
+def test_streams_read_only_the_models_of_a_batch(spark, data_root, tmp_path):
+    root, folder, out = f"{data_root}/sf0.001", str(tmp_path / "tables"), str(tmp_path / "out")
+    write_sheets(read_sheets(spark, root), folder)
+    read_table(spark, root, "workbooks").write.parquet(f"{folder}/workbooks.parquet")
+    sheets = read_sheets(spark, folder)
+    models = ingest._accepted_models(spark, read_table(spark, folder, "workbooks").limit(2), out)
+    plan = sheets.for_models(models).forces._jdf.queryExecution().toString()
+    assert "dynamicpruningexpression(model_id" in plan.replace("`", "")
+    accepted = operations.validate_workbooks(spark, root).filter("accepted").select("model_id")
+    want = analysis.master_rows(spark, root).join(accepted, "model_id", "left_semi")
+    got = ingest.incremental_workbook_ingest(spark, folder, out)
+    assert got.count() == want.count() > 0 and got.exceptAll(want.select(*got.columns)).count() == 0
+
+
 def _split_arrivals(spark, root, folder, table, order):
     """Copy a table as several files, in arrival order, into ``folder``."""
     rows = read_table(spark, root, table).orderBy(order).toPandas()
