@@ -17,6 +17,8 @@ from forcelab.operators.master import with_endpoints
 from forcelab.schema import DEFAULT_GROUP, LOOKUP_IDS, METRICS, Metric
 from forcelab.session import stored
 
+#: Sheet rows whose extremes are kept apart to find governing records.
+RANGE_ROWS = 1 << 10
 COORDS = ("xi", "yi", "zi", "xj", "yj", "zj")
 GOVERNING_COLUMNS = (
     "row_id", "story", "unique_name", "group_name", "output_case", "p", "t", "v2", "m3", "v3", "m2",
@@ -376,20 +378,26 @@ def governing_rows_lean(forces: DataFrame, connectivity: DataFrame, points: Data
                         group_lists: DataFrame, metrics=METRICS) -> DataFrame:
     """``governing_rows`` with lookup row ids, from winning records plus their element's first lookups.
 
-    The extremes come first, as plain numbers that Spark aggregates by hash;
-    then the first record that has each; then these records, at most seven per
-    model, are fetched and joined to the element lookups. Force rows are
-    scanned three times, but never sorted or shuffled.
+    The extremes of each range of sheet rows come first, as plain numbers that
+    Spark aggregates by hash. They tell which ranges hold a model's first
+    record of each extreme; only these, at most seven per model, are read in
+    full. Force rows are never sorted or shuffled.
     """
-    records = selected_records(forces)
-    extremes = stored(records.groupBy("model_id").agg(*metric_aggs(metrics)), "force_extremes")
-    attained = {m.name: (F.abs(F.col(m.force)) if m.kind == "abs_max" else F.col(m.force)) == F.col(m.name) for m in metrics}
-    first = records.join(extremes, "model_id").groupBy("model_id").agg(
-        *(F.min(F.when(attained[m.name], F.col("row_id"))).alias(m.name) for m in metrics))
-    labels = F.array(*(F.struct(F.lit(m.order).alias("metric_order"), F.lit(m.label).alias("maximum_type"), F.col(m.name).alias("row_id")) for m in metrics))
-    winners = stored(first.select("model_id", F.inline(labels)).filter("row_id is not null"), "governing_records")
-    # Repeated sheet rows are copies.
-    won = records.join(winners, ["model_id", "row_id"]).dropDuplicates(["model_id", "metric_order"])
+    rows = F.floor(F.col("row_id") / RANGE_ROWS)
+    ranges = selected_records(forces).groupBy("model_id", rows.alias("rows")).agg(*metric_aggs(metrics))
+    first = []
+    for m in metrics:
+        value = F.col(m.name)
+        first.append(F.min_by("rows", F.when(value.isNotNull(), F.struct(value if m.kind == "min_neg" else -value, "rows"))))
+    holding = stored(ranges.groupBy("model_id").agg(F.array_distinct(F.array_compact(F.array(*first))).alias("rows")).select("model_id", F.explode("rows").alias("rows")),
+                     "governing_ranges")
+    records = selected_records(forces.withColumn("rows", rows).join(holding, ["model_id", "rows"]))
+    payload = F.struct(*RECORD_COLUMNS, "p", "t", "v2", "v3", "m2", "m3")
+    picks = records.groupBy("model_id").agg(*(_record_pick(m, payload).alias(f"w{m.order}") for m in metrics))
+    stacked = F.array(*(F.struct(F.lit(m.order).alias("metric_order"), F.lit(m.label).alias("maximum_type"),
+                                 F.col(f"w{m.order}").alias("row")) for m in metrics))
+    won = picks.select(F.inline(stacked)).filter(F.col("row").isNotNull()).select(
+        "metric_order", "maximum_type", "row.*")
     lookups = element_first_lookups(connectivity, points, sections, group_lists)
     joined = won.join(lookups, ["model_id", "unique_name"], "left")
     c = F.col("c")
