@@ -19,10 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from forcelab.llm.text_arrays import add_columns
-from forcelab.llm.wordwise import WordwiseEncoder, ragged
+from forcelab.llm.wordwise import WordwiseEncoder, joined, ragged
 
 MARKER = "▁"
 #: Three libraries hold parts of each block here, so blocks are smaller than elsewhere, and so is the store of words.
@@ -94,7 +94,7 @@ class PieceModel:
             raise ValueError("only unigram and BPE models can be encoded")
         built = Tokenizer(model)
         steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
-        steps += [normalizers.Strip(), normalizers.Replace(" {2,}", " ")] if self.trims else []
+        steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")] if self.trims else []
         steps += [normalizers.Prepend(MARKER)] if self.dummy_prefix else []
         built.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
         built.decoder = decoders.Sequence([decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse(),
@@ -123,15 +123,19 @@ class PieceEncoder(WordwiseEncoder):
         self.lead = int(model.dummy_prefix)
         super().__init__(model.tokenizer(), sizes, len(MARKER.encode()), lone_first=False, by_word=model.cuts_at_spaces, max_words=MAX_WORDS)
 
-    def agreed(self, texts: list[str], ids: list[np.ndarray]) -> list[np.ndarray]:
-        for i, wanted in enumerate(self.original.encode(texts, num_threads=1)):
-            if ids[i].tolist() != wanted:
-                self.differences += 1
-                ids[i] = np.array(wanted, np.int32)
-        return ids
+    def agreed(self, texts: list[str], ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What SentencePiece makes of the texts; counts those for which that differs."""
+        wanted, sizes = joined(self.original.encode(texts, num_threads=1))
+        if not (np.array_equal(sizes, lengths) and np.array_equal(wanted, ids)):
+            own, theirs = (np.split(x, np.cumsum(n)[:-1]) for x, n in ((ids, lengths), (wanted, sizes)))
+            self.differences += sum(not np.array_equal(a, b) for a, b in zip(own, theirs))
+        return wanted, sizes
 
-    def words(self, words: list[str]) -> list[np.ndarray]:
-        return self.agreed(words, super().words(words))
+    def words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return self.agreed(words, *super().words(words))
+
+    def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return self.agreed(texts, *super().whole(texts))
 
     def spelled(self, ids: np.ndarray, first: np.ndarray) -> list[bytes]:
         """The bytes that each text's ids stand for, put together from the pieces without decoding one by one."""

@@ -35,6 +35,8 @@ from forcelab.sinks.storage import locate, publishing
 MAGIC = b"IDPLANE1"
 FOOTER = struct.Struct("<QQB8s")
 BLOCK_IDS = 1 << 16
+#: Texts encoded at once; larger blocks repeat more of their words.
+ENCODED_BYTES = 2 << 20
 BYTE_PLANES, BIT_PLANES = 4, 32
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 BLOCKS = pa.schema([("offset", pa.int64()), ("n_ids", pa.int64()), ("plane_bytes", pa.list_(pa.int32()))])
@@ -173,7 +175,7 @@ def write_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int, text: s
         path, n_docs, n_tokens = f"{folder}/ids-{number:06d}.planes", 0, 0
         with publishing(path) as stream:
             writer = IdWriter(stream, planes)
-            for piece, texts in blocks((b for part in ([first], batches) for b in part), 1):
+            for piece, texts in blocks((b for part in ([first], batches) for b in part), 1, ENCODED_BYTES):
                 ids, starts = encoder.encode(texts)
                 writer.add(piece.column(0), np.diff(starts) + 1, np.insert(ids, starts[1:], end_id).astype("<u4"))
                 n_docs, n_tokens = n_docs + len(texts), n_tokens + len(ids) + len(texts)
