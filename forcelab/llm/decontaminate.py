@@ -4,8 +4,7 @@ Each task builds suffix arrays over its documents, a few megabytes (a *shard*)
 at a time, and binary-searches every suffix of every benchmark item in them.
 A hit gives the longest verbatim match from that place on and its location.
 Documents are neither shuffled nor joined: every shard sees the whole
-benchmark. A benchmark larger than ``ITEMS_BYTES`` is searched in several
-passes over the documents, whose matches are then gathered per document.
+benchmark, ``ITEMS_BYTES`` of it in each pass over them.
 
 Words are runs of letters and digits, ASCII letters in lower case. A match
 needs ``WINDOW`` consecutive words of an item, or all words of a shorter item.
@@ -13,14 +12,15 @@ needs ``WINDOW`` consecutive words of an item, or all words of a shorter item.
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forcelab.llm.stages import stored
 from forcelab.llm.text_arrays import TextBlock, add_columns
 
 WINDOW = 13
@@ -142,23 +142,17 @@ def find_matches(docs: DataFrame, items: DataFrame, text: str = "text", item_id:
     """
     sized = items.select(F.col(item_id).alias("id"), F.col(item_text).alias("text"), F.coalesce(F.octet_length(item_text), F.lit(0)).alias("size"))
     total = sized.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    if total <= items_bytes:
-        passes = [sized]
-    else:
-        n = -(-2 * total // items_bytes)
-        blocks = sized.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(n)))
-        passes = [blocks.filter(F.col("part") == k) for k in range(n)]
-    found = []
-    for part in passes:
-        rows = part.select("id", "text").collect()
-        found.append(add_columns(docs, text, FIELDS, Searcher([r.id for r in rows], [r.text for r in rows], window).columns))
-    if len(found) == 1:
-        return found[0]
-    row = [c for c in found[0].columns if c not in ("n_words", "matches")]
-    copies = Window.partitionBy(*row).orderBy(F.lit(0))
-    numbered = [f.withColumn("copy", F.row_number().over(copies)) for f in found]
-    return reduce(DataFrame.unionByName, numbered).groupBy(*row, "copy").agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches")).drop("copy")
+    n = max(1, -(-2 * total // items_bytes))
+    found, earlier = docs, None
+    for k in range(n):
+        rows = sized.filter(F.pmod(F.xxhash64("id", "text"), F.lit(n)) == k).select("id", "text").collect()
+        if k:  # each pass reads the documents with the matches so far
+            earlier = f"matches_{uuid.uuid4().hex}"
+            found = stored(found.withColumnRenamed("matches", earlier), "benchmark_matches")
+        found = add_columns(found, text, FIELDS, Searcher([r.id for r in rows], [r.text for r in rows], window).columns)
+        if k:
+            found = found.withColumn("matches", F.concat(earlier, "matches")).drop(earlier)
+    return found
 
 
 def mark_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
@@ -171,6 +165,7 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
     }).withColumn("contaminated", (F.col("n_hit") > 0) & (MAX_CLEAN_RATIO * F.col("n_hit") >= F.col("n_words")))
 
 
-def decontaminate(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The documents that aren't contaminated, with their own columns."""
-    return mark_contaminated(docs, items, **options).filter(~F.col("contaminated")).select(*docs.columns)
+def decontaminate(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
+    """The documents that aren't contaminated, with all their own columns as they were."""
+    apart = docs.select(F.struct("*").alias("own"), F.col(text).alias("text"))
+    return mark_contaminated(apart, items, **options).filter(~F.col("contaminated")).select("own.*")

@@ -2,10 +2,10 @@
 
 A line fails when
 
-* punctuation: it doesn't end like a sentence, or a third of its words or more end in repeated marks such as
+* punctuation: no sentence ends in it, though its script has marks for that, or a third of its words or more end in repeated marks such as
   ``!!`` or ``###``;
 * navigation: it strings entries together with separators such as ``|`` or ``»``;
-* boilerplate: it holds a phrase of page furniture, such as a cookie or copyright notice.
+* boilerplate: a fifth of it or more are phrases of page furniture, such as a cookie or copyright notice.
 
 Beside the line rules, a text needs ten words, and at most a fifth of its words
 may lie in passages of five words that occur twice or more in it.
@@ -26,8 +26,12 @@ MAX_REPEATED_PERCENT = 20
 #: A text is rejected when its failing lines hold more than this share of its word bytes.
 MAX_LOST_SHARE = 0.5
 
-#: What a sentence may end with, closing quotes and brackets included.
-SENTENCE_END = (".", "!", "?", "…", ":", ";", "\"", "'", ")", "]", "”", "’", "»", "。", "！", "？")
+#: The end of a sentence, closing quotes and brackets included; 。 and its like need no space after them.
+SENTENCE_END = r"[.!?…:;।॥؟۔։።\"')\]”’»][\"')\]”’»]*(\s|$)|[。！？]"
+#: Thai, Lao, Burmese, Khmer and Tibetan do without such marks.
+UNMARKED_SCRIPT = r"[\x{0E00}-\x{0FFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}]"
+#: Share of a line from which on phrases of page furniture make it fail.
+FURNITURE_SHARE = 0.2
 #: Entries of a menu are strung together with these.
 SEPARATORS = ("|", "»", "·", "•", ">")
 #: Phrases of page furniture, in lower case.
@@ -61,12 +65,13 @@ def _in_text(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 def _failing(texts: pa.Array, ends: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Which lines fail a rule. ``words``: the number of words of each line."""
     bare = pc.utf8_trim_whitespace(texts)
-    proper = np.zeros(len(bare), bool)
-    for mark in SENTENCE_END:
-        proper |= pc.ends_with(bare, mark).to_numpy(zero_copy_only=False)
+    proper = pc.match_substring_regex(bare, f"{SENTENCE_END}|{UNMARKED_SCRIPT}").to_numpy(zero_copy_only=False)
     littered = pc.count_substring_regex(bare, r"[!?#*$%&]{2,}(\s|$)").to_numpy(zero_copy_only=False)
     separators = sum(pc.count_substring(bare, f" {mark}").to_numpy(zero_copy_only=False) for mark in SEPARATORS)
     furniture = pc.match_substring_regex(bare, "|".join(BOILERPLATE), ignore_case=True).to_numpy(zero_copy_only=False)
+    named = bare.filter(pa.array(furniture))
+    left = pc.binary_length(pc.replace_substring_regex(named, f"(?i){'|'.join(BOILERPLATE)}", "")).to_numpy(zero_copy_only=False)
+    furniture[furniture] = left <= (1 - FURNITURE_SHARE) * pc.binary_length(named).to_numpy(zero_copy_only=False)
     navigation = (separators >= 2) & (4 * separators >= words)
     return ~proper | (3 * littered >= np.maximum(words, 1)) | navigation | furniture
 

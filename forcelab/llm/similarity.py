@@ -279,8 +279,12 @@ def group_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", p
 
 
 def keep_one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", percent: int = PERCENT) -> DataFrame:
-    """The documents without those that are connected with one of a smaller id; a repeated row stays once."""
-    dropped = group_similar(docs, text, doc_id, percent).filter("component_id < doc_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    copies = Window.partitionBy(doc_id, "text_hash").orderBy(F.lit(0))
-    kept = docs.join(dropped, doc_id, "left_anti").withColumn("text_hash", F.xxhash64(text))
-    return kept.withColumn("copy", F.row_number().over(copies)).filter("copy = 1").select(*docs.columns)
+    """The documents without those that are connected with one of a smaller id, with their own columns.
+
+    A repeated row stays once. Documents without an id all stay, as no id is smaller.
+    """
+    dropped = group_similar(docs, text, doc_id, percent).filter("component_id < doc_id").select("doc_id").distinct()
+    apart = docs.select(F.struct("*").alias("own"), F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+    copies = Window.partitionBy("doc_id", "text_hash").orderBy(F.lit(0))
+    kept = apart.join(dropped, "doc_id", "left_anti").withColumn("copy", F.row_number().over(copies))
+    return kept.filter("copy = 1 or doc_id is null").select("own.*")
