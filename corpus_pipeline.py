@@ -13,17 +13,21 @@ from forcelab.llm import decontaminate, jobs, pieces, quality, secrets, similari
 from forcelab.llm.stages import stored
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """The texts beside all columns of the documents in one, ``own``, so that results don't replace any."""
+    return docs.select(F.struct("*").alias("own"), "text")
+
+
 def with_text(docs: DataFrame, judged: DataFrame, text: str) -> DataFrame:
-    """The columns of ``docs``, with the text taken from another column and ``n_chars`` counted anew."""
-    changed = judged.withColumn("text", F.when(F.col("text").isNotNull(), F.col(text)))
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+    """The columns of ``docs`` out of ``own``, with the text taken from another column and ``n_chars`` counted anew."""
+    new = F.when(F.col("own.text").isNotNull(), F.col(text))
+    changed = {"text": new, "n_chars": F.char_length(new)}
+    return judged.select(*(changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else F.col("own")[c].alias(c) for c in docs.columns))
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop failing lines, and documents that the quality rules reject."""
-    return with_text(docs, quality.judge_quality(docs).filter("kept"), "clean_text")
+    return with_text(docs, quality.judge_quality(apart(docs)).filter("kept"), "clean_text")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -39,12 +43,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace passwords, keys and tokens in the texts."""
     models = secrets.CharacterModels.train(*secrets.labelled_samples(docs))
-    return with_text(docs, secrets.find_secrets(docs, models), "redacted_text")
+    return with_text(docs, secrets.find_secrets(apart(docs), models), "redacted_text")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """SentencePiece ids of the remaining documents."""
-    return pieces.encode_pieces(docs, jobs.tokenizer_file(jobs.PIECE_MODEL)).select("doc_id", "lang", "source", "n_tokens", "token_ids")
+    """SentencePiece ids of the remaining documents, in place of their texts."""
+    return pieces.encode_pieces(docs, jobs.tokenizer_file(jobs.PIECE_MODEL)).drop("text", "n_chars", "round_trip")
 
 
 STAGES = [
@@ -57,7 +61,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages over the stored documents."""
+    """All stages over the stored documents, of which only ``doc_id`` and ``text`` are needed.
+
+    Other columns stay as they are, whatever their names; only the last stage
+    replaces ``n_tokens`` and ``token_ids``. Null and empty texts are rejected
+    by the quality rules, repeated rows stay once, documents without an id are
+    never dropped as near copies, and no documents give no rows.
+    """
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, root), name.replace(" ", "_"))
