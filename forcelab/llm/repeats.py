@@ -10,7 +10,8 @@ texts, so they are sorted one bucket at a time, with a difference cover:
    or by several.
 2. Two suffixes that agree in ``WIDTH`` bytes agree in a picked string. A suffix
    enters its bucket only if its first 31 bytes hold a picked position whose
-   string several documents have; the ranks settle all others.
+   string several documents have; the ranks settle all others. These suffixes
+   are stored once as runs of positions, from which every bucket takes its own.
 3. Each bucket is dealt to tasks by hash and sorted there, which gives the
    smallest ``doc_id`` for each string. Later documents lose these bytes.
 
@@ -119,6 +120,22 @@ def undecided(block: TextBlock, shared: np.ndarray) -> np.ndarray:
     return np.flatnonzero(inside)
 
 
+def listed(block: TextBlock, positions: np.ndarray) -> pa.Array:
+    """Ascending positions as runs: for each text, pairs of a run's start in the text and its length."""
+    firsts = np.flatnonzero(np.diff(positions, prepend=-2) != 1)
+    starts = positions[firsts]
+    docs = np.searchsorted(block.offsets, starts, "right") - 1
+    runs = np.stack([starts - block.offsets[docs], np.diff(np.append(firsts, len(positions)))], axis=1)
+    return pack(runs.astype(np.int32), np.searchsorted(starts, block.offsets))
+
+
+def unlisted(block: TextBlock, runs: pa.Array) -> np.ndarray:
+    """The positions in a block that its texts' runs stand for; null stands for none."""
+    cells = [r or b"" for r in runs.to_pylist()]
+    starts, lengths = np.frombuffer(b"".join(cells), np.int32).astype(np.int64).reshape(-1, 2).T
+    return ragged(starts + np.repeat(block.offsets[:-1], [len(c) // 8 for c in cells]), lengths)
+
+
 def shared_by_several(hashes: list[np.ndarray], docs: np.ndarray) -> np.ndarray:
     """Strings that two or more documents hold."""
     return _against_first(hashes, docs, lambda docs, low, high: low != high)
@@ -211,20 +228,24 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             block = TextBlock.of(texts)
             yield Entries(block, picked(block), SAMPLE, 0, n_tasks, n_tasks).rows(*columns(piece, 0, 1))
 
-    def suffixes(block: TextBlock, parts: pa.Array, bits: pa.Array, low: int = 0, high: int = n_parts) -> Entries:
-        told = [(i, p, b) for i, (p, b) in enumerate(zip(parts.to_pylist(), bits.to_pylist())) if p is not None]
-        shared = Entries(block, picked(block), SAMPLE, 0, n_tasks, n_tasks).marked(told)
-        return Entries(block, undecided(block, shared), WIDTH, low, high, n_parts)
+    def open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, texts in blocks(batches, 2):
+            block = TextBlock.of(texts)
+            told = list(zip(range(len(block)), piece.column(3).to_pylist(), piece.column(4).to_pylist()))
+            shared = Entries(block, picked(block), SAMPLE, 0, n_tasks, n_tasks).marked(told)
+            yield pa.RecordBatch.from_arrays([*piece.columns[:3], listed(block, undecided(block, shared))], names=["key", "rank", "text", "runs"])
 
     def bucket(number: int) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece, texts in blocks(batches, 2):
-                own = suffixes(TextBlock.of(texts), piece.column(3), piece.column(4), number * n_tasks, (number + 1) * n_tasks)
+                block = TextBlock.of(texts)
+                own = Entries(block, unlisted(block, piece.column(3)), WIDTH, number * n_tasks, (number + 1) * n_tasks, n_parts)
                 yield own.rows(*columns(piece, 0, 1), twice=True)
         return run
 
     ranks = stored(answers(rows.mapInArrow(samples, SEGMENTS), shared_by_several, n_tasks, n_owners), "cover_ranks")
-    open_docs = rows.join(ranks, "key").select("key", "rank", "text", "parts", "bits")
+    ranked = rows.join(ranks, "key").select("key", "rank", "text", "parts", "bits")
+    open_docs = stored(ranked.mapInArrow(open_runs, "key bigint, rank bigint, text string, runs binary").filter(F.length("runs") > 0), "open_suffixes")
     found = [stored(answers(open_docs.mapInArrow(bucket(b), SEGMENTS), held_before, n_tasks, n_owners), "suffix_bucket") for b in range(n_buckets)]
     hits = reduce(DataFrame.unionByName, found).groupBy("key").agg(F.collect_list(F.struct("parts", "bits")).alias("hits"))
 
@@ -232,9 +253,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         for piece, texts in blocks(batches, 1):
             block = TextBlock.of(texts)
             removed = np.zeros(len(block.data), bool)
-            told = [(i, h["parts"], h["bits"]) for i, hits in enumerate(piece.column(4).to_pylist()) for h in hits or []]
+            told = [(i, h["parts"], h["bits"]) for i, hits in enumerate(piece.column(3).to_pylist()) for h in hits or []]
             if told:
-                removed = covered(suffixes(block, piece.column(2), piece.column(3)).marked(told), WIDTH, len(removed))
+                suffixes = Entries(block, unlisted(block, piece.column(2)), WIDTH, 0, n_parts, n_parts)
+                removed = covered(suffixes.marked(told), WIDTH, len(removed))
             begins = removed.copy()
             begins[1:] &= ~removed[:-1]
             edges = block.offsets[:-1][np.diff(block.offsets) > 0]
@@ -245,7 +267,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                 pa.array(block.sums(begins), pa.int64()), pack(block.data[~removed], kept)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     named = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"), F.xxhash64(doc_id, text).alias("key"))
-    judged = named.join(ranks.join(hits, "key"), "key", "left").select("doc_id", "text", "parts", "bits", "hits")
+    runs = open_docs.select("key", "runs").dropDuplicates(["key"])  # repeated rows have one key
+    judged = named.join(runs.join(hits, "key"), "key", "left").select("doc_id", "text", "runs", "hits")
     id_type = T.StructType([named.schema["doc_id"]])
     return judged.mapInArrow(cut, T.StructType([*id_type, *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")),
                                                 T.StructField("kept", T.BinaryType())]))
