@@ -10,7 +10,9 @@ Components come from hook-and-shortcut rounds: labels that touch a
 smaller label across an edge are re-pointed to it, then pointer jumping
 flattens the label trees. Element nodes sort before point nodes, so a
 component's final label is its smallest element name. Every round is
-checkpointed to the shared checkpoint folder to keep plans short.
+checkpointed to the shared checkpoint folder to keep plans short. Its joins
+merge sorted rows: the rounds would otherwise broadcast, and so send through the
+driver, one table after the other.
 """
 
 from __future__ import annotations
@@ -33,9 +35,9 @@ def stack_graph(connectivity: DataFrame) -> tuple[DataFrame, DataFrame]:
                                & F.col("pt_j").isNotNull()).select("model_id", "unique_name", "pt_i", "pt_j")
     tops = rows.select("model_id", F.col("pt_j").alias("point")).distinct()
     bottoms = rows.select("model_id", F.col("pt_i").alias("point")).distinct()
-    junctions = tops.join(bottoms, ["model_id", "point"])
+    junctions = tops.join(bottoms.hint("merge"), ["model_id", "point"])
     ends = rows.select("model_id", "unique_name", F.explode(F.array("pt_i", "pt_j")).alias("point"))
-    links = ends.join(junctions, ["model_id", "point"]).select(
+    links = ends.join(junctions.hint("merge"), ["model_id", "point"]).select(
         "model_id", _node(0, F.col("unique_name")).alias("a"), _node(1, F.col("point")).alias("b")).distinct()
     edges = links.unionByName(links.select("model_id", F.col("b").alias("a"), F.col("a").alias("b")))
     nodes = rows.select("model_id", _node(0, F.col("unique_name")).alias("node")).unionByName(
@@ -46,7 +48,7 @@ def stack_graph(connectivity: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _jump(labels: DataFrame) -> DataFrame:
     """One pointer-jumping step: every node takes the label of its label."""
     up = labels.select("model_id", F.col("node").alias("label"), F.col("label").alias("up"))
-    return labels.join(up, ["model_id", "label"], "left").select(
+    return labels.join(up.hint("merge"), ["model_id", "label"], "left").select(
         "model_id", "node", F.least(F.col("label"), F.coalesce("up", "label")).alias("label"))
 
 
@@ -66,12 +68,12 @@ def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         la = labels.select("model_id", F.col("node").alias("a"), F.col("label").alias("la"))
         lb = labels.select("model_id", F.col("node").alias("b"), F.col("label").alias("lb"))
-        pairs = links.join(la, ["model_id", "a"]).join(lb, ["model_id", "b"]).filter(F.col("la") != F.col("lb"))
+        pairs = links.join(la.hint("merge"), ["model_id", "a"]).join(lb.hint("merge"), ["model_id", "b"]).filter(F.col("la") != F.col("lb"))
         hooks = pairs.groupBy("model_id", F.greatest("la", "lb").alias("label")).agg(
             F.min(F.least("la", "lb")).alias("to")).checkpoint()
         if hooks.isEmpty():
             return _flatten(labels)
-        hooked = labels.join(hooks, ["model_id", "label"], "left").select(
+        hooked = labels.join(hooks.hint("merge"), ["model_id", "label"], "left").select(
             "model_id", "node", F.coalesce("to", "label").alias("label"))
         labels = _jump(_jump(hooked)).repartition("model_id", "node").checkpoint()
 
@@ -80,7 +82,7 @@ def _flatten(labels: DataFrame) -> DataFrame:
     """Pointer-jump until every label is its own label."""
     while True:
         up = labels.select("model_id", F.col("node").alias("label"), F.col("label").alias("up"))
-        pending = labels.join(up, ["model_id", "label"]).filter(F.col("up") != F.col("label"))
+        pending = labels.join(up.hint("merge"), ["model_id", "label"]).filter(F.col("up") != F.col("label"))
         if pending.isEmpty():
             return labels
         labels = _jump(labels).repartition("model_id", "node").checkpoint()
@@ -93,7 +95,7 @@ def column_stacks(connectivity: DataFrame) -> DataFrame:
     elements = labels.filter(F.col("node.kind") == 0).select(
         "model_id", F.col("node.name").alias("unique_name"), F.col("label.name").alias("stack_id"))
     sizes = elements.groupBy("model_id", "stack_id").agg(F.count(F.lit(1)).alias("stack_size"))
-    return elements.join(sizes, ["model_id", "stack_id"]).select("model_id", "unique_name", "stack_id", "stack_size")
+    return elements.join(sizes.hint("merge"), ["model_id", "stack_id"]).select("model_id", "unique_name", "stack_id", "stack_size")
 
 
 def stack_envelope(element_env: DataFrame, stacks: DataFrame) -> DataFrame:

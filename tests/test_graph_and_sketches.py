@@ -11,6 +11,7 @@ import pytest
 from forcelab.operators import stacks
 from forcelab.plans import analysis, operations, selection
 from forcelab.schema import METRIC_NAMES, REQUIRED_SHEETS
+from forcelab.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -49,6 +50,13 @@ def _stacks_by_union_find(conn: pd.DataFrame) -> dict:
     return out
 
 
+def test_column_stacks_are_not_sent_through_the_driver(spark):
+    ends = [("m1", i, f"C{i}", 3.0, f"p{i}", f"p{i + 1}") for i in range(9)]
+    found = stacks.column_stacks(spark.createDataFrame(ends, SCHEMAS["column_connectivity"]))
+    assert {(r.stack_id, r.stack_size) for r in found.collect()} == {("C0", 9)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_column_stacks_match_union_find(spark, root):
     conn = pq.read_table(f"{root}/column_connectivity.parquet").to_pandas()
     got = {(r.model_id, r.unique_name): (r.stack_id, r.stack_size)
