@@ -100,7 +100,7 @@ def column_stacks(connectivity: DataFrame) -> DataFrame:
 
 def stack_envelope(element_env: DataFrame, stacks: DataFrame) -> DataFrame:
     """The seven extremes per stack, merged from its elements' envelopes."""
-    joined = element_env.join(stacks.select("model_id", "unique_name", "stack_id"), ["model_id", "unique_name"])
+    joined = element_env.join(stacks.select("model_id", "unique_name", "stack_id").hint("merge"), ["model_id", "unique_name"])
     return joined.groupBy("model_id", "stack_id").agg(F.count(F.lit(1)).alias("elements"), *combine_aggs())
 
 
