@@ -113,7 +113,7 @@ def column_schedule(elements: DataFrame, stacks: DataFrame) -> DataFrame:
     """
     stack = ["model_id", "stack_id"]
     upwards = Window.partitionBy(*stack).orderBy("zi", "unique_name")
-    placed = elements.filter("zi is not null").join(stacks.select("model_id", "unique_name", "stack_id"), ["model_id", "unique_name"])
+    placed = elements.filter("zi is not null").join(stacks.select("model_id", "unique_name", "stack_id").hint("merge"), ["model_id", "unique_name"])
     # A struct, as a missing section and no element below are both NULL.
     section = F.struct("analysis_section")
     starts = ~section.eqNullSafe(F.lag(section).over(upwards))
