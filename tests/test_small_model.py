@@ -136,3 +136,11 @@ def test_select_cells_keeps_pick_order_and_columns(spark):
     out = flt.select_cells(report, picks, ["story", "p"]).orderBy("pick_order").collect()
     assert [(r.row_id, r.story, r.p) for r in out] == [(3, "B1", None), (0, "2F", -100.0)]
     assert out[0].__fields__[-2:] == ["story", "p"]
+
+
+def test_repeated_records_are_dealt_out_before_they_are_compared(spark):
+    forces = small_model.sheets(spark).forces
+    typed = mst.coerce_forces(forces.unionByName(forces))
+    plan = typed._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert typed.count() == len(small_model.FORCES)
