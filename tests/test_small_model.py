@@ -144,3 +144,9 @@ def test_repeated_records_are_dealt_out_before_they_are_compared(spark):
     plan = typed._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("HashAggregate") < plan.index("Exchange")
     assert typed.count() == len(small_model.FORCES)
+
+
+def test_named_force_records_keep_all_their_parts(spark):
+    named, _ = mst.distinct_records(small_model.sheets(spark).forces)
+    assert named.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert named.count() == 7
