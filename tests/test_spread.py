@@ -31,3 +31,10 @@ def test_an_arriving_model_is_written_as_one_file(spark, tmp_path):
     for model in ("m1", "m2"):
         assert len(list(tmp_path.glob(f"master/model_id={model}/*.parquet"))) == 1
     assert spark.read.parquet(f"{tmp_path}/master").count() == 28
+
+
+def test_tables_of_design_files_are_not_broadcast(spark, capsys):
+    lines = doc.document_lines(spark.createDataFrame([(1, small_model.TEMPLATE)], "doc_id bigint, text string"))
+    params = doc.document_params(doc.table_lines(lines, doc.document_objects(lines)))
+    assert "Broadcast" not in _plan(params, capsys)
+    assert params.filter("param_key = 'LuYY'").count() == 1
