@@ -101,12 +101,17 @@ def _rows(batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
-def placed_files(files: DataFrame) -> DataFrame:
-    """Design files with ``folder``, ``file_name`` and ``data``, their Latin-1 bytes.
+def latin1_files(files: DataFrame) -> DataFrame:
+    """Design files with ``data``, their Latin-1 bytes, or NULL for a text with a character above U+00FF."""
+    data = F.when(~F.col("text").rlike(r"[^\x00-\xff]"), F.encode("text", "ISO-8859-1"))
+    return files.select("model_id", "group_dir", "group_name", "unique_name", "path", data.alias("data"))
+
+
+def placed_files(files: DataFrame, *content: str) -> DataFrame:
+    """Design files with ``folder``, ``file_name`` and the columns named in ``content``.
 
     Where elements of a group folder share a file name, all but the first get a
-    number in brackets, which no file name has of itself. ``data`` is NULL for
-    a text with a character above U+00FF.
+    number in brackets, which no file name has of itself.
     """
     name = F.element_at(F.split("path", "/", -1), -1)
     shared = Window.partitionBy("model_id", "group_dir", "file_name").orderBy("group_name", "unique_name")
@@ -115,7 +120,7 @@ def placed_files(files: DataFrame) -> DataFrame:
         F.concat(F.regexp_replace("file_name", r"\.SCO$", ""), F.lit(" ("), F.col("n"), F.lit(").SCO")))
     return numbered.select(
         "model_id", "group_dir", "group_name", "unique_name", F.concat_ws("/", model_folder(F.col("model_id")), folder_name(F.col("group_dir"))).alias("folder"),
-        unique.alias("file_name"), F.when(~F.col("text").rlike(r"[^\x00-\xff]"), F.encode("text", "ISO-8859-1")).alias("data"))
+        unique.alias("file_name"), *content)
 
 
 def write_design_files(files: DataFrame, out: str) -> DataFrame:
@@ -125,7 +130,7 @@ def write_design_files(files: DataFrame, out: str) -> DataFrame:
     ``out`` and ``n_bytes``; the last two are NULL for a text that Latin-1
     can't hold, which is not written.
     """
-    rows = placed_files(files).select("model_id", "group_name", "unique_name", F.concat_ws("/", "folder", "file_name").alias("path"), "data")
+    rows = placed_files(latin1_files(files), "data").select("model_id", "group_name", "unique_name", F.concat_ws("/", "folder", "file_name").alias("path"), "data")
 
     def write(batches):
         for batch in batches:
@@ -171,13 +176,14 @@ def _deflated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replaces ``data`` by its checksum, size and compressed bytes."""
     for batch in batches:
         crcs, sizes, packed = [], [], []
-        for data in batch.column("data").to_pylist():
+        for data in batch.column("data"):
+            data = data.as_buffer()
             press = zlib.compressobj(wbits=-zlib.MAX_WBITS)  # without a header of its own
-            crcs.append(zlib.crc32(data))
-            sizes.append(len(data))
-            packed.append(press.compress(data) + press.flush())
-        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(crcs, pa.int64()), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())],
-                                         names=[*batch.schema.names[:4], "crc", "size", "packed"])
+            crcs.append(zlib.crc32(data) if data is not None else None)
+            sizes.append(data.size if data is not None else None)
+            packed.append(press.compress(data) + press.flush() if data is not None else None)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(crcs, pa.int64()), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())],
+                                         names=[*batch.schema.names[:5], "crc", "size", "packed"])
 
 
 def bundle_design_archives(files: DataFrame, out: str) -> DataFrame:
@@ -188,11 +194,12 @@ def bundle_design_archives(files: DataFrame, out: str) -> DataFrame:
     ``model_id``, ``group_dir``, ``archive_name``, ``n_files`` and
     ``total_bytes`` before compression.
     """
-    rows = placed_files(files).filter("data is not null").select(
-        "model_id", "group_dir", F.concat("folder", F.lit(".zip")).alias("archive"), "file_name", "data")
-    spread = rows.repartition("model_id", "group_dir", "file_name").mapInArrow(
-        _deflated, "model_id string, group_dir string, archive string, file_name string, crc bigint, size bigint, packed binary")
-    ordered = spread.repartition("model_id", "group_dir").sortWithinPartitions("model_id", "group_dir", "file_name")
+    # Compressed where they are made, so that only compressed bytes are shuffled, and once.
+    packed = latin1_files(files).mapInArrow(
+        _deflated, "model_id string, group_dir string, group_name string, unique_name string, path string, crc bigint, size bigint, packed binary")
+    placed = placed_files(packed.repartition("model_id", "group_dir"), "crc", "size", "packed").filter("packed is not null")
+    ordered = placed.select("model_id", "group_dir", F.concat("folder", F.lit(".zip")).alias("archive"), "file_name", "crc", "size", "packed") \
+        .sortWithinPartitions("model_id", "group_dir")
 
     def pack(batches):
         for (model, group, archive), own in groupby(_rows(batches), key=itemgetter("model_id", "group_dir", "archive")):

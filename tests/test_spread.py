@@ -38,3 +38,11 @@ def test_tables_of_design_files_are_not_broadcast(spark, capsys):
     params = doc.document_params(doc.table_lines(lines, doc.document_objects(lines)))
     assert "Broadcast" not in _plan(params, capsys)
     assert params.filter("param_key = 'LuYY'").count() == 1
+
+
+def test_archives_shuffle_compressed_files_only(spark, tmp_path, capsys):
+    files = spark.createDataFrame([("m1", "Core", "Core", "C1", "Core/C1.SCO", "some text")],
+                                  "model_id string, group_dir string, group_name string, unique_name string, path string, text string")
+    packed = sink.bundle_design_archives(files, str(tmp_path))
+    assert not {"text", "data"} & _shuffled_columns(_plan(packed, capsys))
+    assert packed.first()["total_bytes"] == len("some text")
