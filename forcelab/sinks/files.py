@@ -135,11 +135,12 @@ def write_design_files(files: DataFrame, out: str) -> DataFrame:
     def write(batches):
         for batch in batches:
             paths, sizes = [], []
-            for path, data in zip(batch.column("path").to_pylist(), batch.column("data").to_pylist()):
+            for path, data in zip(batch.column("path"), batch.column("data")):
+                data = data.as_buffer()  # the batch's own memory, not a copy
                 if data is not None:
                     publish(f"{out}/{path}", data)
-                paths.append(path if data is not None else None)
-                sizes.append(len(data) if data is not None else None)
+                paths.append(path.as_py() if data is not None else None)
+                sizes.append(data.size if data is not None else None)
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(paths, pa.string()), pa.array(sizes, pa.int64())],
                                              names=["model_id", "group_name", "unique_name", "path", "n_bytes"])
 
