@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forcelab.operators.master import FORCE_RECORD, coerce_columns, group_lists
+from forcelab.operators.master import FORCE_RECORD, coerce_columns, dealt_out, group_lists
 from forcelab.schema import REQUIRED_SHEETS
 
 
@@ -40,15 +40,16 @@ def force_data_quality(forces: DataFrame, connectivity: DataFrame, points: DataF
     counts from element-keyed aggregates joined on ``(model_id, unique_name)``.
     """
     element = ["model_id", "unique_name"]
-    raw = forces.groupBy("model_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("row_id").alias("distinct_rows"))
-    records = coerce_columns(forces.select(*FORCE_RECORD).distinct())
-    per_record = records.groupBy("model_id").agg(
-        F.sum("bad_cells").cast("bigint").alias("bad_cells"),
-        F.sum((F.col("story").isNull() | F.col("unique_name").isNull() | F.col("output_case").isNull()).cast("int"))
-        .cast("bigint").alias("null_keys"),
-    )
-    elements = records.filter(F.col("unique_name").isNotNull()).select(*element).distinct()
+    # A record's content is needed only to tell copies from others, so its hash is shuffled in its place.
+    null_key = F.col("story").isNull() | F.col("unique_name").isNull() | F.col("output_case").isNull()
+    rows = coerce_columns(forces.select(*FORCE_RECORD, F.xxhash64(*(F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in FORCE_RECORD)).alias("content")), "content")
+    dealt = dealt_out(rows.select("model_id", "row_id", "content", "bad_cells", null_key.cast("int").alias("null_keys")), "model_id", "row_id")
+    records = dealt.groupBy("model_id", "row_id", "content").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max("bad_cells").alias("bad_cells"), F.max("null_keys").alias("null_keys"))
+    per_row_id = records.groupBy("model_id", "row_id").agg(*(F.sum(c).alias(c) for c in ("n_rows", "bad_cells", "null_keys")))
+    per_record = per_row_id.groupBy("model_id").agg(
+        F.sum("n_rows").alias("n_rows"), F.count("row_id").alias("distinct_rows"), F.sum("bad_cells").alias("bad_cells"), F.sum("null_keys").alias("null_keys"))
+    elements = forces.filter(F.col("unique_name").isNotNull()).select(*element).distinct()
     conn = connectivity.filter(F.col("unique_name").isNotNull())
     conn_counts = conn.groupBy(*element).agg(F.count(F.lit(1)).alias("n_conn"))
     point_ids = points.filter(F.col("point_id").isNotNull()).select("model_id", "point_id").distinct()
@@ -69,7 +70,7 @@ def force_data_quality(forces: DataFrame, connectivity: DataFrame, points: DataF
         F.sum(F.when(F.col("grouped").isNull(), 1).otherwise(0)).cast("bigint").alias("ungrouped"),
         F.sum(F.coalesce("missing_point", F.lit(0))).cast("bigint").alias("missing_point"),
     )
-    out = raw.join(per_record, "model_id", "left").join(per_element, "model_id", "left")
+    out = per_record.join(per_element, "model_id", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "model_id", "n_rows", (F.col("n_rows") - F.col("distinct_rows")).alias("repeated_rows"),

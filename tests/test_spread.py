@@ -46,3 +46,9 @@ def test_archives_shuffle_compressed_files_only(spark, tmp_path, capsys):
     packed = sink.bundle_design_archives(files, str(tmp_path))
     assert not {"text", "data"} & _shuffled_columns(_plan(packed, capsys))
     assert packed.first()["total_bytes"] == len("some text")
+
+
+def test_quality_counts_shuffle_no_force_cells(spark, capsys):
+    counts = quality.force_data_quality(*small_model.sheets(spark))
+    assert not {"p", "t", "v2", "v3", "m2", "m3"} & _shuffled_columns(_plan(counts, capsys))
+    assert counts.first()["bad_cells"] == 1
