@@ -18,13 +18,12 @@ DISTINCT_RSD = 0.01
 
 def approx_force_quantiles(records: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate quartiles per model, story and force; ``n`` is exact."""
-    stacked = F.array(*(F.struct(F.lit(f).alias("force"), F.col(f).alias("value")) for f in FORCES))
-    values = records.filter(F.col("story").isNotNull()).select("model_id", "story", F.inline(stacked)).filter(
-        F.col("value").isNotNull())
-    q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    out = values.groupBy("model_id", "story", "force").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-    return out.select("model_id", "story", "force", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
-                      F.col("q")[2].alias("q75"))
+    # All six forces are summarised beside each other, so that a record stays one row.
+    summaries = F.array(*(F.struct(F.lit(f).alias("force"), F.count(f).alias("n"), F.percentile_approx(f, [0.25, 0.5, 0.75], accuracy).alias("q"))
+                          for f in FORCES))
+    stories = records.filter(F.col("story").isNotNull()).groupBy("model_id", "story").agg(summaries.alias("forces"))
+    return stories.select("model_id", "story", F.inline("forces")).filter("n > 0").select(
+        "model_id", "story", "force", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"))
 
 
 def approx_group_elements(master: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

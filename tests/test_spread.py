@@ -52,3 +52,9 @@ def test_quality_counts_shuffle_no_force_cells(spark, capsys):
     counts = quality.force_data_quality(*small_model.sheets(spark))
     assert not {"p", "t", "v2", "v3", "m2", "m3"} & _shuffled_columns(_plan(counts, capsys))
     assert counts.first()["bad_cells"] == 1
+
+
+def test_typed_force_records_keep_all_their_parts(spark):
+    records = mst.coerce_forces(small_model.sheets(spark).forces)
+    assert records.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert records.count() == 7
