@@ -58,3 +58,9 @@ def test_typed_force_records_keep_all_their_parts(spark):
     records = mst.coerce_forces(small_model.sheets(spark).forces)
     assert records.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert records.count() == 7
+
+
+def test_records_with_connectivity_keep_all_their_parts(spark):
+    sheets = small_model.sheets(spark)
+    joined = mst.with_connectivity(sheets.forces, sheets.connectivity)
+    assert joined.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
