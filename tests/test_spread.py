@@ -64,3 +64,20 @@ def test_records_with_connectivity_keep_all_their_parts(spark):
     sheets = small_model.sheets(spark)
     joined = mst.with_connectivity(sheets.forces, sheets.connectivity)
     assert joined.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_repeated_force_records_are_found_by_order_and_not_in_hash_tables(spark, capsys):
+    forces = small_model.sheets(spark).forces
+    named, _ = mst.distinct_records(forces.union(forces))
+    assert "HashAggregate" not in _plan(named, capsys)
+    assert named.count() == 7
+
+
+def test_element_lookups_are_merged_instead_of_broadcast(spark, tmp_path, capsys):
+    sheets = small_model.sheets(spark)
+    sheets.connectivity.write.parquet(f"{tmp_path}/connectivity")
+    sheets.sections.write.parquet(f"{tmp_path}/sections")
+    for joined in (mst.with_connectivity(sheets.forces, spark.read.parquet(f"{tmp_path}/connectivity")),
+                   mst.with_section(sheets.forces, spark.read.parquet(f"{tmp_path}/sections"))):
+        assert "Broadcast" not in _plan(joined, capsys)
+        assert joined.count() == 7
